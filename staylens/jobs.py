@@ -134,3 +134,181 @@ def delivery_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per delivery status plus a total."""
     return programme(spark, source_dir).delivery_summary
+
+
+# ---------------------------------------------------------------- breakdowns and audits
+def booking_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Night-grain fact of every counted booking."""
+    return programme(spark, source_dir).booking_nights
+
+
+def bookings_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current bookings with stay length, net value, local date and geography."""
+    return programme(spark, source_dir).bookings_enriched
+
+
+def revenue_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nightly revenue split by booking channel."""
+    return programme(spark, source_dir).revenue_by_source
+
+
+def hotel_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hotel revenue per calendar month."""
+    return programme(spark, source_dir).hotel_monthly_revenue
+
+
+def city_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and earning hotels per city and night."""
+    return programme(spark, source_dir).city_daily_revenue
+
+
+def approx_city_participation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated enrolled hotels per city, exact revenue."""
+    return programme(spark, source_dir).approx_city_participation
+
+
+def approx_daily_booked_hotels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated hotels selling per night."""
+    return programme(spark, source_dir).approx_daily_booked_hotels
+
+
+def approx_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate revenue percentiles per city."""
+    return programme(spark, source_dir).approx_revenue_quantiles
+
+
+def hub_daily_take(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolment and take per hub and day."""
+    return programme(spark, source_dir).hub_daily_take
+
+
+def category_daily_take(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolment and take per category and day."""
+    return programme(spark, source_dir).category_daily_take
+
+
+def take_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take by hub and category with subtotals."""
+    return programme(spark, source_dir).take_rollup
+
+
+def top_take_hotels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten hotels with the most extra take."""
+    return programme(spark, source_dir).top_take_hotels
+
+
+def cumulative_take(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running total of extra take."""
+    return programme(spark, source_dir).cumulative_take
+
+
+def weekly_take(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolment and take per calendar week."""
+    return programme(spark, source_dir).weekly_take
+
+
+def take_by_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and take per commission percentage and day."""
+    return programme(spark, source_dir).take_by_rate
+
+
+def subscription_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlapping subscription pairs of one hotel."""
+    return programme(spark, source_dir).subscription_overlaps
+
+
+def enrolment_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continuous enrolment runs per hotel."""
+    return programme(spark, source_dir).enrolment_spans
+
+
+def subscription_status_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriptions per raw status spelling."""
+    return programme(spark, source_dir).subscription_status_audit
+
+
+def contract_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts, hotels and rooms per hub and contract type."""
+    return programme(spark, source_dir).contract_type_mix
+
+
+def frontier_hotels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live frontier-tagged hotels."""
+    return programme(spark, source_dir).frontier_hotels
+
+
+def city_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live hotels per city and category."""
+    return programme(spark, source_dir).city_category_mix
+
+
+def category_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hotels whose category changed over the window."""
+    return programme(spark, source_dir).category_transitions
+
+
+def city_name_hub_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hubs grouped by shared city names."""
+    return programme(spark, source_dir).city_name_hub_groups
+
+
+def sheet_flag_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sheet codes with conflicting flags."""
+    return programme(spark, source_dir).sheet_flag_conflicts
+
+
+def revenue_outside_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue dropped for broken geography."""
+    return programme(spark, source_dir).revenue_outside_geography
+
+
+def unmatched_active_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active subscriptions without an offer at their rate."""
+    return programme(spark, source_dir).unmatched_active_subscriptions
+
+
+def subscriptions_without_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matched subscriptions without attributed revenue."""
+    return programme(spark, source_dir).subscriptions_without_revenue
+
+
+def delivery_join_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts at each delivery stage."""
+    return programme(spark, source_dir).delivery_join_counts
+
+
+def attribution_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Window revenue against attributed revenue."""
+    return programme(spark, source_dir).attribution_reconciliation
+
+
+def eligible_not_enrolled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offered live hotels that never enrolled."""
+    return programme(spark, source_dir).eligible_not_enrolled
+
+
+def attributed_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of attributed revenue."""
+    return programme(spark, source_dir).attributed_revenue_summary
+
+
+def delivery_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery outcomes per city."""
+    return programme(spark, source_dir).delivery_by_city
+
+
+def late_revenue_restatement(spark: SparkSession, source_dir: str, cutoff=None) -> DataFrame:
+    """Nightly revenue known at a cutoff against revenue known now.
+
+    ``cutoff`` defaults to 2018-08-01 00:00 UTC.
+    """
+    import datetime as dt
+
+    if cutoff is None:
+        cutoff = dt.datetime(2018, 8, 1, tzinfo=dt.timezone.utc)
+    return programme(spark, source_dir).late_revenue_restatement(cutoff)
+
+
+def property_sheet_import(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sheet rows that clear a property code for the programme."""
+    return programme(spark, source_dir).cleared_sheet

@@ -57,12 +57,13 @@ def ranked_values(values: DataFrame, column: str, partitions: int | None = None)
 def exact_quantiles(
     values: DataFrame, column: str, probabilities: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
-    """One row with the exact p-quantiles of ``column`` (NULLs ignored).
+    """The exact p-quantiles of ``column`` (NULLs ignored) as (name, q) rows.
 
     The p-quantile of n sorted values lies at ``h = 1 + (n - 1) * p`` and is
     ``x[floor(h)] + (h - floor(h)) * (x[floor(h) + 1] - x[floor(h)])``, the
     linear interpolation also used by R's default and by Spark's
-    ``percentile``.  All quantiles are NULL when there are no values.
+    ``percentile``.  There are no rows when there are no values; use
+    :func:`pivot_named` for one row with a column per quantile.
     """
     ranked = ranked_values(values, column)
     wanted = F.explode(
@@ -89,7 +90,12 @@ def exact_quantiles(
             + (F.col("h") - F.col("lo_pos")) * (F.coalesce(F.col("hi_v"), F.col("lo_v")) - F.col("lo_v"))
         ).alias("q"),
     )
-    pivot = q.groupBy().pivot("name", list(names)).agg(F.first("q"))
+    return q
+
+
+def pivot_named(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn (name, q) rows into one row with a column per name (NULL if absent)."""
+    pivot = rows.groupBy().pivot("name", list(names)).agg(F.first("q"))
     return pivot.select(*[F.col(n).cast("double").alias(n) for n in names])
 
 

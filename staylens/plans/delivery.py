@@ -198,3 +198,48 @@ __all__ = [
     "active_subscriptions", "offers_parsed", "attributed_revenue", "matched_offers",
     "delivery_status", "delivery_analysis", "delivery_summary", "ratio",
 ]
+
+
+def attributed_revenue_summary(attributed: DataFrame) -> DataFrame:
+    """Distribution of attributed revenue per subscription, with exact quartiles.
+
+    Counts, extremes and mean are one aggregation; quartiles come from
+    :func:`staylens.operators.quantiles.exact_quantiles`, which never gathers
+    the column in one task.  Both are stacked as (name, value) rows and
+    pivoted into one row.
+    """
+    from staylens.operators.quantiles import exact_quantiles, pivot_named
+
+    stats = attributed.agg(
+        F.count(F.lit(1)).cast("double").alias("n_rows"),
+        F.count_if(F.col("rev").isNull()).cast("double").alias("n_missing"),
+        F.min("rev").alias("min_rev"),
+        F.avg("rev").alias("mean_rev"),
+        F.max("rev").alias("max_rev"),
+    )
+    stacked = stats.select(
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("q"))
+                for c in ("n_rows", "n_missing", "min_rev", "mean_rev", "max_rev")
+            ])
+        ).alias("s")
+    ).select("s.name", "s.q")
+    quartiles = exact_quantiles(attributed, "rev", [0.25, 0.5, 0.75], ["q1_rev", "median_rev", "q3_rev"])
+    names = ["n_rows", "n_missing", "min_rev", "q1_rev", "median_rev", "mean_rev", "q3_rev", "max_rev"]
+    row = pivot_named(stacked.unionByName(quartiles), names)
+    return row.select(
+        F.col("n_rows").cast("bigint"), F.col("n_missing").cast("bigint"),
+        *[F.col(c) for c in names[2:]],
+    )
+
+
+def delivery_by_city(analysis: DataFrame) -> DataFrame:
+    """Delivery outcomes per city: pairs, subscriptions, mean finite percentage."""
+    pd_ = F.col("percent_delivered")
+    finite = pd_.isNotNull() & ~F.isnan(pd_) & (F.abs(pd_) != F.lit(float("inf")))
+    return analysis.groupBy("city_name", "delivery_status").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_distinct("subscription_id").alias("subscriptions"),
+        F.avg(F.when(finite, pd_)).alias("mean_percent_delivered"),
+    )

@@ -270,3 +270,74 @@ def contracted_by_city(contracts: DataFrame) -> DataFrame:
     return join_null_safe(pairs, per_city, ["city"]).select(
         F.col("city").alias("city_name"), "n", "hub"
     )
+
+
+# --------------------------------------------------------------------------- mixes
+
+def contract_type_mix(contracts: DataFrame) -> DataFrame:
+    """Current Smart contracts, hotels and contracted rooms per hub and type.
+
+    Rooms are summed over distinct (hotel, agreement) pairs, so a repeated
+    validity row does not count twice.
+    """
+    pairs = contracts.select("hub", "contract_type", "hotel_id", "agreement_id", "contracted_rooms").distinct()
+    return pairs.groupBy("hub", "contract_type").agg(
+        F.count_distinct("hotel_id").alias("hotels"),
+        F.count_distinct("agreement_id").alias("contracts"),
+        F.coalesce(F.sum("contracted_rooms"), F.lit(0)).cast("bigint").alias("rooms"),
+    )
+
+
+def frontier_hotels(live: DataFrame, taggings: DataFrame, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Live frontier-tagged hotels, how often and when they were first tagged."""
+    tags = (
+        taggings.where(F.col("tag_name") == params.frontier_tag)
+        .groupBy(F.col("taggable_id").alias("hotel_id"))
+        .agg(F.count(F.lit(1)).alias("tag_count"), F.min("created_at").alias("first_tagged_at"))
+    )
+    return live.join(tags, "hotel_id").select(
+        "hotel_id", "property_code", "city_name", "tag_count", "first_tagged_at"
+    )
+
+
+def city_category_mix(categorised: DataFrame) -> DataFrame:
+    """Live hotels per city name and category."""
+    return categorised.groupBy("city_name", "hotel_cat").agg(F.count(F.lit(1)).alias("hotels"))
+
+
+def category_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Live hotels whose category differs between two report dates."""
+    b = before.select("hotel_id", "property_code", F.col("hotel_cat").alias("cat_before"))
+    a = after.select("hotel_id", F.col("hotel_cat").alias("cat_after"))
+    return b.join(a, "hotel_id").where(F.col("cat_before") != F.col("cat_after")).select(
+        "hotel_id", "property_code", "cat_before", "cat_after"
+    )
+
+
+def city_name_hub_groups(cities: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Groups of hubs linked by a shared exact city name.
+
+    Every hub of a name is linked to the smallest hub of that name (a star,
+    not all pairs), and groups are the connected components of those links.
+    """
+    from staylens.operators.graph import connected_components
+
+    hub_ids = hubs.select(F.col("id").alias("hub_id"))
+    named = (
+        cities.where(F.col("name").isNotNull())
+        .join(hub_ids, "hub_id")
+        .select("name", "hub_id")
+        .distinct()
+    )
+    anchors = named.groupBy("name").agg(F.min("hub_id").alias("anchor"))
+    edges = named.join(anchors, "name").where(F.col("hub_id") != F.col("anchor")).select(
+        F.col("hub_id").alias("src"), F.col("anchor").alias("dst")
+    )
+    comp = connected_components(hub_ids.withColumnRenamed("hub_id", "id"), edges, "id")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return (
+        hubs.select(F.col("id").alias("hub_id"), F.col("name").alias("hub_name"))
+        .join(comp.withColumnRenamed("id", "hub_id"), "hub_id")
+        .join(sizes, "component")
+        .select("hub_id", "hub_name", F.col("component").alias("group_id"), "group_size")
+    )

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.config import DEFAULT_PARAMS, ReportParams
-from staylens.plans import delivery, portfolio, report, revenue
+from staylens.plans import audits, delivery, portfolio, report, revenue, take
 
 
 class Programme:
@@ -107,11 +107,16 @@ class Programme:
         )
 
     @cached_property
-    def subscription_days(self) -> DataFrame:
+    def subscription_days_detail(self) -> DataFrame:
+        """Subscription days with the percentage and status kept."""
         return revenue.subscription_days(
             self.t.subscriptions, self.live_hotels, self.subscribed_nightly_revenue, self.params
         )
 
+    @cached_property
+    def subscription_days(self) -> DataFrame:
+        return self.subscription_days_detail.select(*revenue.SUBSCRIPTION_DAY_COLUMNS)
+
     @cached_property
     def daily_take(self) -> DataFrame:
         return revenue.daily_take(self.spark, self.subscription_days, self.params)
@@ -163,3 +168,165 @@ class Programme:
     @cached_property
     def delivery_summary(self) -> DataFrame:
         return delivery.delivery_summary(self.delivery_analysis)
+
+    # ----------------------------------------------------------------- breakdowns
+    @cached_property
+    def city_of_hotel(self) -> DataFrame:
+        return revenue.hotel_city_names(self.t.hotels, self.t.clusters, self.t.cities)
+
+    @cached_property
+    def booking_nights(self) -> DataFrame:
+        return revenue.booking_nights(self.bookings_current, self.params)
+
+    @cached_property
+    def bookings_enriched(self) -> DataFrame:
+        return revenue.bookings_enriched(self.bookings_current, self.t.hotels, self.geography, self.params)
+
+    @cached_property
+    def revenue_by_source(self) -> DataFrame:
+        return revenue.revenue_by_source(self.bookings_current, self.geo_hotels, self.params)
+
+    @cached_property
+    def hotel_monthly_revenue(self) -> DataFrame:
+        return revenue.hotel_monthly_revenue(self.nightly_revenue)
+
+    @cached_property
+    def city_daily_revenue(self) -> DataFrame:
+        return revenue.city_daily_revenue(self.nightly_revenue, self.city_of_hotel)
+
+    def late_revenue_restatement(self, cutoff) -> DataFrame:
+        return revenue.late_revenue_restatement(
+            self.t.bookings, self.geo_hotels, self.nightly_revenue, cutoff, self.params
+        )
+
+    @cached_property
+    def approx_city_participation(self) -> DataFrame:
+        return revenue.approx_city_participation(self.subscription_days)
+
+    @cached_property
+    def approx_daily_booked_hotels(self) -> DataFrame:
+        return revenue.approx_daily_booked_hotels(self.nightly_revenue)
+
+    @cached_property
+    def approx_revenue_quantiles(self) -> DataFrame:
+        return revenue.approx_revenue_quantiles(self.nightly_revenue, self.city_of_hotel)
+
+    @cached_property
+    def hub_daily_take(self) -> DataFrame:
+        return take.hub_daily_take(self.subscription_days, self.hotel_directory)
+
+    @cached_property
+    def category_daily_take(self) -> DataFrame:
+        return take.category_daily_take(self.subscription_days, self.hotel_categories)
+
+    @cached_property
+    def take_rollup(self) -> DataFrame:
+        return take.take_rollup(self.subscription_days, self.hotel_directory, self.hotel_categories)
+
+    @cached_property
+    def top_take_hotels(self) -> DataFrame:
+        return take.top_take_hotels(self.subscription_days)
+
+    @cached_property
+    def cumulative_take(self) -> DataFrame:
+        return take.cumulative_take(self.daily_take)
+
+    @cached_property
+    def weekly_take(self) -> DataFrame:
+        return take.weekly_take(self.spark, self.subscription_days, self.params)
+
+    @cached_property
+    def take_by_rate(self) -> DataFrame:
+        return take.take_by_rate(self.subscription_days_detail)
+
+    @cached_property
+    def subscription_overlaps(self) -> DataFrame:
+        return take.subscription_overlaps(self.t.subscriptions)
+
+    @cached_property
+    def enrolment_spans(self) -> DataFrame:
+        return take.enrolment_spans(self.t.subscriptions)
+
+    @cached_property
+    def subscription_status_audit(self) -> DataFrame:
+        return take.subscription_status_audit(self.t.subscriptions, self.params)
+
+    @cached_property
+    def contract_type_mix(self) -> DataFrame:
+        return portfolio.contract_type_mix(self.current_contracts)
+
+    @cached_property
+    def frontier_hotels(self) -> DataFrame:
+        return portfolio.frontier_hotels(self.live_hotels, self.t.taggings, self.params)
+
+    @cached_property
+    def city_category_mix(self) -> DataFrame:
+        return portfolio.city_category_mix(self.categorised)
+
+    @cached_property
+    def category_transitions(self) -> DataFrame:
+        before = Programme(self.spark, self.t, self.params.with_as_of(self.params.start))
+        return portfolio.category_transitions(before.categorised, self.categorised)
+
+    @cached_property
+    def city_name_hub_groups(self) -> DataFrame:
+        return portfolio.city_name_hub_groups(self.t.cities, self.t.hubs)
+
+    # ----------------------------------------------------------------- audits
+    @cached_property
+    def bookings_quarantine_reasons(self) -> DataFrame:
+        return audits.bookings_quarantine_reasons(self.bookings_current, self.t.hotels)
+
+    @cached_property
+    def contract_quarantine(self) -> DataFrame:
+        return audits.contract_quarantine(
+            self.t.hotel_agreement_details, self.t.agreements, self.t.hotels
+        )
+
+    @cached_property
+    def sheet_flag_conflicts(self) -> DataFrame:
+        return audits.sheet_flag_conflicts(self.t.property_sheet)
+
+    @cached_property
+    def revenue_outside_geography(self) -> DataFrame:
+        t = self.t
+        return audits.revenue_outside_geography(
+            self.bookings_current, t.hotels, t.clusters, t.cities, self.params
+        )
+
+    @cached_property
+    def unmatched_active_subscriptions(self) -> DataFrame:
+        return audits.unmatched_active_subscriptions(
+            self.t.subscriptions, self.live_hotels, self.t.offers, self.matched_offers, self.params
+        )
+
+    @cached_property
+    def subscriptions_without_revenue(self) -> DataFrame:
+        return audits.subscriptions_without_revenue(self.matched_offers, self.attributed_revenue)
+
+    @cached_property
+    def delivery_join_counts(self) -> DataFrame:
+        return audits.delivery_join_counts(
+            self.t.subscriptions, self.live_hotels, self.matched_offers,
+            self.attributed_revenue, self.delivery_analysis, self.params,
+        )
+
+    @cached_property
+    def attribution_reconciliation(self) -> DataFrame:
+        return audits.attribution_reconciliation(
+            self.subscription_days_detail, self.attributed_revenue, self.params
+        )
+
+    @cached_property
+    def eligible_not_enrolled(self) -> DataFrame:
+        return audits.eligible_not_enrolled(
+            self.live_hotels, self.hotel_categories, self.t.offers, self.subscription_days
+        )
+
+    @cached_property
+    def attributed_revenue_summary(self) -> DataFrame:
+        return delivery.attributed_revenue_summary(self.attributed_revenue)
+
+    @cached_property
+    def delivery_by_city(self) -> DataFrame:
+        return delivery.delivery_by_city(self.delivery_analysis)

@@ -142,6 +142,11 @@ def bookings_enriched(current: DataFrame, hotels: DataFrame, geo: DataFrame,
 
 # --------------------------------------------------------------------------- enrolment
 
+SUBSCRIPTION_DAY_COLUMNS = (
+    "subscription_id", "hotel_id", "city_name", "date", "day", "rev", "take_incr",
+)
+
+
 def subscription_days(
     subscriptions: DataFrame,
     live: DataFrame,
@@ -155,6 +160,9 @@ def subscription_days(
     range gives no rows.  Each day carries the hotel's revenue of that night
     (0 when absent) and the extra take ``rev * revenue_percentage / 100``.
     Overlapping subscriptions of one hotel each carry the full revenue.
+    Besides the published columns the result keeps ``revenue_percentage``
+    and ``status`` for breakdowns; select :data:`SUBSCRIPTION_DAY_COLUMNS`
+    for the published table.
     """
     subs = subscriptions.where(
         F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
@@ -171,6 +179,8 @@ def subscription_days(
         (F.datediff(F.col("date"), F.lit(params.start)) + 1).cast("int").alias("day"),
         rev.alias("rev"),
         (rev * F.col("revenue_percentage").cast("double") / F.lit(100.0)).alias("take_incr"),
+        "revenue_percentage",
+        "status",
     )
 
 
@@ -203,3 +213,90 @@ def city_participation(days: DataFrame) -> DataFrame:
     return days.groupBy("city_name").agg(
         F.count_distinct("hotel_id").alias("n"), F.sum("rev").alias("rev")
     )
+
+
+# --------------------------------------------------------------------------- breakdowns
+
+def hotel_city_names(hotels: DataFrame, clusters: DataFrame, cities: DataFrame) -> DataFrame:
+    """hotel_id with the city name reached through its cluster (existing chain only)."""
+    chain = clusters.select(F.col("id").alias("cluster_id"), F.col("city_id").alias("_city_ref")).join(
+        cities.select(F.col("id").alias("_city_ref"), F.col("name").alias("city_name")), "_city_ref"
+    ).select("cluster_id", "city_name")
+    return hotels.select(F.col("id").alias("hotel_id"), "cluster_id").join(
+        F.broadcast(chain), "cluster_id"
+    ).select("hotel_id", "city_name")
+
+
+def hotel_monthly_revenue(nightly: DataFrame) -> DataFrame:
+    """Each hotel's nights with revenue and revenue per calendar month."""
+    return nightly.groupBy("hotel_id", F.trunc(F.col("date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("nights"), F.sum("rev").alias("rev")
+    )
+
+
+def city_daily_revenue(nightly: DataFrame, city_of_hotel: DataFrame) -> DataFrame:
+    """Revenue and earning hotels per city name and night."""
+    return nightly.join(city_of_hotel, "hotel_id").groupBy("city_name", "date").agg(
+        F.count_distinct("hotel_id").alias("hotels"), F.sum("rev").alias("rev")
+    )
+
+
+def late_revenue_restatement(
+    bookings: DataFrame,
+    geo_hotels: DataFrame,
+    now: DataFrame,
+    cutoff,
+    params: ReportParams = DEFAULT_PARAMS,
+) -> DataFrame:
+    """Nightly revenue as known before ``cutoff`` against revenue known now.
+
+    'then' merges only the versions updated before the cutoff.  Rows are
+    kept where the two differ or exist on one side only.
+    """
+    from staylens.operators.changelog import latest_versions_before
+
+    known_then = latest_versions_before(bookings, "id", "updated_at", F.lit(cutoff), BOOKING_COLUMNS)
+    then = nightly_revenue_from(known_then, geo_hotels, params).withColumnRenamed("rev", "rev_then")
+    cur = now.withColumnRenamed("rev", "rev_now").withColumn("_now", F.lit(True))
+    then = then.withColumn("_then", F.lit(True))
+    both = then.join(cur, ["hotel_id", "date"], "full_outer")
+    differs = (
+        F.col("_then").isNull() | F.col("_now").isNull() | ~F.col("rev_then").eqNullSafe(F.col("rev_now"))
+    )
+    return both.where(differs).select(
+        "hotel_id", "date", "rev_then", "rev_now",
+        (F.coalesce(F.col("rev_now"), F.lit(0.0)) - F.coalesce(F.col("rev_then"), F.lit(0.0))).alias("change"),
+    )
+
+
+# Sketch sizes: theta sketches keep every hash below 2**12 distinct values, so
+# small counts are exact; above that the relative error is about 1.6 %.
+THETA_LG_NOMINAL = 12
+# percentile_approx accuracy: rank error at most rows / 10000.
+QUANTILE_ACCURACY = 10000
+
+
+def approx_city_participation(days: DataFrame) -> DataFrame:
+    """Per city: estimated distinct enrolled hotels (theta sketch), exact revenue."""
+    return days.groupBy("city_name").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("hotel_id", THETA_LG_NOMINAL)).cast("bigint").alias("n_estimate"),
+        F.sum("rev").alias("rev"),
+    )
+
+
+def approx_daily_booked_hotels(nightly: DataFrame) -> DataFrame:
+    """Per night: estimated distinct hotels that sold a counted night."""
+    return nightly.groupBy("date").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("hotel_id", THETA_LG_NOMINAL)).cast("bigint").alias("hotels_estimate")
+    )
+
+
+def approx_revenue_quantiles(nightly: DataFrame, city_of_hotel: DataFrame) -> DataFrame:
+    """Per city: approximate 10th, 50th and 90th percentile of hotel-night revenue."""
+    vals = nightly.where(F.col("rev").isNotNull()).join(city_of_hotel, "hotel_id")
+    q = F.percentile_approx("rev", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
+    per = vals.groupBy("city_name").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
+    return per.select(
+        "city_name", "rows",
+        F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"),
+    )
