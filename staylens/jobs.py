@@ -8,11 +8,20 @@ returning.  Report parameters default to :data:`staylens.config.DEFAULT_PARAMS`.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.config import DEFAULT_PARAMS, ReportParams
+from staylens.plans import audits as _audits
+from staylens.plans import delivery as _delivery
+from staylens.plans import report as _report
 from staylens.plans.programme import Programme
-from staylens.session import apply_job_settings
+from staylens.schemas import BOOKING_COLUMNS
+from staylens.session import apply_job_settings, source_tag, workspace_dir
+from staylens.sources import publish as _pub
+from staylens.sources.handover import read_handover_csv, write_handover_csv
+from staylens.sources.snapshot import parquet_sources, snapshot_tables
 from staylens.sources.tables import SourceTables
 
 
@@ -312,3 +321,164 @@ def late_revenue_restatement(spark: SparkSession, source_dir: str, cutoff=None)
 def property_sheet_import(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sheet rows that clear a property code for the programme."""
     return programme(spark, source_dir).cleared_sheet
+
+
+# ---------------------------------------------------------------- jobs that write
+def _out(spark: SparkSession, kind: str, source_dir: str, out_dir: str | None) -> str:
+    return out_dir or workspace_dir(spark, kind, source_tag(source_dir))
+
+
+def source_snapshot(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Job: copy the twelve source tables to Parquet folders; rows per table.
+
+    Each table is checked against its declared schema before copying.
+    """
+    apply_job_settings(spark)
+    return snapshot_tables(spark, parquet_sources(spark, source_dir), _out(spark, "snapshot", source_dir, out_dir))
+
+
+ELIGIBILITY_SCHEMA = "city_name STRING, total_eligible BIGINT, total_c3_smart BIGINT"
+
+
+def eligibility_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Job: write the per-city eligibility counts as the CSV hand-over file and
+    read them back with the declared schema.  The counts have one row per city
+    name (a fixed-size table), so the file is written as one part."""
+    path = f"{_out(spark, 'handover', source_dir, out_dir)}/city_eligibility_csv"
+    write_handover_csv(programme(spark, source_dir).city_eligibility, path)
+    return read_handover_csv(spark, path, ELIGIBILITY_SCHEMA)
+
+
+def daily_take_report(
+    spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
+    """Job: the enrolment-and-take flow for one report date.
+
+    Publishes daily_take, trend_series and city_participation under the
+    report date and returns the published daily_take.  Subscription days are
+    computed once (bookings are read once) and reused by all three tables.
+    """
+    root = _out(spark, "published", source_dir, out_dir)
+    p = programme(spark, source_dir, params)
+    days = p.subscription_days_detail.persist()
+    try:
+        _pub.publish(p.daily_take, root, "daily_take", params.as_of)
+        _pub.publish(p.trend_series, root, "trend_series", params.as_of)
+        _pub.publish(p.city_participation, root, "city_participation", params.as_of)
+    finally:
+        days.unpersist()
+    return _pub.read_published(spark, root, "daily_take", params.as_of)
+
+
+def delivery_report(
+    spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
+    """Job: attribute revenue, match offers, score delivery and count statuses.
+
+    Publishes attributed_revenue, delivery_analysis, delivery_join_counts and
+    delivery_summary under the report date; returns the published summary.
+    Attribution is one join of bookings and subscriptions, so bookings are
+    read once however many subscriptions are active.
+    """
+    root = _out(spark, "published", source_dir, out_dir)
+    p = programme(spark, source_dir, params)
+    _pub.publish(p.attributed_revenue, root, "attributed_revenue", params.as_of)
+    # later stages read the published copies, which also cuts their lineage
+    attributed = _pub.read_published(spark, root, "attributed_revenue", params.as_of)
+    analysis = _delivery.delivery_analysis(p.matched_offers, attributed, params)
+    _pub.publish(analysis, root, "delivery_analysis", params.as_of)
+    analysis = _pub.read_published(spark, root, "delivery_analysis", params.as_of)
+    counts = _audits.delivery_join_counts(
+        p.t.subscriptions, p.live_hotels, p.matched_offers, attributed, analysis, params
+    )
+    _pub.publish(counts, root, "delivery_join_counts", params.as_of)
+    _pub.publish(_delivery.delivery_summary(analysis), root, "delivery_summary", params.as_of)
+    return _pub.read_published(spark, root, "delivery_summary", params.as_of)
+
+
+def boost_report_publish(
+    spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
+    """Job: publish the whole report for one date and return its headline.
+
+    Publishes city_scorecard, hub_scorecard, delivery_summary, trend_series
+    and report_headline, each under the report date; rerunning a date
+    replaces only that date's partitions.
+    """
+    root = _out(spark, "published", source_dir, out_dir)
+    p = programme(spark, source_dir, params)
+    days = p.subscription_days_detail.persist()
+    contracts = p.current_contracts.persist()
+    try:
+        _pub.publish(p.city_scorecard, root, "city_scorecard", params.as_of)
+        _pub.publish(p.hub_scorecard, root, "hub_scorecard", params.as_of)
+        _pub.publish(p.delivery_summary, root, "delivery_summary", params.as_of)
+        _pub.publish(p.trend_series, root, "trend_series", params.as_of)
+        _pub.publish(p.report_headline, root, "report_headline")
+    finally:
+        days.unpersist()
+        contracts.unpersist()
+    return _pub.read_published(spark, root, "report_headline", params.as_of, keep_date=True).select(
+        "as_of", "live_count", "total_take", "take_lakhs", "subject"
+    )
+
+
+def report_history(
+    spark: SparkSession,
+    source_dir: str,
+    first: _dt.date = _dt.date(2018, 7, 1),
+    last: _dt.date = _dt.date(2018, 9, 30),
+    params: ReportParams = DEFAULT_PARAMS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Job: backfill the headline for every report date in ``[first, last]``.
+
+    The whole history comes from one pass over the subscription days of the
+    last date.  Dates already published are left as they are; the missing
+    ones are written in one job, each as its own partition, so a run that
+    stopped part-way is completed by running it again.
+    """
+    root = _out(spark, "published", source_dir, out_dir)
+    table = "report_history"
+    done = set(_pub.published_dates(spark, root, table))
+    wanted = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    missing = [d for d in wanted if d not in done]
+    if missing:
+        p = programme(spark, source_dir, params.with_as_of(last))
+        hist = _report.headline_history(spark, p.subscription_days, first, last, p.params)
+        _pub.publish(hist.where(hist["as_of"].isin(missing)), root, table)
+    out = _pub.read_published(spark, root, table, keep_date=True)
+    return out.where((out["as_of"] >= first) & (out["as_of"] <= last)).select(
+        "as_of", "live_count", "total_take", "take_lakhs", "subject"
+    )
+
+
+def bookings_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Job: split current bookings into a clean table and a quarantine table.
+
+    Returns the quarantine (id, hotel_id, reason).  Every current booking
+    lands in exactly one of the two tables.
+    """
+    root = _out(spark, "quality", source_dir, out_dir)
+    p = programme(spark, source_dir)
+    reasons = p.bookings_quarantine_reasons.persist()
+    try:
+        reasons.where(reasons["reason"].isNull()).select(*BOOKING_COLUMNS).write.mode(
+            "overwrite"
+        ).parquet(f"{root}/bookings_clean")
+        reasons.where(reasons["reason"].isNotNull()).select("id", "hotel_id", "reason").write.mode(
+            "overwrite"
+        ).parquet(f"{root}/bookings_quarantine")
+    finally:
+        reasons.unpersist()
+    return spark.read.parquet(f"{root}/bookings_quarantine")
+
+
+def contract_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Job: write contract-validity rows with a problem to a quarantine table."""
+    root = _out(spark, "quality", source_dir, out_dir)
+    programme(spark, source_dir).contract_quarantine.write.mode("overwrite").parquet(
+        f"{root}/contract_quarantine"
+    )
+    return spark.read.parquet(f"{root}/contract_quarantine")
+
