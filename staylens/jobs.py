@@ -145,6 +145,11 @@ def delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return programme(spark, source_dir).delivery_summary
 
 
+def baseline_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seasonal and trend forecasts of each subscription's baseline week."""
+    return programme(spark, source_dir).baseline_revenue_forecast
+
+
 # ---------------------------------------------------------------- breakdowns and audits
 def booking_nights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Night-grain fact of every counted booking."""

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.config import DEFAULT_PARAMS, ReportParams
-from staylens.plans import audits, delivery, portfolio, report, revenue, take
+from staylens.plans import audits, delivery, forecast, portfolio, report, revenue, take
 
 
 class Programme:
@@ -330,3 +330,11 @@ class Programme:
     @cached_property
     def delivery_by_city(self) -> DataFrame:
         return delivery.delivery_by_city(self.delivery_analysis)
+
+    # ----------------------------------------------------------------- forecasts and models
+    @cached_property
+    def baseline_revenue_forecast(self) -> DataFrame:
+        return forecast.baseline_revenue_forecast(
+            self.t.subscriptions, self.live_hotels, self.bookings_current, self.geo_hotels,
+            self.offers_parsed, self.params,
+        )
