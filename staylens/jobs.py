@@ -150,6 +150,15 @@ def baseline_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame
     return programme(spark, source_dir).baseline_revenue_forecast
 
 
+def delivery_status_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted chance that each active subscription delivers its promise.
+
+    Trains a logistic regression when called; the returned frame scores every
+    matched active subscription.
+    """
+    return programme(spark, source_dir).delivery_status_model
+
+
 # ---------------------------------------------------------------- breakdowns and audits
 def booking_nights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Night-grain fact of every counted booking."""

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.config import DEFAULT_PARAMS, ReportParams
-from staylens.plans import audits, delivery, forecast, portfolio, report, revenue, take
+from staylens.plans import audits, delivery, forecast, model, portfolio, report, revenue, take
 
 
 class Programme:
@@ -338,3 +338,9 @@ class Programme:
             self.t.subscriptions, self.live_hotels, self.bookings_current, self.geo_hotels,
             self.offers_parsed, self.params,
         )
+
+    @cached_property
+    def delivery_status_model(self) -> DataFrame:
+        return model.delivery_status_model(
+            self.matched_offers, self.attributed_revenue, self.baseline_revenue_forecast, self.params
+        )
