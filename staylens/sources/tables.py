@@ -59,3 +59,29 @@ class FrameTables:
         self.source_dir = None
         for name, df in frames.items():
             setattr(self, name, df)
+
+
+def register_views(spark: SparkSession, source_dir: str, names: tuple[str, ...] | None = None) -> list[str]:
+    """Register source tables as temporary views named after the tables.
+
+    Each view reads with the declared schema, so SQL over it prunes columns
+    and pushes filters into the Parquet scans like the DataFrame plans do.
+    """
+    registered = []
+    for name in names or tuple(SOURCE_SCHEMAS):
+        if os.path.exists(table_path(source_dir, name)):
+            read_table(spark, source_dir, name).createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
+
+
+def parameterized_query(
+    spark: SparkSession, source_dir: str, sql: str, args: dict[str, object] | None = None
+) -> DataFrame:
+    """Run SQL over the source tables with named ``:parameters`` bound.
+
+    Dates, ids and lists are bound as typed literals by Spark, never pasted
+    into the text, so values need no quoting and cannot change the query.
+    """
+    register_views(spark, source_dir)
+    return spark.sql(sql, args=args or {})

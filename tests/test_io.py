@@ -12,6 +12,7 @@ from staylens.sources.handover import read_handover_csv, write_handover_csv
 from staylens.sources.jdbc import read_jdbc_table
 from staylens.sources.sheet import read_sheet_export
 from staylens.sources.snapshot import read_checked_parquet
+from staylens.sources.tables import parameterized_query, read_table
 from staylens.sources.validate import SchemaMismatch, conform
 from tests.golden import HOTELS
 
@@ -142,3 +143,26 @@ def test_quarantine_splits_every_booking_once(spark, data_root, scratch):
     assert clean.select("id").union(q.select("id")).distinct().count() == current.count()
     assert set(r[0] for r in q.select("reason").distinct().collect()) <= {
         "missing_hotel", "unknown_hotel", "missing_dates", "reversed_stay", "missing_amount"}
+
+
+def test_parameterized_query_binds_dates_and_lists(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    day = dt.date(2018, 7, 15)
+    sql = (
+        "SELECT hotel_id, count(*) AS stays FROM bookings "
+        "WHERE status IN (:confirmed, :checked_out) AND checkin <= :day AND checkout > :day "
+        "GROUP BY hotel_id"
+    )
+    got = parameterized_query(spark, source, sql, {"confirmed": 1, "checked_out": 2, "day": day})
+    from pyspark.sql import functions as F
+
+    b = read_table(spark, source, "bookings")
+    want = (
+        b.where(F.col("status").isin(1, 2) & (F.col("checkin") <= F.lit(day)) & (F.col("checkout") > F.lit(day)))
+        .groupBy("hotel_id").agg(F.count(F.lit(1)).alias("stays"))
+    )
+    def key(r):
+        return (r.hotel_id is None, r.hotel_id or 0)
+
+    assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
+    assert got.count() > 0
