@@ -159,6 +159,16 @@ def delivery_status_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return programme(spark, source_dir).delivery_status_model
 
 
+def forecast_accuracy_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of the baseline-week forecasts and offer baselines per city."""
+    return programme(spark, source_dir).forecast_accuracy_by_city
+
+
+def delivery_model_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy of the delivery model on its training and held-out rows."""
+    return programme(spark, source_dir).delivery_model_quality
+
+
 # ---------------------------------------------------------------- breakdowns and audits
 def booking_nights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Night-grain fact of every counted booking."""

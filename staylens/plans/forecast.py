@@ -155,3 +155,42 @@ def baseline_revenue_forecast(
         .withColumn("offers", F.coalesce(F.col("offers"), F.lit(0)).cast("bigint"))
     )
     return out.select(*FORECAST_COLUMNS)
+
+
+def forecast_accuracy_by_city(forecast: DataFrame) -> DataFrame:
+    """How well each forecast and each offer baseline predicted the baseline week, per city.
+
+    Per city (NULL city kept as its own group): subscriptions; total actual,
+    forecast and offer-baseline revenue; mean absolute error of the seasonal
+    and trend forecasts; and each one's total absolute error as a percentage of
+    total actual revenue (NULL when the city earned nothing).  The offer
+    columns cover only subscriptions with an offer at their rate.
+    """
+    actual = F.col("actual_rev")
+    with_offer = F.col("offer_baseline_rev").isNotNull()
+    per_city = forecast.groupBy("city_name").agg(
+        F.count(F.lit(1)).alias("subscriptions"),
+        F.sum(actual).alias("actual_rev"),
+        F.sum("forecast_rev").alias("forecast_rev"),
+        F.sum("trend_forecast_rev").alias("trend_forecast_rev"),
+        F.avg("abs_error").alias("mean_abs_error"),
+        F.avg(F.abs(F.col("trend_forecast_rev") - actual)).alias("mean_abs_error_trend"),
+        F.sum("abs_error").alias("_err"),
+        F.sum(F.abs(F.col("trend_forecast_rev") - actual)).alias("_err_trend"),
+        F.count(F.when(with_offer, F.lit(1))).alias("with_offer"),
+        F.sum("offer_baseline_rev").alias("offer_baseline_rev"),
+        F.sum(F.when(with_offer, F.abs(F.col("offer_baseline_rev") - actual))).alias("_err_offer"),
+        F.sum(F.when(with_offer, actual)).alias("_actual_offer"),
+    )
+
+    def pct(err, base):
+        return F.when(F.col(base) > 0, F.col(err) * F.lit(100.0) / F.col(base))
+
+    return per_city.select(
+        "city_name", "subscriptions", "actual_rev", "forecast_rev", "trend_forecast_rev",
+        "mean_abs_error", "mean_abs_error_trend",
+        pct("_err", "actual_rev").alias("error_percent"),
+        pct("_err_trend", "actual_rev").alias("error_percent_trend"),
+        "with_offer", "offer_baseline_rev",
+        pct("_err_offer", "_actual_offer").alias("error_percent_offer"),
+    )

@@ -344,3 +344,11 @@ class Programme:
         return model.delivery_status_model(
             self.matched_offers, self.attributed_revenue, self.baseline_revenue_forecast, self.params
         )
+
+    @cached_property
+    def forecast_accuracy_by_city(self) -> DataFrame:
+        return forecast.forecast_accuracy_by_city(self.baseline_revenue_forecast)
+
+    @cached_property
+    def delivery_model_quality(self) -> DataFrame:
+        return model.model_quality(self.delivery_status_model)
