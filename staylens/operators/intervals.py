@@ -106,26 +106,43 @@ def merge_runs(df: DataFrame, owner: str, lo: str, hi: str) -> DataFrame:
     """Merge each owner's closed intervals into maximal runs of consecutive days.
 
     Intervals that overlap or touch (one ends the day before the next starts)
-    join one run.  Rows are ordered per owner by start; a new run begins where
-    the start lies after the latest end seen so far plus one day.  Output:
-    owner, span_start, span_end, days, members (intervals in the run).
+    join one run.  Each interval becomes two boundary events, +1 on its first
+    day and -1 on the day after its last, summed per (owner, day) together
+    with the number of intervals starting that day.  That aggregation is
+    combined map-side, so an owner with a huge number of intervals shrinks to
+    at most two rows per calendar day before anything is ordered.  A running
+    sum over those rows is the number of intervals covering each event day: a
+    run starts where it leaves 0 and ends the day before it returns to 0.
+    Touching intervals cancel on the shared boundary day and so stay one run.
+    Output: owner, span_start, span_end, days, members (intervals in the run).
     """
     valid = df.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(hi) >= F.col(lo)))
-    ordered = Window.partitionBy(owner).orderBy(F.col(lo), F.col(hi))
-    seen = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    marked = valid.withColumn("_reach", F.max(F.col(hi)).over(seen)).withColumn(
-        "_new_run",
-        F.when(
-            F.col("_reach").isNull() | (F.col(lo) > F.date_add(F.col("_reach"), 1)), F.lit(1)
-        ).otherwise(F.lit(0)),
+    events = valid.select(
+        owner,
+        F.explode(
+            F.array(
+                F.struct(F.col(lo).alias("day"), F.lit(1).alias("delta"), F.lit(1).alias("starts")),
+                F.struct(F.date_add(F.col(hi), 1).alias("day"), F.lit(-1).alias("delta"),
+                         F.lit(0).alias("starts")),
+            )
+        ).alias("e"),
+    ).select(owner, "e.day", "e.delta", "e.starts")
+    per_day = (
+        events.groupBy(owner, "day")
+        .agg(F.sum("delta").alias("delta"), F.sum("starts").alias("starts"))
+        .where((F.col("delta") != 0) | (F.col("starts") > 0))
     )
-    runs = marked.withColumn(
-        "_run", F.sum("_new_run").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    ordered = Window.partitionBy(owner).orderBy("day")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    covered = per_day.withColumn("_cover", F.sum("delta").over(upto))
+    opens = (F.col("_cover") > 0) & (F.col("_cover") == F.col("delta"))
+    runs = covered.withColumn("_opens", opens).withColumn(
+        "_run", F.sum(F.col("_opens").cast("int")).over(upto)
     )
     return runs.groupBy(owner, "_run").agg(
-        F.min(lo).alias("span_start"),
-        F.max(hi).alias("span_end"),
-        F.count(F.lit(1)).alias("members"),
+        F.min(F.when(F.col("_opens"), F.col("day"))).alias("span_start"),
+        F.date_sub(F.max(F.when(F.col("_cover") == 0, F.col("day"))), 1).alias("span_end"),
+        F.sum("starts").alias("members"),
     ).select(
         owner,
         "span_start",
