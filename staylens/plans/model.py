@@ -13,7 +13,10 @@ before the boost:
   promised revenue per day (difference of logs),
 * ``f_booked_share``: the share of history nights with revenue,
 * ``f_trend``: the trend forecast of the baseline week against the history
-  level (difference of logs).
+  level (difference of logs),
+* ``f_attributed_gap``: the hotel's history revenue from the attributed
+  channels alone (the revenue the label counts) against the promised revenue
+  per day (difference of logs).
 
 The label ``delivered`` is 1 when the subscription's own attributed revenue
 per boosted day exceeds the promised revenue per day by the report's
@@ -45,7 +48,7 @@ from staylens.session import checkpoint_root
 
 FEATURES = (
     "f_rate", "f_uplift", "f_log_baseline", "f_log_history", "f_history_gap",
-    "f_booked_share", "f_trend",
+    "f_booked_share", "f_trend", "f_attributed_gap",
 )
 MODEL_COLUMNS = (
     "subscription_id", "hotel_id", "city_name", "start_date", "boosted_days", *FEATURES,
@@ -62,6 +65,7 @@ def delivery_features(
     matched: DataFrame,
     attributed: DataFrame,
     forecast: DataFrame,
+    attributed_forecast: DataFrame,
     params: ReportParams = DEFAULT_PARAMS,
     history_weeks: int = 4,
 ) -> DataFrame:
@@ -69,7 +73,8 @@ def delivery_features(
 
     ``matched`` may hold several offers per subscription; their baseline and
     uplift are averaged.  ``attributed`` has the subscription's own attributed
-    revenue (absent means none), ``forecast`` the baseline-week forecast.
+    revenue (absent means none), ``forecast`` the baseline-week forecast and
+    ``attributed_forecast`` the same forecast over attributed-channel bookings.
     """
     per_sub = matched.groupBy("subscription_id", "hotel_id", "city_name", "start_date", "end_date").agg(
         F.max("take_rate_increase").alias("take_rate_increase"),
@@ -80,7 +85,12 @@ def delivery_features(
     fc = forecast.select("subscription_id", "history_rev", "history_nights", "trend_forecast_rev")
     nights = float(7 * history_weeks)
     week = float(params.baseline_days)
-    df = per_sub.join(own, "subscription_id", "left").join(fc, "subscription_id", "left")
+    afc = attributed_forecast.select("subscription_id", F.col("history_rev").alias("attributed_history_rev"))
+    df = (
+        per_sub.join(own, "subscription_id", "left")
+        .join(fc, "subscription_id", "left")
+        .join(afc, "subscription_id", "left")
+    )
 
     boosted = F.datediff(clamp_date(F.col("end_date"), params.as_of), F.col("start_date")).cast("int")
     base = F.col("current_revenue") / F.lit(week)
@@ -112,6 +122,10 @@ def delivery_features(
             F.coalesce(F.col("history_nights").cast("double"), F.lit(0.0)) / F.lit(nights),
         )
         .withColumn("f_trend", _log1p_pos(F.col("trend_forecast_rev") / F.lit(week)) - history_level)
+        .withColumn(
+            "f_attributed_gap",
+            _log1p_pos(F.col("attributed_history_rev") / F.lit(nights)) - _log1p_pos(F.col("_promised")),
+        )
     )
     return out.select(
         "subscription_id", "hotel_id", "city_name", "start_date", "boosted_days", *FEATURES,
@@ -156,10 +170,11 @@ def delivery_status_model(
     matched: DataFrame,
     attributed: DataFrame,
     forecast: DataFrame,
+    attributed_forecast: DataFrame,
     params: ReportParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Features, label, sample, predicted probability and class per subscription."""
-    scored = fit_and_score(delivery_features(matched, attributed, forecast, params))
+    scored = fit_and_score(delivery_features(matched, attributed, forecast, attributed_forecast, params))
     return scored.select(*MODEL_COLUMNS)
 
 

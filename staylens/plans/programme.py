@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.config import DEFAULT_PARAMS, ReportParams
 from staylens.plans import audits, delivery, forecast, model, portfolio, report, revenue, take
@@ -342,7 +343,19 @@ class Programme:
     @cached_property
     def delivery_status_model(self) -> DataFrame:
         return model.delivery_status_model(
-            self.matched_offers, self.attributed_revenue, self.baseline_revenue_forecast, self.params
+            self.matched_offers, self.attributed_revenue, self.baseline_revenue_forecast,
+            self.attributed_baseline_forecast, self.params,
+        )
+
+    @cached_property
+    def attributed_baseline_forecast(self) -> DataFrame:
+        """The baseline-week forecast over bookings from the attributed channels only."""
+        attributed_only = self.bookings_current.where(
+            F.col("source").isin(list(self.params.attributed_sources))
+        )
+        return forecast.baseline_revenue_forecast(
+            self.t.subscriptions, self.live_hotels, attributed_only, self.geo_hotels,
+            self.offers_parsed, self.params,
         )
 
     @cached_property
