@@ -93,9 +93,19 @@ class Programme:
     def bookings_current(self) -> DataFrame:
         return revenue.bookings_current(self.t.bookings)
 
+    @cached_property
+    def stay_bookings_current(self) -> DataFrame:
+        """Current bookings with only the columns nightly revenue reads.
+
+        The latest-version merge shuffles every booking; carrying only these
+        columns keeps that shuffle smaller for the many plans that need no
+        channel or creation time.
+        """
+        return revenue.bookings_current(self.t.bookings, revenue.STAY_COLUMNS)
+
     @cached_property
     def nightly_revenue(self) -> DataFrame:
-        return revenue.nightly_revenue_from(self.bookings_current, self.geo_hotels, self.params)
+        return revenue.nightly_revenue_from(self.stay_bookings_current, self.geo_hotels, self.params)
 
     @cached_property
     def subscribed_nightly_revenue(self) -> DataFrame:
@@ -104,7 +114,7 @@ class Programme:
             self.live_hotels.select("hotel_id"), "hotel_id", "left_semi"
         )
         return revenue.nightly_revenue_from(
-            self.bookings_current, self.geo_hotels, self.params, only_hotels=subscribed
+            self.stay_bookings_current, self.geo_hotels, self.params, only_hotels=subscribed
         )
 
     @cached_property
@@ -336,7 +346,7 @@ class Programme:
     @cached_property
     def baseline_revenue_forecast(self) -> DataFrame:
         return forecast.baseline_revenue_forecast(
-            self.t.subscriptions, self.live_hotels, self.bookings_current, self.geo_hotels,
+            self.t.subscriptions, self.live_hotels, self.stay_bookings_current, self.geo_hotels,
             self.offers_parsed, self.params,
         )
 

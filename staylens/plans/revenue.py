@@ -25,6 +25,12 @@ from staylens.operators.intervals import clip, expand_days
 from staylens.schemas import BOOKING_COLUMNS
 
 
+# The booking columns that nightly revenue reads (merge key and version included).
+STAY_COLUMNS = (
+    "id", "hotel_id", "checkin", "checkout", "selling_amount", "amount", "discount", "status", "updated_at",
+)
+
+
 def bookings_current(bookings: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The latest version of every booking id (greatest ``updated_at``).
 
