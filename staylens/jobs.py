@@ -18,7 +18,7 @@ from staylens.plans import delivery as _delivery
 from staylens.plans import report as _report
 from staylens.plans.programme import Programme
 from staylens.schemas import BOOKING_COLUMNS
-from staylens.session import apply_job_settings, source_tag, workspace_dir
+from staylens.session import apply_job_settings, size_shuffles, source_tag, workspace_dir
 from staylens.sources import publish as _pub
 from staylens.sources.handover import read_handover_csv, write_handover_csv
 from staylens.sources.snapshot import parquet_sources, snapshot_tables
@@ -28,6 +28,7 @@ from staylens.sources.tables import SourceTables
 def programme(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT_PARAMS) -> Programme:
     """The lazily wired report run over the tables in ``source_dir``."""
     apply_job_settings(spark)
+    size_shuffles(spark, source_dir)
     return Programme(spark, SourceTables(spark, source_dir), params)
 
 

@@ -8,6 +8,7 @@ under the cluster's ``spark.checkpoint.dir``, which every executor can reach.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import tempfile
 
@@ -46,6 +47,43 @@ def build_session(
     return builder.getOrCreate()
 
 
+# Target size of one shuffle partition after adaptive coalescing.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Shuffled bytes per byte of Parquet input in the largest stage.  Shuffle files
+# are compressed like Parquet, and the night expansion is partially aggregated
+# per (hotel, night) before it is shuffled, so the largest shuffle is about the
+# size of the bookings merge.
+SHUFFLE_EXPANSION = 1.0
+# Upper bound on the initial count: shuffle blocks grow with map tasks times
+# reducers, so beyond this partitions grow instead (Tungsten's sort spills).
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def size_shuffles(spark: SparkSession, source_dir: str) -> int:
+    """Raise the initial shuffle partition count to match the source volume.
+
+    Adaptive execution merges small shuffle partitions after each map stage
+    but never splits a large one (outside skew joins), so the initial count
+    must be enough for the largest shuffle.  It is estimated from the bytes
+    under ``source_dir`` (a metadata listing, no data read) and only ever
+    raised, never lowered below what the session already uses.  Returns the
+    initial partition count in effect.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(path).getLength() if fs.exists(path) else 0
+    needed = min(MAX_SHUFFLE_PARTITIONS, math.ceil(size * SHUFFLE_EXPANSION / TARGET_PARTITION_BYTES))
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    configured = spark.conf.get(key, None)
+    current = int(configured) if configured else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed > current:
+        spark.conf.set(key, str(needed))
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES))
+        return needed
+    return current
+
+
 def apply_job_settings(spark: SparkSession) -> None:
     """Set the runtime options every job depends on (idempotent)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -166,3 +166,14 @@ def test_parameterized_query_binds_dates_and_lists(spark, data_root):
 
     assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
     assert got.count() > 0
+
+
+def test_shuffle_sizing_only_raises_the_partition_count(spark, data_root, scratch):
+    from staylens.session import size_shuffles
+
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(key, None)
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert size_shuffles(spark, os.path.join(data_root, "sf0.001")) == current
+    assert size_shuffles(spark, os.path.join(scratch, "absent")) == current
+    assert spark.conf.get(key, None) == before
