@@ -177,3 +177,17 @@ def test_shuffle_sizing_only_raises_the_partition_count(spark, data_root, scratc
     assert size_shuffles(spark, os.path.join(data_root, "sf0.001")) == current
     assert size_shuffles(spark, os.path.join(scratch, "absent")) == current
     assert spark.conf.get(key, None) == before
+
+
+def test_shuffle_sizing_raises_the_count_for_a_large_source(spark, data_root, monkeypatch):
+    from staylens import session
+
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(session, "TARGET_PARTITION_BYTES", 1024)
+    try:
+        raised = session.size_shuffles(spark, os.path.join(data_root, "sf0.001"))
+        assert raised > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert spark.conf.get(key) == str(raised)
+    finally:
+        spark.conf.unset(key)
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
