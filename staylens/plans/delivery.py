@@ -28,6 +28,12 @@ from staylens.operators.relational import with_total_row
 from staylens.plans.revenue import counted_bookings
 
 
+# Type of a summed nightly share: 13 fractional digits like the share itself,
+# and room for 15 integer digits, so a share sum times a night count (at most
+# nine digits) still fits Spark's 38 digits without rounding.
+_SHARE_SUM = "decimal(28,13)"
+
+
 def active_subscriptions(subscriptions: DataFrame, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Subscriptions whose status is exactly the active text (no trimming)."""
     return subscriptions.where(F.col("status") == params.active_status)
@@ -72,13 +78,20 @@ def attributed_revenue(
         )
         .where(F.col("w_lo") <= F.col("w_hi"))
     )
+    # Bookings with the same stay and booking date attribute identically, so
+    # their shares are summed first (map-side, before any shuffle).  A hotel's
+    # rows entering the join are then bounded by the calendar (stay start x
+    # stay end x booking date), however many bookings it holds.  The sum stays
+    # decimal and NULL only when every share of the group is NULL, so the
+    # result is exactly that of joining every booking.
     booked = (
         counted_bookings(current, params)
         .where(F.col("source").isin(list(params.attributed_sources)))
-        .select(
-            "hotel_id", "checkin", F.date_sub(F.col("checkout"), 1).alias("last_night"), "share",
+        .groupBy(
+            "hotel_id", "checkin", F.date_sub(F.col("checkout"), 1).alias("last_night"),
             local_date(F.col("created_at"), params.local_offset_minutes).alias("booked_on"),
         )
+        .agg(F.sum("share").cast(_SHARE_SUM).alias("share"))
     )
     shared = overlap_days(F.col("checkin"), F.col("last_night"), F.col("w_lo"), F.col("w_hi"))
     pairs = (
@@ -88,7 +101,7 @@ def attributed_revenue(
         .where(F.col("_shared") > 0)
     )
     return pairs.groupBy("subscription_id", "hotel_id").agg(
-        F.sum(F.col("share") * F.col("_shared")).cast("double").alias("rev")
+        F.sum(F.col("share") * F.col("_shared").cast("decimal(9,0)")).cast("double").alias("rev")
     )
 
 
