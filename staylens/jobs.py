@@ -155,9 +155,10 @@ def delivery_status_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted chance that each active subscription delivers its promise.
 
     Trains a logistic regression when called; the returned frame scores every
-    matched active subscription.
+    matched active subscription.  The merged bookings feed attribution and
+    both forecasts, so they are stored once before the features are built.
     """
-    return programme(spark, source_dir).delivery_status_model
+    return programme(spark, source_dir).with_stored_bookings().delivery_status_model
 
 
 def forecast_accuracy_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def forecast_accuracy_by_city(spark: SparkSession, source_dir: str) -> DataFrame
 
 def delivery_model_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accuracy of the delivery model on its training and held-out rows."""
-    return programme(spark, source_dir).delivery_model_quality
+    return programme(spark, source_dir).with_stored_bookings().delivery_model_quality
 
 
 # ---------------------------------------------------------------- breakdowns and audits

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.config import DEFAULT_PARAMS, ReportParams
 from staylens.plans import audits, delivery, forecast, model, portfolio, report, revenue, take
+from staylens.session import checkpoint_root
 
 
 class Programme:
@@ -21,12 +22,34 @@ class Programme:
 
     ``tables`` is any object with the source tables as attributes
     (:class:`staylens.sources.tables.SourceTables` or ``FrameTables``).
+    ``current`` optionally gives the merged bookings (latest version of every
+    booking, all columns) instead of merging the change log again.
     """
 
-    def __init__(self, spark: SparkSession, tables, params: ReportParams = DEFAULT_PARAMS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables,
+        params: ReportParams = DEFAULT_PARAMS,
+        current: DataFrame | None = None,
+    ):
         self.spark = spark
         self.t = tables
         self.params = params
+        self._current = current
+
+    def with_stored_bookings(self) -> Programme:
+        """The same run over a stored copy of the merged bookings.
+
+        The latest-version merge is the largest shuffle of a run.  A job whose
+        plans read it several times (the delivery model reads it for
+        attribution and for two forecasts) writes it once to the shared
+        checkpoint folder and reads the stored rows from then on, which also
+        cuts the lineage a lost executor would have to recompute.
+        """
+        checkpoint_root(self.spark)
+        stored = self.bookings_current.checkpoint(eager=True)
+        return Programme(self.spark, self.t, self.params, current=stored)
 
     # ----------------------------------------------------------------- portfolio
     @cached_property
@@ -91,6 +114,8 @@ class Programme:
     # ----------------------------------------------------------------- revenue
     @cached_property
     def bookings_current(self) -> DataFrame:
+        if self._current is not None:
+            return self._current
         return revenue.bookings_current(self.t.bookings)
 
     @cached_property
@@ -101,6 +126,8 @@ class Programme:
         columns keeps that shuffle smaller for the many plans that need no
         channel or creation time.
         """
+        if self._current is not None:
+            return self._current.select(*revenue.STAY_COLUMNS)
         return revenue.bookings_current(self.t.bookings, revenue.STAY_COLUMNS)
 
     @cached_property
