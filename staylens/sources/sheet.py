@@ -1,14 +1,16 @@
 """Spreadsheet exports: all-text CSV files whose rows are numbered in file order.
 
 A sheet is addressed by position, so every row gets ``row_no``, its 1-based
-position within its file.  ``multiLine`` keeps each file in one task (a
-record may span lines), which makes the read order the file order; positions
-are then a row number per file over the generated increasing id.
+position within its file.  ``multiLine`` keeps each file whole in one read
+task (a record may span lines), so a file's rows are consecutive in that
+task and get consecutive generated ids.  A row's position is then its id
+less the smallest id of its file, which needs only a one-row-per-file
+aggregate, not a sort of every file's rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.schemas import all_text_schema
@@ -36,5 +38,7 @@ def read_sheet_export(
         .withColumn("_file", F.col("_metadata.file_path"))
         .withColumn("_order", F.monotonically_increasing_id())
     )
-    per_file = Window.partitionBy("_file").orderBy("_order")
-    return raw.select(F.row_number().over(per_file).cast("bigint").alias("row_no"), *columns)
+    first = raw.groupBy("_file").agg(F.min("_order").alias("_first"))
+    return raw.join(first, "_file").select(
+        (F.col("_order") - F.col("_first") + 1).cast("bigint").alias("row_no"), *columns
+    )

@@ -40,11 +40,18 @@ def test_sheet_export_rows_are_numbered_per_file(spark, scratch):
         f.write('property_code,note,flag\ncode,remarks,flag\nP1,"long\nnote",0\n P2 ,,1\n')
     with open(os.path.join(folder, "b.csv"), "w") as f:
         f.write("property_code,note,flag\ncode,remarks,flag\nP9,x,0\n")
-    got = sorted(tuple(r) for r in read_sheet_export(spark, folder).collect())
-    assert got == sorted([
+    expected = sorted([
         (1, "code", "remarks", "flag"), (2, "P1", "long\nnote", "0"), (3, " P2 ", None, "1"),
         (1, "code", "remarks", "flag"), (2, "P9", "x", "0"),
     ])
+    # both files packed into one read task, then each file in its own task
+    for max_bytes in ("128MB", "1"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", max_bytes)
+        try:
+            got = sorted(tuple(r) for r in read_sheet_export(spark, folder).collect())
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert got == expected
 
 
 def test_jdbc_partitioned_read_with_declared_schema(spark):
