@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -119,3 +119,92 @@ def test_every_live_hotel_has_one_category(spark, data_root):
     src = f"{data_root}/odd"
     cats = jobs.hotel_categories(spark, src)
     assert cats.count() == cats.select("hotel_id").distinct().count() == jobs.live_hotels(spark, src).count()
+
+
+def _mostly(values):
+    """Values, NULL one time in four."""
+    return st.one_of(st.none(), values, values, values)
+
+
+stays = st.lists(
+    st.tuples(
+        st.sampled_from([1, 1, 1, 2, 3]),  # hotel 1 holds most bookings
+        st.integers(0, 30), st.integers(-1, 6),  # checkin offset, nights
+        _mostly(st.integers(0, 900)), _mostly(st.integers(0, 50)),
+        st.sampled_from([1, 2, 2, 3]), st.sampled_from([12, 17, 21, 23, 5, None]),
+        st.integers(-3 * 24, 2 * 24),  # booking time in hours from checkin
+        st.booleans(),  # amount present
+    ),
+    min_size=5,
+    max_size=40,
+)
+periods = st.lists(
+    st.tuples(
+        st.sampled_from([1, 1, 2, 3]), _mostly(st.integers(0, 20)), _mostly(st.integers(-5, 40)),
+        st.sampled_from(["active", "active", "expired", "Active"]),
+    ),
+    min_size=1,
+    max_size=8,
+)
+# a case that certainly attributes: two identical stays and a stay without any price
+ATTRIBUTING = (
+    [(1, 2, 3, 300, 30, 1, 17, 0, True), (1, 2, 3, 300, 30, 1, 17, 0, True),
+     (2, 5, 2, None, None, 2, 12, -20, False), (1, 10, 4, None, 10, 2, 21, 30, True)],
+    [(1, 0, 20, "active"), (2, 1, 10, "active"), (1, 3, 2, "active")],
+)
+
+
+@SETTINGS
+@given(bookings=stays, subs=periods)
+@example(bookings=ATTRIBUTING[0], subs=ATTRIBUTING[1])
+def test_attributed_revenue_equals_per_booking_sum(spark, bookings, subs):
+    from decimal import Decimal
+
+    from staylens.config import DEFAULT_PARAMS as P
+    from staylens.plans.delivery import attributed_revenue
+    from staylens.schemas import schema_of
+
+    day0 = dt.date(2018, 8, 20)
+    b_rows, s_rows = [], []
+    for i, (h, ci, n, sell, disc, status, source, hours, has_amount) in enumerate(bookings):
+        checkin = day0 + dt.timedelta(days=ci)
+        created = dt.datetime.combine(checkin, dt.time()) + dt.timedelta(hours=hours)
+        price = None if sell is None else Decimal(sell)
+        amount = Decimal(100) if has_amount else None
+        b_rows.append((i, h, checkin, checkin + dt.timedelta(days=n), price, amount,
+                       None if disc is None else Decimal(disc), status, source, created, created))
+    for i, (h, lo, length, status) in enumerate(subs):
+        start = None if lo is None else day0 + dt.timedelta(days=lo)
+        end = None if start is None or length is None else start + dt.timedelta(days=length)
+        s_rows.append((i, h, start, end, Decimal("5.00"), status, None))
+    current = spark.createDataFrame(b_rows, schema_of("bookings"))
+    subscriptions = spark.createDataFrame(s_rows, schema_of("subscriptions"))
+    geo_hotels = spark.createDataFrame([(1,), (2,)], "hotel_id bigint")  # hotel 3 has no city
+
+    expected = {}
+    for sid, h, start, end, _, status, _ in s_rows:
+        if status != "active" or start is None or end is None or h == 3:
+            continue
+        lo, hi = start, min(end, P.as_of)
+        counted, total = False, None
+        for _, bh, ci, co, sell, amount, disc, bstat, src, created, _ in b_rows:
+            booked_on = (created + dt.timedelta(minutes=330)).date()
+            if bh != h or bstat not in (1, 2) or src not in (12, 17, 21, 23) or co <= ci or booked_on < lo:
+                continue
+            shared = (min(co - dt.timedelta(days=1), hi) - max(ci, lo)).days + 1
+            if shared <= 0:
+                continue
+            counted = True
+            price = sell if sell is not None else amount
+            if price is not None:
+                total = (total or 0) + (price - (disc or 0)) / (co - ci).days * shared
+        if counted and lo <= hi:
+            expected[sid] = (h, None if total is None else float(total))
+    got = {r["subscription_id"]: (r["hotel_id"], r["rev"])
+           for r in attributed_revenue(subscriptions, current, geo_hotels).collect()}
+    assert got.keys() == expected.keys()
+    for sid, (h, rev) in expected.items():
+        assert got[sid][0] == h
+        assert (got[sid][1] is None) == (rev is None)
+        if rev is not None:
+            assert got[sid][1] == pytest.approx(rev, rel=1e-9, abs=1e-6)
