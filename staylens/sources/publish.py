@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.sources.files import path_exists
+
 PARTITION = "as_of"
 
 
@@ -53,14 +55,7 @@ def published_dates(spark: SparkSession, root: str, table: str) -> list[_dt.date
     range rather than by the data.
     """
     path = os.path.join(root, table)
-    if not os.path.exists(path) and not _exists(spark, path):
+    if not path_exists(spark, path):
         return []
     rows = spark.read.parquet(path).select(PARTITION).distinct().collect()
     return sorted(r[0] for r in rows)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)

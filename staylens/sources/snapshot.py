@@ -19,7 +19,7 @@ def read_checked_parquet(spark: SparkSession, source_dir: str, table: str) -> Da
     Reading with a declared schema alone would turn a missing column into
     NULLs; here it fails instead.
     """
-    df = spark.read.parquet(table_path(source_dir, table))
+    df = spark.read.parquet(table_path(spark, source_dir, table))
     return conform(df, schema_of(table), table)
 
 

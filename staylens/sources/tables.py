@@ -13,19 +13,25 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.schemas import SOURCE_SCHEMAS, schema_of
+from staylens.sources.files import path_exists
 
 
-def table_path(source_dir: str, table: str) -> str:
-    """Path of a table inside a source folder (``<dir>/<table>.parquet``)."""
+def table_path(spark: SparkSession, source_dir: str, table: str) -> str:
+    """Path of a table inside a source folder.
+
+    ``<dir>/<table>.parquet``, or ``<dir>/<table>`` when only that exists.
+    Checked on whatever file system holds the folder.
+    """
     path = os.path.join(source_dir, f"{table}.parquet")
-    if not os.path.exists(path) and os.path.exists(os.path.join(source_dir, table)):
-        return os.path.join(source_dir, table)
+    plain = os.path.join(source_dir, table)
+    if not path_exists(spark, path) and path_exists(spark, plain):
+        return plain
     return path
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one source table with its declared schema."""
-    return spark.read.schema(schema_of(table)).parquet(table_path(source_dir, table))
+    return spark.read.schema(schema_of(table)).parquet(table_path(spark, source_dir, table))
 
 
 class SourceTables:
@@ -69,7 +75,7 @@ def register_views(spark: SparkSession, source_dir: str, names: tuple[str, ...]
     """
     registered = []
     for name in names or tuple(SOURCE_SCHEMAS):
-        if os.path.exists(table_path(source_dir, name)):
+        if path_exists(spark, table_path(spark, source_dir, name)):
             read_table(spark, source_dir, name).createOrReplaceTempView(name)
             registered.append(name)
     return registered

@@ -25,6 +25,7 @@ from staylens.operators.changelog import latest_versions
 from staylens.plans import portfolio, revenue
 from staylens.schemas import BOOKING_COLUMNS, schema_of
 from staylens.session import apply_job_settings, source_tag, workspace_dir
+from staylens.sources.files import is_dir, path_exists
 from staylens.sources.tables import SourceTables, table_path
 from staylens.streaming.state import BUCKET, BatchProtocol, StateTable
 
@@ -33,10 +34,10 @@ ARRIVALS_STATE = "booked_on DATE, source INT, bookings BIGINT, cancelled BIGINT"
 DEFAULT_BUCKETS = 16
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are; a single
     file as a glob that matches only that file."""
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         return path
     head, name = os.path.split(path)
     return os.path.join(head, f"{name[:-1]}[{name[-1]}]")
@@ -48,7 +49,7 @@ def read_change_stream(spark: SparkSession, path: str, table: str,
     reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 class BookingState:
@@ -170,7 +171,7 @@ def _maintain_bookings(spark, source_dir, root, params, derived, bookings_path,
     def process(batch: DataFrame, batch_id: int) -> None:
         protocol.run(batch_id, lambda paths: state.stage(batch, paths), after_apply)
 
-    path = bookings_path or table_path(source_dir, "bookings")
+    path = bookings_path or table_path(spark, source_dir, "bookings")
     _run_stream(
         read_change_stream(spark, path, "bookings", max_files_per_trigger),
         process,
@@ -273,17 +274,17 @@ def daily_take_stream(
         subs_protocol.run(batch_id, lambda paths: stage_subscriptions(batch, paths), publish_daily)
 
     _run_stream(
-        read_change_stream(spark, subscriptions_path or table_path(source_dir, "subscriptions"),
+        read_change_stream(spark, subscriptions_path or table_path(spark, source_dir, "subscriptions"),
                            "subscriptions", max_files_per_trigger),
         process_subscriptions,
         os.path.join(root, "checkpoints", "subscriptions"),
     )
     _run_stream(
-        read_change_stream(spark, bookings_path or table_path(source_dir, "bookings"),
+        read_change_stream(spark, bookings_path or table_path(spark, source_dir, "bookings"),
                            "bookings", max_files_per_trigger),
         process_bookings,
         os.path.join(root, "checkpoints", "bookings"),
     )
-    if not os.path.exists(output):
+    if not path_exists(spark, output):
         publish_daily()
     return spark.read.parquet(output)
