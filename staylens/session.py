@@ -122,5 +122,10 @@ def workspace_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def source_tag(path: str) -> str:
-    """A short stable tag naming a source folder, used to key job folders."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    """A short stable tag naming a source folder, used to key job folders.
+
+    Local paths are made absolute first; URIs (``scheme://...``) are used as
+    given.
+    """
+    name = path if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(name.encode()).hexdigest()[:12]
