@@ -5,25 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.session import checkpoint_root
+
 
 def connected_components(
-    vertices: DataFrame, edges: DataFrame, vertex: str = "id", max_iterations: int = 100
+    vertices: DataFrame, edges: DataFrame, vertex: str = "id", max_iterations: int | None = None
 ) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` has a column ``vertex``; ``edges`` has columns ``src`` and
     ``dst`` (undirected).  Each round every vertex takes the smallest label
     among itself and its neighbours; the rounds repeat until no label changes,
-    which takes at most the component diameter plus one rounds.  Each round's
+    which takes at most the component diameter plus one rounds.  Rounds are
+    not capped unless ``max_iterations`` is given, and then a run that has
+    not converged raises instead of returning partial labels.  Each round's
     labels are checkpointed to the shared checkpoint folder, so lineage stays
     short and a lost executor recomputes one round only.
     Output: ``vertex``, ``component``.
     """
+    checkpoint_root(vertices.sparkSession)
     both_ways = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
     labels = vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label")).checkpoint()
-    for _ in range(max_iterations):
+    rounds = 0
+    while True:
+        if max_iterations is not None and rounds >= max_iterations:
+            raise RuntimeError(f"labels still changing after {max_iterations} rounds")
+        rounds += 1
         offered = both_ways.join(labels.withColumnRenamed("v", "src"), "src").select(
             F.col("dst").alias("v"), "label"
         )
