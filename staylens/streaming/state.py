@@ -26,11 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylens.sources.files import path_exists, remove_tree, touch
+from staylens.sources.files import child_names, path_exists, remove_tree, touch
 
 BUCKET = "_bucket"
 # written after a table's staged copy is complete
 STAGED_MARKER = "_STAGED"
+# beside a state table, followed by its bucket count
+BUCKETS_MARKER = ".buckets-"
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
@@ -48,6 +50,26 @@ class StateTable:
         self.keys = list(keys)
         self.schema = schema
         self.buckets = buckets
+        self._check_buckets()
+
+    def _check_buckets(self) -> None:
+        """Record the bucket count beside a new table; refuse another count later.
+
+        A key's rows live in the bucket its hash picks, so reopening a table
+        with another count would leave old versions where no update reaches
+        them.  The count is kept as an empty marker file next to the table.
+        """
+        parent, name = os.path.split(self.path.rstrip("/"))
+        prefix = f"{name}{BUCKETS_MARKER}"
+        mine = f"{prefix}{self.buckets}"
+        found = [n for n in child_names(self.spark, parent) if n.startswith(prefix)]
+        if any(n != mine for n in found):
+            raise ValueError(
+                f"state table {self.path} was created with {found[0][len(prefix):]} buckets, "
+                f"not {self.buckets}"
+            )
+        if not found:
+            touch(self.spark, os.path.join(parent, mine))
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))

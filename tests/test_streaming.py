@@ -95,3 +95,10 @@ def test_a_replayed_batch_changes_nothing(spark, change_files, scratch):
     again = sorted(spark_rows(state.nightly_revenue(hotel_ids)), key=str)
     assert once == again
     assert_same_rows(spark_rows(state.current_bookings()), spark_rows(jobs.bookings_current(spark, src)), "state")
+
+
+def test_state_reopened_with_another_bucket_count_is_refused(spark, scratch):
+    streams.BookingState(spark, scratch, DEFAULT_PARAMS, ("nightly",), buckets=4)
+    streams.BookingState(spark, scratch, DEFAULT_PARAMS, ("nightly",), buckets=4)  # same count: fine
+    with pytest.raises(ValueError, match="created with 4 buckets"):
+        streams.BookingState(spark, scratch, DEFAULT_PARAMS, ("nightly",), buckets=8)
