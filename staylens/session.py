@@ -14,6 +14,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from staylens.sources.files import total_bytes
+
 # Settings the jobs rely on.  The session time zone matters: booking times are
 # UTC instants and every date derived from them is taken in UTC.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -69,10 +71,7 @@ def size_shuffles(spark: SparkSession, source_dir: str) -> int:
     raised, never lowered below what the session already uses.  Returns the
     initial partition count in effect.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size = fs.getContentSummary(path).getLength() if fs.exists(path) else 0
+    size = total_bytes(spark, source_dir)
     needed = min(MAX_SHUFFLE_PARTITIONS, math.ceil(size * SHUFFLE_EXPANSION / TARGET_PARTITION_BYTES))
     key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     configured = spark.conf.get(key, None)

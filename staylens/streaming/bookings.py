@@ -13,6 +13,7 @@ zero disappears from the result.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,33 @@ from staylens.operators.changelog import latest_versions
 from staylens.plans import portfolio, revenue
 from staylens.schemas import BOOKING_COLUMNS, schema_of
 from staylens.session import apply_job_settings, source_tag, workspace_dir
-from staylens.sources.files import is_dir, path_exists
+from staylens.sources.files import is_dir, path_exists, total_bytes
 from staylens.sources.tables import SourceTables, table_path
-from staylens.streaming.state import BUCKET, BatchProtocol, StateTable
+from staylens.streaming.state import BUCKET, BatchProtocol, StateTable, recorded_buckets
 
 NIGHTLY_STATE = "hotel_id BIGINT, date DATE, rev_sum DECIMAL(38,13), rows BIGINT, valued BIGINT"
 ARRIVALS_STATE = "booked_on DATE, source INT, bookings BIGINT, cancelled BIGINT"
-DEFAULT_BUCKETS = 16
+# State bucket count: one bucket per this many bytes of change log when a
+# state folder is created, within these bounds; later runs keep the count.
+STATE_BUCKET_BYTES = 128 * 1024 * 1024
+MIN_BUCKETS = 16
+MAX_BUCKETS = 100_000
+
+
+def state_buckets(spark: SparkSession, root: str, change_log: str, buckets: int | None) -> int:
+    """The bucket count of a job's state tables.
+
+    An explicit ``buckets`` wins; an existing state folder keeps the count it
+    was created with; a new one gets one bucket per ``STATE_BUCKET_BYTES`` of
+    the change log, so a micro-batch rewrites buckets of bounded size.
+    """
+    if buckets is not None:
+        return buckets
+    recorded = recorded_buckets(spark, os.path.join(root, "state", "bookings"))
+    if recorded is not None:
+        return recorded
+    wanted = math.ceil(total_bytes(spark, change_log) / STATE_BUCKET_BYTES)
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, wanted))
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -56,7 +77,7 @@ class BookingState:
     """Current bookings plus the derived tables a job maintains."""
 
     def __init__(self, spark: SparkSession, root: str, params: ReportParams,
-                 derived: tuple[str, ...] = (), buckets: int = DEFAULT_BUCKETS):
+                 derived: tuple[str, ...] = (), buckets: int = MIN_BUCKETS):
         self.spark = spark
         self.root = root
         self.params = params
@@ -165,13 +186,13 @@ def _root(spark: SparkSession, name: str, source_dir: str, work_dir: str | None)
 
 def _maintain_bookings(spark, source_dir, root, params, derived, bookings_path,
                        max_files_per_trigger, buckets, after_apply=None) -> BookingState:
-    state = BookingState(spark, root, params, derived, buckets)
+    path = bookings_path or table_path(spark, source_dir, "bookings")
+    state = BookingState(spark, root, params, derived, state_buckets(spark, root, path, buckets))
     protocol = BatchProtocol(spark, root, state.tables())
 
     def process(batch: DataFrame, batch_id: int) -> None:
         protocol.run(batch_id, lambda paths: state.stage(batch, paths), after_apply)
 
-    path = bookings_path or table_path(spark, source_dir, "bookings")
     _run_stream(
         read_change_stream(spark, path, "bookings", max_files_per_trigger),
         process,
@@ -183,7 +204,7 @@ def _maintain_bookings(spark, source_dir, root, params, derived, bookings_path,
 def bookings_change_stream(
     spark: SparkSession, source_dir: str, work_dir: str | None = None,
     bookings_path: str | None = None, max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS, params: ReportParams = DEFAULT_PARAMS,
+    buckets: int | None = None, params: ReportParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Keep the current bookings table up to date from the change stream.
 
@@ -201,7 +222,7 @@ def bookings_change_stream(
 def nightly_revenue_stream(
     spark: SparkSession, source_dir: str, work_dir: str | None = None,
     bookings_path: str | None = None, max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS, params: ReportParams = DEFAULT_PARAMS,
+    buckets: int | None = None, params: ReportParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Maintain hotel-night revenue of the report window from the change stream."""
     apply_job_settings(spark)
@@ -215,7 +236,7 @@ def nightly_revenue_stream(
 def booking_arrivals_stream(
     spark: SparkSession, source_dir: str, work_dir: str | None = None,
     bookings_path: str | None = None, max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS, params: ReportParams = DEFAULT_PARAMS,
+    buckets: int | None = None, params: ReportParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """New bookings per local booking date and channel, each booking counted
     once under its current version, with how many are now cancelled."""
@@ -229,7 +250,7 @@ def booking_arrivals_stream(
 def daily_take_stream(
     spark: SparkSession, source_dir: str, work_dir: str | None = None,
     bookings_path: str | None = None, subscriptions_path: str | None = None,
-    max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None, buckets: int | None = None,
     params: ReportParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Keep the daily enrolment and take series current from both streams.
@@ -245,6 +266,7 @@ def daily_take_stream(
     geo = portfolio.hotels_with_city(t.hotels, t.clusters, t.cities)
     live = portfolio.live_hotels(t.hotels, t.clusters, t.cities, params)
     output = os.path.join(root, "output", "daily_take")
+    buckets = state_buckets(spark, root, bookings_path or table_path(spark, source_dir, "bookings"), buckets)
     subs_state = StateTable(
         spark, os.path.join(root, "state", "subscriptions"), ["subscription_id"],
         schema_of("subscriptions"), buckets,

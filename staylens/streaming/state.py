@@ -40,6 +40,16 @@ def bucket_of(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def recorded_buckets(spark: SparkSession, path: str) -> int | None:
+    """The bucket count a state table was created with, or None if it is new."""
+    parent, name = os.path.split(path.rstrip("/"))
+    prefix = f"{name}{BUCKETS_MARKER}"
+    for n in child_names(spark, parent):
+        if n.startswith(prefix):
+            return int(n[len(prefix):])
+    return None
+
+
 class StateTable:
     """A key-bucketed Parquet table; see the module notes for the protocol."""
 
@@ -59,17 +69,14 @@ class StateTable:
         with another count would leave old versions where no update reaches
         them.  The count is kept as an empty marker file next to the table.
         """
-        parent, name = os.path.split(self.path.rstrip("/"))
-        prefix = f"{name}{BUCKETS_MARKER}"
-        mine = f"{prefix}{self.buckets}"
-        found = [n for n in child_names(self.spark, parent) if n.startswith(prefix)]
-        if any(n != mine for n in found):
+        recorded = recorded_buckets(self.spark, self.path)
+        if recorded is not None and recorded != self.buckets:
             raise ValueError(
-                f"state table {self.path} was created with {found[0][len(prefix):]} buckets, "
-                f"not {self.buckets}"
+                f"state table {self.path} was created with {recorded} buckets, not {self.buckets}"
             )
-        if not found:
-            touch(self.spark, os.path.join(parent, mine))
+        if recorded is None:
+            parent, name = os.path.split(self.path.rstrip("/"))
+            touch(self.spark, os.path.join(parent, f"{name}{BUCKETS_MARKER}{self.buckets}"))
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))

@@ -102,3 +102,17 @@ def test_state_reopened_with_another_bucket_count_is_refused(spark, scratch):
     streams.BookingState(spark, scratch, DEFAULT_PARAMS, ("nightly",), buckets=4)  # same count: fine
     with pytest.raises(ValueError, match="created with 4 buckets"):
         streams.BookingState(spark, scratch, DEFAULT_PARAMS, ("nightly",), buckets=8)
+
+
+def test_state_bucket_count_is_sized_once_and_then_kept(spark, scratch):
+    change_log = os.path.join(scratch, "log")
+    os.makedirs(change_log)
+    root = os.path.join(scratch, "job")
+    assert streams.state_buckets(spark, root, change_log, None) == streams.MIN_BUCKETS
+    # a made-up change log: a sparse file of 17 buckets' worth of zeros (no disk space used)
+    with open(os.path.join(change_log, "part.bin"), "wb") as f:
+        f.truncate(17 * streams.STATE_BUCKET_BYTES)
+    assert streams.state_buckets(spark, root, change_log, None) == 17
+    assert streams.state_buckets(spark, root, change_log, 5) == 5
+    streams.BookingState(spark, root, DEFAULT_PARAMS, (), buckets=7)
+    assert streams.state_buckets(spark, root, change_log, None) == 7
