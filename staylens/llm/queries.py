@@ -8,15 +8,21 @@ documents, so results say which documents were held out.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.decontamination import find_passages
+from staylens.llm.language_model import score_documents
 from staylens.llm.lines import remove_repeated_lines
 from staylens.llm.mixing import mix_sources
 from staylens.llm.quality import QualityModel, fit_quality, score_quality
+from staylens.llm.sampling import compare_with_next
 from staylens.llm.simhash import near_duplicates
+from staylens.llm.suffixes import remove_repeated_bytes
 from staylens.llm.text import fold
+from staylens.llm.tokens import count_tokens
 from staylens.llm.toxicity import fit_toxicity, score_toxicity
 from staylens.sources.tables import table_path
 
@@ -58,11 +64,35 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def line_tokens(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of each line of each document.
+
+    ``vocabulary`` is a rank file on the driver; by default the 50,256 byte-level
+    tokens in the folder that TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        return count_tokens(read(spark, source_dir, "documents"), file.read())
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each text is, by a model of four fifths of the documents and by plain word counts."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text", (fold("doc_id", 5) != 1).alias("training"))
+    return score_documents(docs).select(
+        "doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text without the line runs that stand in earlier documents."""
     return remove_repeated_lines(read(spark, source_dir, "documents").select("doc_id", "text"))
 
 
+def fingerprint_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how it reacts to replacing half the text."""
+    return compare_with_next(read(spark, source_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text", "source")
@@ -73,3 +103,9 @@ def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame
     """Every document's SimHash in hexadecimal, and the group of near duplicates it is in."""
     found = near_duplicates(read(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeated 200-byte strings cover, and a digest of what is left."""
+    found = remove_repeated_bytes(read(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
