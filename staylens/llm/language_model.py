@@ -32,7 +32,7 @@ from staylens.session import checkpoint_root
 # What is taken from each seen pair's count and given to unseen ones.
 DISCOUNT = 0.85
 # Words with a probability of their own, 16 bytes each in every task.
-FREQUENT_WORDS = 1 << 19
+FREQUENT_WORDS = 1 << 18
 # Tokens that a task packs together, and input bytes for each part of the pairs.
 BATCH_TOKENS = 2_000_000
 PART_BYTES = 16 << 20
@@ -253,14 +253,14 @@ def score_documents(docs: DataFrame, discount: float = DISCOUNT, frequent_words:
             yield from _dealt(tokens, ids, training, words.value, parts)
 
     def answer(table: pa.Table) -> pa.Table:
-        return _answers(table, discount)
+        return _answers(table, discount, parts)
 
     sums = (
         docs.where(F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("training", F.lit(False)).alias("training"))
         .mapInArrow(deal, "part int, " + ", ".join(f"{p} binary" for p in _PARTS))
-        .groupBy("part").applyInArrow(answer, "doc_id long, n_tokens long, n_known long, base double, score double")
-        .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
+        .groupBy("part").applyInArrow(answer, "docs int, sums binary")
+        .groupBy("docs").applyInArrow(_added, "doc_id long, n_tokens long, n_known long, base double, score double")
     )
     each = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
     return sums.select(
@@ -307,8 +307,12 @@ def _dealt(tokens: Tokens, ids: np.ndarray, training: np.ndarray, words: WordMod
         )
 
 
-def _answers(table: pa.Table, discount: float) -> pa.Table:
-    """One part's sums for each document."""
+# One document's sums over the pairs of one part.
+_SUMS = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("n_known", "<u4"), ("base", "<f8"), ("score", "<f8")])
+
+
+def _answers(table: pa.Table, discount: float, parts: int) -> pa.Table:
+    """One part's sums for each document, packed by the hash of the document's id."""
     kinds = (np.uint64, np.uint32, np.uint32, np.uint16, np.uint32, np.int64, np.uint32, bool)
     columns = [
         [np.frombuffer(value.as_buffer(), kind) for value in table.column(name)] for name, kind in zip(_PARTS, kinds)
@@ -335,7 +339,29 @@ def _answers(table: pa.Table, discount: float) -> pa.Table:
         total, score = trie.look_up(first[start:end], second[start:end].astype(np.uint64), chance(priors))
         cuts = np.cumsum(lengths, dtype=np.int64) - lengths
         add = lambda values: np.add.reduceat(values[tokens], cuts)
-        out.append((docs, lengths.astype(np.int64), add((total > 0).astype(np.int64)), add(np.log10(total + 0.5)), add(score)))
+        sums = np.empty(len(docs), _SUMS)
+        for name, values in zip(_SUMS.names, (
+            docs, lengths, add((total > 0).astype(np.int64)), add(np.log10(total + 0.5)), add(score),
+        )):
+            sums[name] = values
+        out.append(sums)
         start = end
-    docs, *sums = map(np.concatenate, zip(*out))
-    return pa.Table.from_arrays([docs, *sums], names=["doc_id", "n_tokens", "n_known", "base", "score"])
+    sums = np.concatenate(out)
+    group = (sums["doc_id"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    order = np.argsort(group, kind="stable")
+    groups, starts = np.unique(group[order], return_index=True)
+    pieces = np.split(sums[order], starts[1:])
+    return pa.Table.from_pydict({
+        "docs": groups.astype(np.int32), "sums": pa.array([p.tobytes() for p in pieces], pa.binary()),
+    })
+
+
+def _added(table: pa.Table) -> pa.Table:
+    """The sums of some documents over all parts."""
+    sums = np.concatenate([np.frombuffer(value.as_buffer(), _SUMS) for value in table.column("sums")])
+    # in one order whatever the order of arrival, so that reruns agree to the last digit
+    sums = np.sort(sums, order=["doc_id", "score", "base"])
+    docs, starts = np.unique(sums["doc_id"], return_index=True)
+    kinds = (np.int64, np.int64, np.float64, np.float64)
+    added = [np.add.reduceat(sums[name].astype(kind), starts) for name, kind in zip(_SUMS.names[1:], kinds)]
+    return pa.Table.from_arrays([pa.array(c) for c in (docs, *added)], names=list(_SUMS.names))
