@@ -62,10 +62,6 @@ class ReportParams:
     def with_as_of(self, as_of: _dt.date) -> "ReportParams":
         return replace(self, as_of=as_of)
 
-    @property
-    def window_days(self) -> int:
-        return (self.as_of - self.start).days + 1
-
 
 DEFAULT_PARAMS = ReportParams()
 

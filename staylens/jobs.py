@@ -9,6 +9,8 @@ returning.  Report parameters default to :data:`staylens.config.DEFAULT_PARAMS`.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -440,7 +442,7 @@ def boost_report_publish(
         _pub.publish(p.hub_scorecard, root, "hub_scorecard", params.as_of)
         _pub.publish(p.delivery_summary, root, "delivery_summary", params.as_of)
         _pub.publish(p.trend_series, root, "trend_series", params.as_of)
-        _pub.publish(p.report_headline, root, "report_headline")
+        _pub.publish(p.report_headline, root, "report_headline", params.as_of)
     finally:
         days.unpersist()
         contracts.unpersist()
@@ -460,12 +462,13 @@ def report_history(
     """Job: backfill the headline for every report date in ``[first, last]``.
 
     The whole history comes from one pass over the subscription days of the
-    last date.  Dates already published are left as they are; the missing
-    ones are written in one job, each as its own partition, so a run that
-    stopped part-way is completed by running it again.
+    last date.  Dates already published with the same parameters are left as
+    they are; the missing ones are written in one job, each as its own
+    partition, so a run that stopped part-way is completed by running it again.
     """
-    root = _out(spark, "published", source_dir, out_dir)
-    table = "report_history"
+    root = os.path.join(_out(spark, "published", source_dir, out_dir), "report_history")
+    # other parameters (a later report start, say) give another history
+    table = hashlib.sha1(repr(params.with_as_of(_dt.date.min)).encode()).hexdigest()[:12]
     done = set(_pub.published_dates(spark, root, table))
     wanted = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
     missing = [d for d in wanted if d not in done]

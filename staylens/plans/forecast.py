@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from staylens.config import DEFAULT_PARAMS, ReportParams
 from staylens.functions.expressions import rate_key
 from staylens.operators.intervals import expand_days
-from staylens.plans.revenue import counted_bookings
+from staylens.plans.revenue import counted_bookings, stay_sums
 
 FORECAST_COLUMNS = (
     "subscription_id", "hotel_id", "city_name", "start_date", "baseline_start", "baseline_end",
@@ -49,9 +49,9 @@ def needed_hotel_nights(
     ``spans`` has one row per hotel (hotel_id, lo, hi).  Output: hotel_id,
     date, rev (double; NULL when every share of the night was NULL).
     """
-    counted = counted_bookings(current, params).join(geo_hotels, "hotel_id", "left_semi")
     stays = (
-        counted.select("hotel_id", "checkin", "checkout", "share")
+        stay_sums(counted_bookings(current, params))
+        .join(geo_hotels, "hotel_id", "left_semi")
         .join(spans, "hotel_id")
         .where((F.col("checkin") <= F.col("hi")) & (F.col("checkout") > F.col("lo")))
     )

@@ -67,8 +67,8 @@ def counted_bookings(current: DataFrame, params: ReportParams = DEFAULT_PARAMS)
 def window_nights(counted: DataFrame, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """One row per counted booking night inside ``[start, as_of]``.
 
-    Stays that miss the window are filtered on the raw dates first, so the
-    filter reaches the scan; the rest are clipped before expansion.
+    Stays that miss the window are left out on their dates first; the rest are
+    clipped before expansion.
     """
     in_window = counted.where(
         (F.col("checkin") <= F.lit(params.as_of)) & (F.col("checkout") > F.lit(params.start))
@@ -77,6 +77,16 @@ def window_nights(counted: DataFrame, params: ReportParams = DEFAULT_PARAMS) ->
     return expand_days(in_window, lo, hi, "date")
 
 
+def stay_sums(counted: DataFrame) -> DataFrame:
+    """Counted bookings summed per hotel, checkin and checkout.
+
+    A hotel's rows are then bounded by the calendar, however many bookings it
+    has, so a later join on the hotel alone never gathers a busy hotel's
+    bookings in one task.  A sum is NULL if every share is.
+    """
+    return counted.groupBy("hotel_id", "checkin", "checkout").agg(F.sum("share").alias("share"))
+
+
 def nightly_revenue_from(
     current: DataFrame,
     geo_hotels: DataFrame,
@@ -87,13 +97,13 @@ def nightly_revenue_from(
 
     ``geo_hotels`` holds the ids of hotels with an existing cluster and city;
     the test is applied after summing to hotel x night, where it is a join of
-    two compact tables.  ``only_hotels`` (optional ids) restricts the bookings
-    before expansion when only some hotels are needed.
+    two compact tables.  ``only_hotels`` (optional ids) restricts the stays,
+    summed by their dates, when only some hotels are needed.
     Output: hotel_id, date, rev (double; NULL if every share was NULL).
     """
     counted = counted_bookings(current, params)
     if only_hotels is not None:
-        counted = counted.join(only_hotels.select("hotel_id").distinct(), "hotel_id", "left_semi")
+        counted = stay_sums(counted).join(only_hotels.select("hotel_id").distinct(), "hotel_id", "left_semi")
     nights = window_nights(counted, params)
     per_night = nights.groupBy("hotel_id", "date").agg(F.sum("share").alias("_rev"))
     return per_night.join(geo_hotels, "hotel_id", "left_semi").select(

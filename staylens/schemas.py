@@ -38,19 +38,6 @@ SOURCE_SCHEMAS: dict[str, str] = {
     "property_sheet": "row_no BIGINT, property_code STRING, note STRING, flag STRING",
 }
 
-# The geography and code tables have a fixed size whatever the data volume, so
-# they are the only inputs that joins may broadcast without a size check.
-FIXED_SIZE_TABLES = frozenset({"hubs", "cities", "clusters", "enums"})
-
-# Source tables that live in the operational database, the analytics database
-# and the spreadsheet export respectively.
-OPERATIONAL_TABLES = (
-    "hubs", "cities", "clusters", "enums", "hotels", "agreements",
-    "hotel_agreement_details", "taggings", "bookings", "subscriptions",
-)
-ANALYTICS_TABLES = ("offers",)
-SHEET_TABLES = ("property_sheet",)
-
 BOOKING_COLUMNS = (
     "id", "hotel_id", "checkin", "checkout", "selling_amount", "amount", "discount",
     "status", "source", "created_at", "updated_at",

@@ -56,9 +56,6 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 # per (hotel, night) before it is shuffled, so the largest shuffle is about the
 # size of the bookings merge.
 SHUFFLE_EXPANSION = 1.0
-# Upper bound on the initial count: shuffle blocks grow with map tasks times
-# reducers, so beyond this partitions grow instead (Tungsten's sort spills).
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def size_shuffles(spark: SparkSession, source_dir: str) -> int:
@@ -72,7 +69,7 @@ def size_shuffles(spark: SparkSession, source_dir: str) -> int:
     initial partition count in effect.
     """
     size = total_bytes(spark, source_dir)
-    needed = min(MAX_SHUFFLE_PARTITIONS, math.ceil(size * SHUFFLE_EXPANSION / TARGET_PARTITION_BYTES))
+    needed = math.ceil(size * SHUFFLE_EXPANSION / TARGET_PARTITION_BYTES)
     key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     configured = spark.conf.get(key, None)
     current = int(configured) if configured else int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -42,7 +42,7 @@ def read_jdbc_table(
         )
     df = reader.load()
     name = declared or table
-    return conform(df, schema_of(name), name) if name in SOURCE_SCHEMAS else df
+    return conform(df, schema_of(name), name, widened=True) if name in SOURCE_SCHEMAS else df
 
 
 def read_jdbc_query(

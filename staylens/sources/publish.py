@@ -1,9 +1,8 @@
 """Publishing report tables under a partition per report date.
 
-Each table lives in its own folder partitioned by ``as_of``.  Writes use
-dynamic partition overwrite, so publishing a date again replaces exactly that
-date's partition and leaves every other date untouched; each partition is
-moved into place whole when the write commits.
+Each table lives in its own folder partitioned by ``as_of``.  Publishing a date
+again replaces exactly that date's partition, also by an empty result, and
+leaves every other date untouched.
 """
 
 from __future__ import annotations
@@ -22,13 +21,16 @@ PARTITION = "as_of"
 def publish(df: DataFrame, root: str, table: str, as_of: _dt.date | None = None) -> str:
     """Write ``df`` as the ``as_of`` partition(s) of ``root/table``.
 
-    With ``as_of`` given, the column is added; otherwise ``df`` must already
-    carry an ``as_of`` column (one partition per distinct value).
+    With ``as_of`` given, that date's partition gets all rows and may end up
+    empty.  Otherwise ``df`` must carry an ``as_of`` column; each of its values
+    replaces one partition.
     """
     path = os.path.join(root, table)
-    out = df if as_of is None else df.withColumn(PARTITION, F.lit(as_of))
+    if as_of is not None:
+        df.drop(PARTITION).write.mode("overwrite").parquet(partition_path(root, table, as_of))
+        return path
     (
-        out.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
@@ -36,16 +38,19 @@ def publish(df: DataFrame, root: str, table: str, as_of: _dt.date | None = None)
     return path
 
 
+def partition_path(root: str, table: str, as_of: _dt.date) -> str:
+    """The folder of one report date."""
+    return os.path.join(root, table, f"{PARTITION}={as_of.isoformat()}")
+
+
 def read_published(
     spark: SparkSession, root: str, table: str, as_of: _dt.date | None = None, keep_date: bool = False
 ) -> DataFrame:
     """Read a published table, optionally one report date only."""
-    df = spark.read.parquet(os.path.join(root, table))
-    if as_of is not None:
-        df = df.where(F.col(PARTITION) == F.lit(as_of))
-        if not keep_date:
-            df = df.drop(PARTITION)
-    return df
+    if as_of is None:
+        return spark.read.parquet(os.path.join(root, table))
+    df = spark.read.parquet(partition_path(root, table, as_of))
+    return df.withColumn(PARTITION, F.lit(as_of)) if keep_date else df
 
 
 def published_dates(spark: SparkSession, root: str, table: str) -> list[_dt.date]:

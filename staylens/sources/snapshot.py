@@ -8,19 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.schemas import SOURCE_SCHEMAS, schema_of
-from staylens.sources.tables import table_path
-from staylens.sources.validate import conform
-
-
-def read_checked_parquet(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read a Parquet table and check it against the declared schema.
-
-    Reading with a declared schema alone would turn a missing column into
-    NULLs; here it fails instead.
-    """
-    df = spark.read.parquet(table_path(spark, source_dir, table))
-    return conform(df, schema_of(table), table)
+from staylens.schemas import SOURCE_SCHEMAS
+from staylens.sources.tables import read_table
 
 
 def snapshot_tables(spark: SparkSession, frames: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
@@ -46,4 +35,4 @@ def snapshot_tables(spark: SparkSession, frames: Mapping[str, DataFrame], out_di
 
 def parquet_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Every source table of a Parquet folder, checked against its schema."""
-    return {name: read_checked_parquet(spark, source_dir, name) for name in SOURCE_SCHEMAS}
+    return {name: read_table(spark, source_dir, name) for name in SOURCE_SCHEMAS}

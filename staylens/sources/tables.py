@@ -1,8 +1,7 @@
 """Reading the source tables from a folder of Parquet files.
 
-Each table is one Parquet file or folder named after the table.  Reads always
-apply the declared schema, so Catalyst can prune columns and push filters into
-the scan, and a column with another type fails the read.
+Each table is one Parquet file or folder named after the table.  Reads check the
+declared schema, so a missing column or one with another type fails the query.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.schemas import SOURCE_SCHEMAS, schema_of
 from staylens.sources.files import path_exists
+from staylens.sources.validate import conform
 
 
 def table_path(spark: SparkSession, source_dir: str, table: str) -> str:
@@ -30,8 +30,12 @@ def table_path(spark: SparkSession, source_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one source table with its declared schema."""
-    return spark.read.schema(schema_of(table)).parquet(table_path(spark, source_dir, table))
+    """Read one source table, which must have its declared columns and types.
+
+    The files' own schema is compared with the declared one: reading with a
+    declared schema alone would fill a missing column with NULLs.
+    """
+    return conform(spark.read.parquet(table_path(spark, source_dir, table)), schema_of(table), table)
 
 
 class SourceTables:

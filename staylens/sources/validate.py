@@ -11,9 +11,11 @@ class SchemaMismatch(ValueError):
     """A source table lacks a declared column or holds it with another type."""
 
 
-def _compatible(actual: DataType, declared: DataType) -> bool:
+def _compatible(actual: DataType, declared: DataType, widened: bool) -> bool:
     if actual == declared:
         return True
+    if not widened:
+        return False
     # Databases often widen integers and decimals; accept a lossless widening
     # only (the value is cast back to the declared type).
     if isinstance(declared, LongType) and isinstance(actual, (IntegerType, DecimalType)):
@@ -25,11 +27,12 @@ def _compatible(actual: DataType, declared: DataType) -> bool:
     return False
 
 
-def conform(df: DataFrame, declared: StructType, table: str) -> DataFrame:
-    """The declared columns of ``df`` in declared order and types.
+def conform(df: DataFrame, declared: StructType, table: str, widened: bool = False) -> DataFrame:
+    """The declared columns of ``df`` in declared order.
 
-    Raises :class:`SchemaMismatch` when a column is missing or its type cannot
-    be converted without loss.
+    Raises :class:`SchemaMismatch` when a column is missing or has another type.
+    ``widened`` also takes types that databases widen without loss, and casts
+    them back.
     """
     actual = {f.name.lower(): f for f in df.schema.fields}
     cols = []
@@ -37,7 +40,7 @@ def conform(df: DataFrame, declared: StructType, table: str) -> DataFrame:
         found = actual.get(field.name.lower())
         if found is None:
             raise SchemaMismatch(f"{table}: column {field.name} is missing")
-        if not _compatible(found.dataType, field.dataType):
+        if not _compatible(found.dataType, field.dataType, widened):
             raise SchemaMismatch(
                 f"{table}: column {field.name} is {found.dataType.simpleString()}, "
                 f"declared {field.dataType.simpleString()}"

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from staylens.config import DEFAULT_PARAMS, ReportParams
 from staylens.functions.dates import local_date
 from staylens.operators.changelog import latest_versions
+from staylens.operators.intervals import expand_days
 from staylens.plans import portfolio, revenue
 from staylens.schemas import BOOKING_COLUMNS, schema_of
 from staylens.session import apply_job_settings, source_tag, workspace_dir
@@ -33,10 +34,9 @@ from staylens.streaming.state import BUCKET, BatchProtocol, StateTable, recorded
 NIGHTLY_STATE = "hotel_id BIGINT, date DATE, rev_sum DECIMAL(38,13), rows BIGINT, valued BIGINT"
 ARRIVALS_STATE = "booked_on DATE, source INT, bookings BIGINT, cancelled BIGINT"
 # State bucket count: one bucket per this many bytes of change log when a
-# state folder is created, within these bounds; later runs keep the count.
+# state folder is created, and so many at least; later runs keep the count.
 STATE_BUCKET_BYTES = 128 * 1024 * 1024
 MIN_BUCKETS = 16
-MAX_BUCKETS = 100_000
 
 
 def state_buckets(spark: SparkSession, root: str, change_log: str, buckets: int | None) -> int:
@@ -52,7 +52,7 @@ def state_buckets(spark: SparkSession, root: str, change_log: str, buckets: int
     if recorded is not None:
         return recorded
     wanted = math.ceil(total_bytes(spark, change_log) / STATE_BUCKET_BYTES)
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, wanted))
+    return max(MIN_BUCKETS, wanted)
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -100,7 +100,9 @@ class BookingState:
 
     # ------------------------------------------------------------ contributions
     def _nightly_contribution(self, rows: DataFrame, sign: int) -> DataFrame:
-        nights = revenue.window_nights(revenue.counted_bookings(rows, self.params), self.params)
+        # every night is kept, so that a later report date finds the nights it adds
+        counted = revenue.counted_bookings(rows, self.params)
+        nights = expand_days(counted, F.col("checkin"), F.date_sub(F.col("checkout"), 1), "date")
         return nights.select(
             "hotel_id", "date",
             (F.col("share") * F.lit(sign)).cast("decimal(38,13)").alias("rev_sum"),
@@ -158,7 +160,10 @@ class BookingState:
         return self.bookings.read().select(*BOOKING_COLUMNS)
 
     def nightly_revenue(self, geo_hotels: DataFrame) -> DataFrame:
-        s = self.derived["nightly"].read().where(F.col("rows") > 0)
+        """Revenue of the nights inside the report window."""
+        s = self.derived["nightly"].read().where(
+            (F.col("rows") > 0) & F.col("date").between(F.lit(self.params.start), F.lit(self.params.as_of))
+        )
         return s.join(geo_hotels, "hotel_id", "left_semi").select(
             "hotel_id", "date",
             F.when(F.col("valued") > 0, F.col("rev_sum")).cast("double").alias("rev"),

@@ -92,22 +92,21 @@ class StateTable:
     def rows_in_buckets(self, touched: DataFrame) -> DataFrame:
         """Rows of the buckets listed in ``touched`` (a ``_bucket`` column).
 
-        The semi-join on the partition column lets the scan prune the other
-        buckets' files.
+        The list has one number per touched bucket at most.  As a filter on the
+        partition column it keeps the other buckets' files from being read.
         """
         if not path_exists(self.spark, self.path):
             return self.with_bucket(self.spark.createDataFrame([], self.schema))
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return stored.join(F.broadcast(touched.select(BUCKET).distinct()), BUCKET, "left_semi").select(
-            *self.schema.fieldNames(), BUCKET
-        )
+        numbers = sorted(row[0] for row in touched.select(BUCKET).distinct().collect())
+        return stored.where(F.col(BUCKET).isin(numbers)).select(*self.schema.fieldNames(), BUCKET)
 
     def _stored_schema(self) -> StructType:
         return StructType(self.schema.fields + [StructType.fromDDL(f"{BUCKET} INT").fields[0]])
 
     def stage(self, rows: DataFrame, staging: str) -> None:
-        """Write the full new content of the touched buckets to ``staging``."""
-        rows.select(*self.schema.fieldNames(), BUCKET).write.mode("overwrite").partitionBy(
+        """Write the full new content of the touched buckets to ``staging``, a file for each."""
+        rows.select(*self.schema.fieldNames(), BUCKET).repartition(BUCKET).write.mode("overwrite").partitionBy(
             BUCKET
         ).parquet(staging)
         touch(self.spark, os.path.join(staging, STAGED_MARKER))
@@ -115,7 +114,7 @@ class StateTable:
     def apply(self, staging: str) -> None:
         """Replace the staged buckets in the live table."""
         staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        staged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             BUCKET
         ).parquet(self.path)
 
@@ -156,5 +155,7 @@ class BatchProtocol:
             after_apply()
         if staged_now:
             # created by this call and now applied; a copy left by an earlier
-            # run is kept as it was found
+            # run is kept as it was found.  The marker goes first: a stop half-way
+            # must not leave it beside an incomplete copy.
+            remove_tree(self.spark, marker)
             remove_tree(self.spark, folder)

@@ -1,17 +1,18 @@
 """Round trips through CSV, spreadsheet exports, JDBC and published partitions."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
 
 from staylens import jobs
+from staylens.config import ReportParams
 from staylens.schemas import schema_of
 from staylens.sources import publish
 from staylens.sources.handover import read_handover_csv, write_handover_csv
 from staylens.sources.jdbc import read_jdbc_table
 from staylens.sources.sheet import read_sheet_export
-from staylens.sources.snapshot import read_checked_parquet
 from staylens.sources.tables import parameterized_query, read_table
 from staylens.sources.validate import SchemaMismatch, conform
 from tests.golden import HOTELS
@@ -78,6 +79,19 @@ def test_missing_or_mistyped_column_fails(spark):
         conform(spark.createDataFrame([(1,)], "id bigint"), schema_of("hubs"), "hubs")
     with pytest.raises(SchemaMismatch):
         conform(spark.createDataFrame([("1", "a")], "id string, name string"), schema_of("hubs"), "hubs")
+    narrow = spark.createDataFrame([(1, "a")], "id int, name string")
+    assert conform(narrow, schema_of("hubs"), "hubs", widened=True).schema == schema_of("hubs")
+    with pytest.raises(SchemaMismatch):
+        conform(narrow, schema_of("hubs"), "hubs")
+
+
+def test_a_query_fails_on_a_table_without_a_declared_column(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    for name in ("clusters", "cities"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    spark.read.parquet(f"{src}/hotels.parquet").drop("status").write.parquet(f"{scratch}/hotels.parquet")
+    with pytest.raises(SchemaMismatch, match="status is missing"):
+        jobs.live_hotels(spark, scratch)
 
 
 def test_snapshot_counts_every_row_and_reruns_identically(spark, data_root, scratch):
@@ -87,7 +101,7 @@ def test_snapshot_counts_every_row_and_reruns_identically(spark, data_root, scra
     assert first == second and len(first) == 12
     assert first["bookings"] == spark.read.parquet(f"{src}/bookings.parquet").count()
     copied = spark.read.parquet(os.path.join(scratch, "offers"))
-    assert sorted(copied.collect(), key=str) == sorted(read_checked_parquet(spark, src, "offers").collect(), key=str)
+    assert sorted(copied.collect(), key=str) == sorted(read_table(spark, src, "offers").collect(), key=str)
 
 
 def test_publishing_a_date_twice_replaces_only_that_date(spark, scratch):
@@ -119,16 +133,38 @@ def test_history_restart_completes_missing_dates_only(spark, data_root, scratch)
     # a run that stopped after publishing the first ten dates
     partial_root = os.path.join(scratch, "partial")
     jobs.report_history(spark, src, first, dt.date(2018, 7, 10), out_dir=partial_root)
-    stamp = {d: os.path.getmtime(os.path.join(partial_root, "report_history", d))
-             for d in os.listdir(os.path.join(partial_root, "report_history")) if d.startswith("as_of=")}
+    dates = glob.glob(os.path.join(partial_root, "report_history", "*", "as_of=*"))
+    assert len(dates) == 10
+    stamp = {d: os.path.getmtime(d) for d in dates}
     resumed = sorted(tuple(r) for r in jobs.report_history(spark, src, first, last, out_dir=partial_root).collect())
     assert resumed == full and len(full) == 20
     for d, t in stamp.items():
-        assert os.path.getmtime(os.path.join(partial_root, "report_history", d)) == t
+        assert os.path.getmtime(d) == t
+
+
+def test_history_with_other_parameters_is_computed_afresh(spark, data_root, scratch):
+    src, day = os.path.join(data_root, "sf0.001"), dt.date(2018, 8, 10)
+    later = ReportParams(start=dt.date(2018, 8, 1))
+    jobs.report_history(spark, src, day, day, out_dir=scratch)
+    kept = jobs.report_history(spark, src, day, day, later, out_dir=scratch).collect()
+    fresh = jobs.report_history(spark, src, day, day, later, out_dir=os.path.join(scratch, "fresh")).collect()
+    assert kept == fresh
+
+
+def test_an_empty_rerun_clears_its_date(spark, scratch):
+    day = dt.date(2018, 9, 30)
+    rows = spark.createDataFrame([(1, "x")], "k int, v string")
+    publish.publish(rows, scratch, "t", day)
+    publish.publish(rows.where("k > 1"), scratch, "t", day)
+    assert publish.read_published(spark, scratch, "t", day).collect() == []
+
+
+def test_delivery_report_before_any_attributed_revenue_is_empty(spark, data_root, scratch):
+    early = ReportParams(start=dt.date(2016, 12, 1), as_of=dt.date(2017, 1, 1))
+    assert jobs.delivery_report(spark, os.path.join(data_root, "sf0.001"), early, out_dir=scratch).collect() == []
 
 
 def test_history_matches_single_day_headlines(spark, data_root, scratch):
-    from staylens.config import ReportParams
     from staylens.plans.programme import Programme
     from staylens.sources.tables import SourceTables
     src = os.path.join(data_root, "sf0.001")

@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch counterparts, across stops and replays."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from staylens import jobs
 from staylens.config import DEFAULT_PARAMS
+from staylens.plans.programme import Programme
+from staylens.sources.tables import SourceTables
 from staylens.streaming import bookings as streams
 from staylens.streaming.state import STAGED_MARKER, BatchProtocol, touch
 from tests.frames import assert_same_rows, spark_rows
@@ -58,6 +61,15 @@ def test_nightly_revenue_stream_equals_batch(spark, change_files, scratch):
     assert_same_rows(spark_rows(final), spark_rows(jobs.nightly_revenue(spark, src)), "nightly")
 
 
+def test_a_later_report_date_finds_its_nights(spark, change_files, scratch):
+    src, folder = change_files
+    for day in (dt.date(2018, 8, 31), dt.date(2018, 9, 30)):
+        params = DEFAULT_PARAMS.with_as_of(day)
+        final = streams.nightly_revenue_stream(spark, src, work_dir=scratch, bookings_path=folder, params=params)
+        batch = Programme(spark, SourceTables(spark, src), params).nightly_revenue
+        assert_same_rows(spark_rows(final), spark_rows(batch), f"nightly to {day}")
+
+
 def test_arrivals_count_each_booking_once(spark, change_files, scratch):
     src, folder = change_files
     final = streams.booking_arrivals_stream(spark, src, work_dir=scratch, bookings_path=folder, max_files_per_trigger=4)
