@@ -27,11 +27,6 @@ def clamp_date(day: Column, as_of: _dt.date) -> Column:
     return F.when(day.isNotNull(), F.least(day, F.lit(as_of)))
 
 
-def days_between(lo: Column, hi: Column) -> Column:
-    """Whole days from ``lo`` to ``hi`` (``hi - lo``) as an integer."""
-    return F.datediff(hi, lo)
-
-
 def local_date(ts: Column, offset_minutes: int) -> Column:
     """The calendar date of a UTC instant shifted by a fixed offset.
 

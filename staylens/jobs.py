@@ -18,6 +18,7 @@ from staylens.config import DEFAULT_PARAMS, ReportParams
 from staylens.plans import audits as _audits
 from staylens.plans import delivery as _delivery
 from staylens.plans import report as _report
+from staylens.plans import revenue as _revenue
 from staylens.plans.programme import Programme
 from staylens.schemas import BOOKING_COLUMNS
 from staylens.session import apply_job_settings, size_shuffles, source_tag, workspace_dir
@@ -351,6 +352,12 @@ def property_sheet_import(spark: SparkSession, source_dir: str) -> DataFrame:
     return programme(spark, source_dir).cleared_sheet
 
 
+def offer_baseline_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days whose revenue each offer took as its baseline."""
+    p = programme(spark, source_dir)
+    return _delivery.offer_baseline_window(p.t.offers, p.t.offer_runs, p.params)
+
+
 # ---------------------------------------------------------------- jobs that write
 def _out(spark: SparkSession, kind: str, source_dir: str, out_dir: str | None) -> str:
     return out_dir or workspace_dir(spark, kind, source_tag(source_dir))
@@ -482,6 +489,14 @@ def report_history(
     )
 
 
+def hotel_daily_revenue_history(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Job: write nightly revenue per hotel over all recorded nights, for forecasts and models to read."""
+    path = os.path.join(_out(spark, "history", source_dir, out_dir), "hotel_daily_revenue")
+    p = programme(spark, source_dir)
+    _revenue.revenue_history(p.stay_bookings_current, p.geo_hotels, p.params).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def bookings_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: split current bookings into a clean table and a quarantine table.
 

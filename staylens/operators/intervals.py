@@ -33,11 +33,6 @@ def clip(lo: Column, hi: Column, window_lo: _dt.date | None, window_hi: _dt.date
     return lo, hi
 
 
-def nights_of_stay(checkin: Column, checkout: Column):
-    """The nights of a stay as a closed interval: ``[checkin, checkout - 1]``."""
-    return checkin, F.date_sub(checkout, 1)
-
-
 def expand_days(df: DataFrame, lo: Column, hi: Column, name: str = "date") -> DataFrame:
     """One row per day of the closed interval ``[lo, hi]``.
 

@@ -100,8 +100,3 @@ def pivot_named(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn (name, q) rows into one row with a column per name (NULL if absent)."""
     pivot = rows.groupBy().pivot("name", list(names)).agg(F.first("q"))
     return pivot.select(*[F.col(n).cast("double").alias(n) for n in names])
-
-
-def nearest_rank_ok(rank: int, q: float, rows: int) -> bool:
-    """Whether a 1-based rank is within the tolerated distance of ceil(q*rows)."""
-    return abs(rank - math.ceil(q * rows)) <= 0.01 * rows + 1

@@ -149,6 +149,24 @@ def delivery_status(percent_delivered, params: ReportParams = DEFAULT_PARAMS):
     )
 
 
+def offer_baseline_window(offers: DataFrame, runs: DataFrame, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """The baseline days behind each offer's current revenue.
+
+    An offer stems from the latest run of its hotel and rate; its baseline is
+    the ``baseline_days`` days before the run's local date.  An offer without a
+    run keeps its row with NULL dates.
+    """
+    keys = ["hotel_id", rate_key(F.col("take_rate_increase"), params.rate_scale).alias("rate_key")]
+    computed = runs.groupBy(*keys).agg(
+        local_date(F.max("computed_at"), params.local_offset_minutes).alias("computed_on")
+    )
+    return offers.select(*keys).distinct().join(computed, ["hotel_id", "rate_key"], "left").select(
+        "hotel_id", "rate_key", "computed_on",
+        F.date_sub("computed_on", params.baseline_days).alias("baseline_start"),
+        F.date_sub("computed_on", 1).alias("baseline_end"),
+    )
+
+
 def delivery_analysis(
     matched: DataFrame, attributed: DataFrame, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:

@@ -111,6 +111,17 @@ def nightly_revenue_from(
     )
 
 
+def revenue_history(current: DataFrame, geo_hotels: DataFrame, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Revenue per hotel and night over all recorded nights, past and to come.
+
+    Counts what ``nightly_revenue_from`` counts, without a window.
+    """
+    stays = stay_sums(counted_bookings(current, params))
+    nights = expand_days(stays, F.col("checkin"), F.date_sub(F.col("checkout"), 1), "date")
+    per_night = nights.groupBy("hotel_id", "date").agg(F.sum("share").cast("double").alias("rev"))
+    return per_night.join(geo_hotels, "hotel_id", "left_semi").select("hotel_id", "date", "rev")
+
+
 def booking_nights(current: DataFrame, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """The night-grain fact: one row per night of every counted booking.
 

@@ -38,6 +38,11 @@ SOURCE_SCHEMAS: dict[str, str] = {
     "property_sheet": "row_no BIGINT, property_code STRING, note STRING, flag STRING",
 }
 
+# Tables that only some analyses read; they are not part of the snapshot.
+FURTHER_SCHEMAS: dict[str, str] = {
+    "offer_runs": "hotel_id BIGINT, take_rate_increase DOUBLE, computed_at TIMESTAMP",
+}
+
 BOOKING_COLUMNS = (
     "id", "hotel_id", "checkin", "checkout", "selling_amount", "amount", "discount",
     "status", "source", "created_at", "updated_at",
@@ -46,7 +51,7 @@ BOOKING_COLUMNS = (
 
 def schema_of(table: str) -> StructType:
     """The declared schema of a source table as a ``StructType``."""
-    return StructType.fromDDL(SOURCE_SCHEMAS[table])
+    return StructType.fromDDL((SOURCE_SCHEMAS | FURTHER_SCHEMAS)[table])
 
 
 def all_text_schema(columns: list[str] | tuple[str, ...]) -> StructType:

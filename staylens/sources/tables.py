@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.schemas import SOURCE_SCHEMAS, schema_of
+from staylens.schemas import FURTHER_SCHEMAS, SOURCE_SCHEMAS, schema_of
 from staylens.sources.files import path_exists
 from staylens.sources.validate import conform
 
@@ -50,7 +50,7 @@ class SourceTables:
         self.source_dir = source_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_SCHEMAS:
+        if name in SOURCE_SCHEMAS or name in FURTHER_SCHEMAS:
             df = read_table(self.spark, self.source_dir, name)
             setattr(self, name, df)
             return df

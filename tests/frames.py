@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from staylens.schemas import SOURCE_SCHEMAS
+from staylens.schemas import FURTHER_SCHEMAS, SOURCE_SCHEMAS
 
 REL_TOL = 1e-9
 ABS_TOL = 1e-6
