@@ -27,7 +27,7 @@ WINDOW, STRIDE = 24, 16
 HIDDEN, WIDTH, BUCKETS = 8, 6, 1 << 15
 # Labelled documents of either class that a model is fitted on, and the length
 # up to which they are used: short texts say more about which words matter.
-FIT_ROWS, FIT_CHARS = 2_000, 6_000
+FIT_ROWS, FIT_CHARS = 1_500, 4_000
 PASSES = 6
 
 # Letters of any script and digits are kept, A-Z in lower case; the rest parts words.
@@ -73,8 +73,19 @@ class Reading:
         return np.where(inside, ids[np.minimum(place, len(self.ids))], -1), row
 
 
+# Distinct words whose grams are worked out at once.
+WORDS_AT_ONCE = 1 << 14
+
+
 def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash buckets of each word, and of its 3- to 5-byte grams with their offsets."""
+    parts = [_grams(words[at : at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)] or [_grams([])]
+    spelled, codes, sizes = map(np.concatenate, zip(*parts))
+    return spelled, codes, np.append(0, np.cumsum(sizes))
+
+
+def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``grams``, with the number of each word's grams."""
     flat = np.frombuffer(b"".join(b"<" + w + b">" for w in words) + bytes(8), np.uint8).astype(np.uint64)
     size = np.fromiter(map(len, words), np.int64, len(words)) + 2
     ends = np.cumsum(size)
@@ -97,9 +108,9 @@ def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(words):
         spelled = np.add.reduceat(flat[: len(word)] * power[place - (ends - size)[word]], ends - size)
     return (
-        (spelled * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.int64),
-        np.concatenate(codes)[order].astype(np.int64),
-        offsets,
+        (spelled * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.int32),
+        np.concatenate(codes)[order].astype(np.int32),
+        np.diff(offsets),
     )
 
 
@@ -132,7 +143,11 @@ class Network:
         word, gram, offsets = hashed
         if not len(word):
             return np.zeros((0, 2 * WIDTH), np.float32)
-        return np.hstack([self.word[word], np.maximum.reduceat(self.gram[gram], offsets[:-1])])
+        pooled = [
+            np.maximum.reduceat(self.gram[gram[part[0] : part[-1]]], part[:-1] - part[0])
+            for part in (offsets[at : at + WORDS_AT_ONCE + 1] for at in range(0, len(word), WORDS_AT_ONCE))
+        ]
+        return np.hstack([self.word[word], np.concatenate(pooled)])
 
     def read(self, x: np.ndarray, inside: np.ndarray, keep: bool = False):
         """States of one direction pair over projected inputs (2, time, windows, gates)."""
@@ -213,7 +228,7 @@ def _prime(net: Network, reading: Reading, hashed, y: np.ndarray) -> None:
     share = max(y.mean(), 1e-6)
     for table, bucket, owner in (
         (net.word, word[ids], rows),
-        (net.gram, gram[np.concatenate([np.arange(offsets[i], offsets[i + 1]) for i in ids])], np.repeat(rows, np.diff(offsets)[ids])),
+        (net.gram, _subset(hashed, ids)[1], np.repeat(rows.astype(np.int32), np.diff(offsets)[ids])),
     ):
         once = np.unique(owner * np.int64(BUCKETS) + bucket)
         seen = np.bincount(once % BUCKETS, minlength=BUCKETS)
