@@ -24,7 +24,7 @@ def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` in DuckDB with every source table registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_SCHEMAS:
+    for name in SOURCE_SCHEMAS | FURTHER_SCHEMAS:
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
