@@ -205,7 +205,13 @@ def fit_words(training: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Word
         F.sum("n").alias("n")
     ).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words = counts.orderBy(F.desc("n"), "word").limit(frequent_words).toPandas()
+    # The count from which on at most frequent_words words are left, by steps of
+    # under two percent: a few thousand rows tell it for any corpus.
+    level = F.floor(F.log("n") * 64)
+    levels = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    held = np.cumsum([n for _, n in levels])
+    least = next((at for (at, _), n in zip(reversed(levels), held[::-1]) if n <= frequent_words), 1 << 30)
+    words = counts.where(level >= least).toPandas()
     hashes = words["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     share = (words["n"].to_numpy(np.float64)[order] + 0.5) / (total + 0.5 * (distinct + 1))

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.text import slices, texts, utf8
+from staylens.llm.text import hashed_sample, slices, texts, utf8
 
-# Labelled rows that a model is fitted on: those whose hashed ids are smallest.
+# Labelled rows that a model is fitted on, about; chosen by their hashed ids.
 FIT_ROWS = 20_000
 
 # Character classes, counted as shares of a document's bytes.
@@ -177,16 +177,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     """Fit a quality model on labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``quality`` (0 or 1; other values are left out).  At most ``fit_rows``
+    ``quality`` (0 or 1; other values are left out).  About ``fit_rows``
     labelled rows are used, so what reaches the driver is bounded.  Without
     five labels of either class the result is the plain share of good rows.
     """
-    chosen = (
+    chosen = hashed_sample(
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+        .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality")),
+        "doc_id", fit_rows,
     )
-    # the broadcast side has fit_rows rows at most
+    # the broadcast side has about fit_rows rows
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,12 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows, chosen by their hashed keys; all rows if there are no more."""
+    total = rows.count()
+    return rows if total <= size else rows.where(F.pmod(F.xxhash64(key), F.lit(total)) < size)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """Arrow batches cut so that each holds about ``SLICE_BYTES`` of text, one row at least."""
     for batch in batches:

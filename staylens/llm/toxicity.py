@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.text import slices, texts
+from staylens.llm.text import hashed_sample, slices, texts
 
 WINDOW, STRIDE = 24, 16
 HIDDEN, WIDTH, BUCKETS = 8, 6, 1 << 15
 # Labelled documents of either class that a model is fitted on, and the length
 # up to which they are used: short texts say more about which words matter.
-FIT_ROWS, FIT_CHARS = 1_500, 4_000
+FIT_ROWS, FIT_CHARS = 2_000, 4_000
 PASSES = 6
 
 # Letters of any script and digits are kept, A-Z in lower case; the rest parts words.
@@ -340,9 +340,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, f
     """Fit a toxicity model on labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``toxic`` (0 or 1; other values are left out).  Of either class at most
-    ``fit_rows`` texts of up to ``fit_chars`` characters are used, those whose
-    hashed ids are smallest, so what reaches the driver is bounded.  With fewer
+    ``toxic`` (0 or 1; other values are left out).  Of either class about
+    ``fit_rows`` documents are drawn by their hashed ids, and those of up to
+    ``fit_chars`` characters used, so what reaches the driver is bounded.  With fewer
     than five texts of a class every document scores the share of toxic labels.
     """
     clean = (
@@ -350,13 +350,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, f
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     )
     counts = {r["toxic"]: r["n"] for r in clean.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    draw = lambda k: clean.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * fit_rows)
-    # the broadcast side has 4 * fit_rows rows at most
+    drawn = [hashed_sample(clean.where(F.col("toxic") == k), "doc_id", fit_rows) for k in (0, 1)]
+    # the broadcast side has about 2 * fit_rows rows
     found = docs.select("doc_id", "text").where(F.length("text") <= fit_chars).join(
-        F.broadcast(draw(0).unionByName(draw(1))), "doc_id"
+        F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id"
     )
-    keep = lambda k: found.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(fit_rows)
-    sample = keep(0).unionByName(keep(1)).toPandas().sort_values(["doc_id", "text"], kind="stable")
+    sample = found.toPandas().sort_values(["doc_id", "text"], kind="stable")
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return fit([t.encode() for t in sample["text"]], sample["toxic"].to_numpy(np.float32), share)
 
