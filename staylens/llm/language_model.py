@@ -1,11 +1,15 @@
 """Scoring documents with a bigram language model whose tables stay spread out.
 
-The model interpolates how often a word follows another with how likely it is at
-all.  The latter comes from a table of bounded size that every task gets, with
-the frequent words; the others share what is left evenly.  The pairs don't fit
-into such a table, so they are dealt out by their first word.  Each part builds a trie
-of its training pairs and answers for all pairs of all documents in it, so that
-only the documents' partial sums are left to be added.
+The model mixes how often a word follows another with how likely it is at all.
+The latter comes from a table of bounded size that every task gets, with the
+frequent words; the others share what is left evenly.  The pairs don't fit into
+such a table, so they are dealt out: by their first word if that is rare, and by
+both words if it is frequent, as one part could not hold all that follows it.
+
+Tasks number the distinct pairs of a pack of texts and ask for each pair once.
+Each part builds a trie of its training pairs and answers all packs; the packs
+then add up their texts.  So a pair costs a part one entry per pack, however
+often texts repeat it.
 
 A trie's levels are Elias-Fano sequences: keys and pointers rise, so the upper
 parts are kept in unary and the lower parts in whole bytes.  Probabilities are
@@ -22,16 +26,20 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.text import partitions_for, slices, texts
 from staylens.session import checkpoint_root
 
-# What is taken from each seen pair's count and given to unseen ones.
-DISCOUNT = 0.85
-# Words with a probability of their own, 16 bytes each in every task.
+# Words drawn by the words' own probabilities are added to those seen after each
+# word: PRIOR_WORDS * (count + 1) ** GROWTH.  Common words are followed by more different ones.
+PRIOR_WORDS = 8.0
+GROWTH = 0.65
+# Words with a probability of their own, 24 bytes each in every task.
 FREQUENT_WORDS = 1 << 18
 # Tokens that a task packs together, and input bytes for each part of the pairs.
 BATCH_TOKENS = 2_000_000
@@ -122,17 +130,22 @@ def mapped(file, array: np.ndarray) -> np.ndarray:
 class PairTrie:
     """Training pairs by their first word, with smoothed probabilities."""
 
-    def __init__(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray, prior: np.ndarray, discount: float):
-        """Distinct pairs sorted by ``first`` and ``second``; ``prior`` is the second word's own probability."""
-        new = np.r_[True, first[1:] != first[:-1]] if len(first) else np.zeros(0, bool)
-        node, starts = np.cumsum(new) - 1, np.flatnonzero(new)
-        total = np.bincount(node, counts, len(starts))
-        left = discount * np.bincount(node, minlength=len(starts)) / np.maximum(total, 1)
-        share = (counts - discount) / total[node] + left[node] * prior
+    def __init__(
+        self, heads: np.ndarray, totals: np.ndarray, node: np.ndarray, second: np.ndarray, counts: np.ndarray,
+        prior: np.ndarray, prior_words: float,
+    ):
+        """``heads`` are first words in rising order, with how often each occurs in training.
+
+        Distinct pairs, sorted, have a head's place as ``node``, the second word,
+        their count, and the second word's own probability as ``prior``.
+        """
+        added = prior_words * (totals + 1.0) ** GROWTH
+        left = added / (totals + added)
+        share = (counts + added[node] * prior) / (totals + added)[node]
         with tempfile.TemporaryFile() as file:  # the maps outlive its name
-            self.words = EliasFano(first[starts], file)
+            self.words = EliasFano(heads, file)
             self.pairs = EliasFano(node.astype(np.uint64) << np.uint64(32) | second, file)
-            self.totals = mapped(file, total.astype(np.int64))
+            self.totals = mapped(file, totals.astype(np.int64))
             self.left = mapped(file, quantised(np.log10(left)))
             self.shares = mapped(file, quantised(np.log10(share)))
 
@@ -163,15 +176,18 @@ class WordModel:
 
     hashes: np.ndarray
     scores: np.ndarray
+    counts: np.ndarray
     rare: float
     total: int
     distinct: int
 
-    def log_probability(self, hashes: np.ndarray) -> np.ndarray:
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's log10 probability, and its count if it is frequent, or -1."""
         if not len(self.hashes):
-            return np.full(len(hashes), self.rare)
+            return np.full(len(hashes), self.rare), np.full(len(hashes), -1)
         place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == hashes, self.scores[place], self.rare)
+        found = self.hashes[place] == hashes
+        return np.where(found, self.scores[place], self.rare), np.where(found, self.counts[place], -1)
 
 
 class Tokens:
@@ -214,9 +230,10 @@ def fit_words(training: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Word
     words = counts.where(level >= least).toPandas()
     hashes = words["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    share = (words["n"].to_numpy(np.float64)[order] + 0.5) / (total + 0.5 * (distinct + 1))
+    times = words["n"].to_numpy(np.int64)[order]
+    share = (times + 0.5) / (total + 0.5 * (distinct + 1))
     rare = (1 - share.sum()) / (distinct - len(words) + 1)
-    return WordModel(hashes[order], np.log10(share), float(np.log10(rare)), total, distinct)
+    return WordModel(hashes[order], np.log10(share), times, float(np.log10(rare)), total, distinct)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Tokens, list[pa.RecordBatch]]]:
@@ -233,10 +250,17 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Tokens, list[
         yield tokens, rows
 
 
-_PARTS = ("heads", "sizes", "seconds", "priors", "tokens", "docs", "lengths", "training")
+# What a part is told about a pack's pairs, and what stays for adding up its texts.
+_PAIRS = {"heads": np.uint64, "head_totals": np.int64, "sizes": np.uint32, "seconds": np.uint32, "priors": np.uint16, "learned": np.uint32}
+_TEXTS = {"places": np.uint32, "docs": np.int64, "lengths": np.uint32}
+_ANSWERS = {"totals": np.int64, "scores": np.float32}
 
 
-def score_documents(docs: DataFrame, discount: float = DISCOUNT, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def _fields(kinds: dict) -> str:
+    return ", ".join(f"{name} binary" for name in kinds)
+
+
+def score_documents(docs: DataFrame, prior_words: float = PRIOR_WORDS, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Score whole texts with a model of the training texts among them.
 
     ``docs`` has ``doc_id`` (a whole number), ``text`` and ``training`` (whether
@@ -254,19 +278,20 @@ def score_documents(docs: DataFrame, discount: float = DISCOUNT, frequent_words:
     parts = partitions_for(docs, PART_BYTES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, rows in _gathered(batches):
+        for n, (tokens, rows) in enumerate(_gathered(batches)):
             ids, training = (np.concatenate([r.column(c).to_numpy(zero_copy_only=False) for r in rows]) for c in ("doc_id", "training"))
-            yield from _dealt(tokens, ids, training, words.value, parts)
+            yield from _dealt(n, tokens, ids, training.astype(bool), words.value, parts)
 
     def answer(table: pa.Table) -> pa.Table:
-        return _answers(table, discount, parts)
+        return _answers(table, prior_words)
 
     sums = (
         docs.where(F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("training", F.lit(False)).alias("training"))
-        .mapInArrow(deal, "part int, " + ", ".join(f"{p} binary" for p in _PARTS))
-        .groupBy("part").applyInArrow(answer, "docs int, sums binary")
-        .groupBy("docs").applyInArrow(_added, "doc_id long, n_tokens long, n_known long, base double, score double")
+        .mapInArrow(deal, f"part int, pack long, first int, {_fields(_PAIRS | _TEXTS)}")
+        .groupBy("part").applyInArrow(answer, f"pack long, first int, {_fields(_ANSWERS | _TEXTS)}")
+        .groupBy("pack").applyInArrow(_added, "doc_id long, n_tokens long, n_known long, base double, score double")
+        .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
     )
     each = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
     return sums.select(
@@ -275,99 +300,118 @@ def score_documents(docs: DataFrame, discount: float = DISCOUNT, frequent_words:
     )
 
 
-def _dealt(tokens: Tokens, ids: np.ndarray, training: np.ndarray, words: WordModel, parts: int) -> Iterator[pa.RecordBatch]:
-    """All pairs of some texts, dealt to the parts by the hash of their first word.
+def _row(kinds: dict, values: dict, **plain) -> pa.RecordBatch:
+    """One row with arrays as bytes; those not among ``values`` are null."""
+    packed = {name: pa.array([values[name].astype(kind).tobytes() if name in values else None], pa.binary()) for name, kind in kinds.items()}
+    return pa.RecordBatch.from_pydict({name: pa.array([value], kind) for name, (value, kind) in plain.items()} | packed)
 
-    A part gets the distinct pairs, and for each document the places of its
-    pairs among them.
-    """
+
+def _dealt(
+    number: int, tokens: Tokens, ids: np.ndarray, training: np.ndarray, words: WordModel, parts: int
+) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of a pack of texts, dealt to the parts, and a row that says where they stand in the texts."""
     hashes = tokens.hashes()
-    prior = words.log_probability(hashes)
+    prior, total = words.look_up(hashes)
     order = np.argsort(hashes)
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
-    hashes, prior = hashes[order], quantised(prior[order])
+    hashes, prior, total = hashes[order], quantised(prior[order]), total[order]
     stop = rank[:1]
     lengths = np.array([len(r) + 1 for r in tokens.rows])
     first = np.concatenate([x for r in tokens.rows for x in (stop, rank[r])])
     second = np.roll(first, -1)
     second[np.cumsum(lengths) - 1] = stop
     pairs, place = np.unique(first * len(order) + second, return_inverse=True)
-    row = np.repeat(np.arange(len(ids), dtype=np.int32), lengths)
+    learned = np.bincount(place[np.repeat(training, lengths)], minlength=len(pairs))
     head, second = pairs // len(order), pairs % len(order)
-    part = ((hashes[head] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-    by_part = np.argsort(part[place].astype(np.uint16) if parts < 65536 else part[place], kind="stable")
-    place, row = place[by_part], row[by_part]
-    cuts, token_cuts = (np.searchsorted(p, np.arange(parts + 1)) for p in (part, part[place]))
+    both = hashes[head] * np.uint64(0x9E3779B97F4A7C15) + hashes[second]
+    key = np.where(total[head] >= 0, both, hashes[head])
+    part = ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    by_part = np.argsort(part, kind="stable")
+    part, head, second, learned = part[by_part], head[by_part], second[by_part], learned[by_part]
+    moved = np.empty(len(by_part), np.uint32)
+    moved[by_part] = np.arange(len(by_part))
+    place = moved[place]
+    # The number depends on the contents, so a repeated task that meets its rows in
+    # another order can't be given the answers meant for the first attempt.
+    digest = xxhash.xxh64(place.tobytes() + ids.tobytes(), seed=number)
+    digest.update(str(TaskContext.get().partitionId()))
+    pack = digest.intdigest() - (1 << 63)
+    kinds = _PAIRS | _TEXTS
+    cuts = np.searchsorted(part, np.arange(parts + 1))
     for n in np.flatnonzero(np.diff(cuts)):
         a, b = cuts[n], cuts[n + 1]
-        heads, sizes = np.unique(head[a:b], return_counts=True)
-        rows, held = np.unique(row[token_cuts[n] : token_cuts[n + 1]], return_counts=True)
-        columns = (
-            hashes[heads], sizes.astype(np.uint32), (hashes[second[a:b]] & np.uint64(0xFFFFFFFF)).astype(np.uint32),
-            prior[second[a:b]], (place[token_cuts[n] : token_cuts[n + 1]] - a).astype(np.uint32),
-            ids[rows].astype(np.int64), held.astype(np.uint32), training[rows].astype(bool),
-        )
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([n], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)], names=["part", *_PARTS]
-        )
-
-
-# One document's sums over the pairs of one part.
-_SUMS = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("n_known", "<u4"), ("base", "<f8"), ("score", "<f8")])
-
-
-def _answers(table: pa.Table, discount: float, parts: int) -> pa.Table:
-    """One part's sums for each document, packed by the hash of the document's id."""
-    kinds = (np.uint64, np.uint32, np.uint32, np.uint16, np.uint32, np.int64, np.uint32, bool)
-    columns = [
-        [np.frombuffer(value.as_buffer(), kind) for value in table.column(name)] for name, kind in zip(_PARTS, kinds)
-    ]
-    blocks = list(zip(*columns))
-    first = np.concatenate([np.repeat(heads, sizes) for heads, sizes, *_ in blocks])
-    second, prior = (np.concatenate(columns[n]) for n in (2, 3))
-    learned = np.concatenate([
-        np.bincount(tokens[np.repeat(training, lengths)], minlength=len(seconds))
-        for _, _, seconds, _, tokens, _, lengths, training in blocks
-    ])
-    heads, node = np.unique(first, return_inverse=True)
-    key = node.astype(np.uint64) << np.uint64(32) | second
+        starts = a + np.flatnonzero(np.r_[True, head[a + 1 : b] != head[a : b - 1]])
+        yield _row(kinds, {
+            "heads": hashes[head[starts]], "head_totals": total[head[starts]], "sizes": np.diff(np.r_[starts, b]),
+            "seconds": hashes[second[a:b]] & np.uint64(0xFFFFFFFF), "priors": prior[second[a:b]], "learned": learned[a:b],
+        }, part=(n, pa.int32()), pack=(pack, pa.int64()), first=(a, pa.int32()))
+    yield _row(kinds, {"places": place, "docs": ids, "lengths": lengths},
+               part=(pack % parts, pa.int32()), pack=(pack, pa.int64()), first=(-1, pa.int32()))
+
+
+def _arrays(table: pa.Table, kinds: dict) -> dict[str, list[np.ndarray]]:
+    return {name: [np.frombuffer(value.as_buffer(), kind) for value in table.column(name)] for name, kind in kinds.items()}
+
+
+def _answers(table: pa.Table, prior_words: float) -> pa.Table:
+    """For each pack's pairs in one part: the first word's count, and log10 of how likely the second follows.
+
+    Rows about texts pass unchanged.
+    """
+    asks = pc.greater_equal(table.column("first"), 0)
+    passed = table.filter(pc.invert(asks)).select(["pack", "first", *_TEXTS])
+    table = table.filter(asks)
+    if not table.num_rows:
+        return _with_nulls(passed)
+    blocks = _arrays(table, _PAIRS)
+    heads, sizes, given, second, prior, learned = (
+        np.concatenate(blocks[name]) for name in ("heads", "sizes", "head_totals", "seconds", "priors", "learned")
+    )
+    prior = 10 ** (-(prior / STEPS))
+    words, at, node = np.unique(heads, return_index=True, return_inverse=True)
+    node = np.repeat(node, sizes)
+    # a rare word has all its pairs here, so they tell its count
+    totals = np.where(given[at] >= 0, given[at], np.bincount(node, learned, len(words)).astype(np.int64))
     some = np.flatnonzero(learned)
-    keys, at, inverse = np.unique(key[some], return_index=True, return_inverse=True)
-    counts = np.bincount(inverse, learned[some], len(keys))
-    chance = lambda stored: 10 ** (-(stored / STEPS))
+    keys, at, inverse = np.unique(
+        node[some].astype(np.uint64) << np.uint64(32) | second[some], return_index=True, return_inverse=True
+    )
     trie = PairTrie(
-        heads[(keys >> np.uint64(32)).astype(np.int64)], keys & np.uint64(0xFFFFFFFF), counts, chance(prior[some][at]), discount
+        words, totals, (keys >> np.uint64(32)).astype(np.int64), keys & np.uint64(0xFFFFFFFF),
+        np.bincount(inverse, learned[some], len(keys)), prior[some][at], prior_words,
     )
-    out, start = [], 0
-    for _, _, seconds, priors, tokens, docs, lengths, _ in blocks:
+    first, start, found = np.repeat(heads, sizes), 0, {name: [] for name in _ANSWERS}
+    for seconds in blocks["seconds"]:
         end = start + len(seconds)
-        total, score = trie.look_up(first[start:end], second[start:end].astype(np.uint64), chance(priors))
-        cuts = np.cumsum(lengths, dtype=np.int64) - lengths
-        add = lambda values: np.add.reduceat(values[tokens], cuts)
-        sums = np.empty(len(docs), _SUMS)
-        for name, values in zip(_SUMS.names, (
-            docs, lengths, add((total > 0).astype(np.int64)), add(np.log10(total + 0.5)), add(score),
-        )):
-            sums[name] = values
-        out.append(sums)
+        for (name, kind), values in zip(_ANSWERS.items(), trie.look_up(first[start:end], seconds.astype(np.uint64), prior[start:end])):
+            found[name].append(values.astype(kind).tobytes())
         start = end
-    sums = np.concatenate(out)
-    group = (sums["doc_id"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-    order = np.argsort(group, kind="stable")
-    groups, starts = np.unique(group[order], return_index=True)
-    pieces = np.split(sums[order], starts[1:])
-    return pa.Table.from_pydict({
-        "docs": groups.astype(np.int32), "sums": pa.array([p.tobytes() for p in pieces], pa.binary()),
-    })
+    answered = table.select(["pack", "first"])
+    for name in _ANSWERS:
+        answered = answered.append_column(name, pa.array(found[name], pa.binary()))
+    return pa.concat_tables([_with_nulls(answered), _with_nulls(passed)])
+
+
+def _with_nulls(table: pa.Table) -> pa.Table:
+    """A part's reply with all its columns."""
+    for name in _ANSWERS | _TEXTS:
+        if name not in table.column_names:
+            table = table.append_column(name, pa.nulls(table.num_rows, pa.binary()))
+    return table.select(["pack", "first", *_ANSWERS, *_TEXTS])
 
 
 def _added(table: pa.Table) -> pa.Table:
-    """The sums of some documents over all parts."""
-    sums = np.concatenate([np.frombuffer(value.as_buffer(), _SUMS) for value in table.column("sums")])
-    # in one order whatever the order of arrival, so that reruns agree to the last digit
-    sums = np.sort(sums, order=["doc_id", "score", "base"])
-    docs, starts = np.unique(sums["doc_id"], return_index=True)
-    kinds = (np.int64, np.int64, np.float64, np.float64)
-    added = [np.add.reduceat(sums[name].astype(kind), starts) for name, kind in zip(_SUMS.names[1:], kinds)]
-    return pa.Table.from_arrays([pa.array(c) for c in (docs, *added)], names=list(_SUMS.names))
+    """The sums of each text in a pack over its pairs."""
+    table = table.sort_by("first")
+    pack = _arrays(table.slice(0, 1), _TEXTS) if table.column("first")[0].as_py() < 0 else None
+    total, score = (np.concatenate(a or [np.zeros(0)]) for a in _arrays(table.slice(1), _ANSWERS).values())
+    if pack is None or int(pack["places"][0].max()) + 1 != len(total):
+        raise RuntimeError("The documents came in another order when a task was repeated; store them before scoring.")
+    (place,), (docs,), (lengths,) = pack.values()
+    cuts = np.cumsum(lengths, dtype=np.int64) - lengths
+    add = lambda values: np.add.reduceat(values[place], cuts)
+    return pa.Table.from_pydict({
+        "doc_id": docs, "n_tokens": lengths.astype(np.int64), "n_known": add((total > 0).astype(np.int64)),
+        "base": add(np.log10(total + 0.5)), "score": add(score.astype(np.float64)),
+    })
