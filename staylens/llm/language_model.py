@@ -3,8 +3,8 @@
 The model mixes how often a word follows another with how likely it is at all.
 The latter comes from a table of bounded size that every task gets, with the
 frequent words; the others share what is left evenly.  The pairs don't fit into
-such a table, so they are dealt out: by their first word if that is rare, and by
-both words if it is frequent, as one part could not hold all that follows it.
+such a table, so they are dealt out: by their first word as a rule, and by both
+words if the first is so frequent that one part could not hold all that follows it.
 
 Tasks number the distinct pairs of a pack of texts and ask for each pair once.
 Each part builds a trie of its training pairs and answers all packs; the packs
@@ -325,7 +325,8 @@ def _dealt(
     learned = np.bincount(place[np.repeat(training, lengths)], minlength=len(pairs))
     head, second = pairs // len(order), pairs % len(order)
     both = hashes[head] * np.uint64(0x9E3779B97F4A7C15) + hashes[second]
-    key = np.where(total[head] >= 0, both, hashes[head])
+    # a word that begins an eighth of a part's share of all pairs is one too many for a part
+    key = np.where(total[head] * 8 * parts > words.total, both, hashes[head])
     part = ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
     by_part = np.argsort(part, kind="stable")
     part, head, second, learned = part[by_part], head[by_part], second[by_part], learned[by_part]
@@ -371,7 +372,7 @@ def _answers(table: pa.Table, prior_words: float) -> pa.Table:
     prior = 10 ** (-(prior / STEPS))
     words, at, node = np.unique(heads, return_index=True, return_inverse=True)
     node = np.repeat(node, sizes)
-    # a rare word has all its pairs here, so they tell its count
+    # a word without a given count has all its pairs here, so they tell it
     totals = np.where(given[at] >= 0, given[at], np.bincount(node, learned, len(words)).astype(np.int64))
     some = np.flatnonzero(learned)
     keys, at, inverse = np.unique(
