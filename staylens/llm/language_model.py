@@ -253,7 +253,17 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Tokens, list[
 # What a part is told about a pack's pairs, and what stays for adding up its texts.
 _PAIRS = {"heads": np.uint64, "head_totals": np.int64, "sizes": np.uint32, "seconds": np.uint32, "priors": np.uint16, "learned": np.uint32}
 _TEXTS = {"places": np.uint32, "docs": np.int64, "lengths": np.uint32}
-_ANSWERS = {"totals": np.int64, "scores": np.float32}
+_ANSWERS = {"totals": np.int64, "scores": np.uint16}
+
+
+def packed(values: np.ndarray, kind: type) -> bytes:
+    """Numbers as bytes, first all lowest ones, then all second ones: the many zeros compress well."""
+    return np.ascontiguousarray(values, kind).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpacked(data, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
 
 
 def _fields(kinds: dict) -> str:
@@ -302,8 +312,10 @@ def score_documents(docs: DataFrame, prior_words: float = PRIOR_WORDS, frequent_
 
 def _row(kinds: dict, values: dict, **plain) -> pa.RecordBatch:
     """One row with arrays as bytes; those not among ``values`` are null."""
-    packed = {name: pa.array([values[name].astype(kind).tobytes() if name in values else None], pa.binary()) for name, kind in kinds.items()}
-    return pa.RecordBatch.from_pydict({name: pa.array([value], kind) for name, (value, kind) in plain.items()} | packed)
+    arrays = {
+        name: pa.array([packed(values[name], kind) if name in values else None], pa.binary()) for name, kind in kinds.items()
+    }
+    return pa.RecordBatch.from_pydict({name: pa.array([value], kind) for name, (value, kind) in plain.items()} | arrays)
 
 
 def _dealt(
@@ -352,7 +364,7 @@ def _dealt(
 
 
 def _arrays(table: pa.Table, kinds: dict) -> dict[str, list[np.ndarray]]:
-    return {name: [np.frombuffer(value.as_buffer(), kind) for value in table.column(name)] for name, kind in kinds.items()}
+    return {name: [unpacked(value.as_buffer(), kind) for value in table.column(name)] for name, kind in kinds.items()}
 
 
 def _answers(table: pa.Table, prior_words: float) -> pa.Table:
@@ -385,8 +397,9 @@ def _answers(table: pa.Table, prior_words: float) -> pa.Table:
     first, start, found = np.repeat(heads, sizes), 0, {name: [] for name in _ANSWERS}
     for seconds in blocks["seconds"]:
         end = start + len(seconds)
-        for (name, kind), values in zip(_ANSWERS.items(), trie.look_up(first[start:end], seconds.astype(np.uint64), prior[start:end])):
-            found[name].append(values.astype(kind).tobytes())
+        total, score = trie.look_up(first[start:end], seconds.astype(np.uint64), prior[start:end])
+        found["totals"].append(packed(total, _ANSWERS["totals"]))
+        found["scores"].append(packed(quantised(score), _ANSWERS["scores"]))
         start = end
     answered = table.select(["pack", "first"])
     for name in _ANSWERS:
@@ -414,5 +427,5 @@ def _added(table: pa.Table) -> pa.Table:
     add = lambda values: np.add.reduceat(values[place], cuts)
     return pa.Table.from_pydict({
         "doc_id": docs, "n_tokens": lengths.astype(np.int64), "n_known": add((total > 0).astype(np.int64)),
-        "base": add(np.log10(total + 0.5)), "score": add(score.astype(np.float64)),
+        "base": add(np.log10(total + 0.5)), "score": add(-score / STEPS),
     })
