@@ -42,7 +42,7 @@ GROWTH = 0.65
 # Words with a probability of their own, 24 bytes each in every task.
 FREQUENT_WORDS = 1 << 18
 # Tokens that a task packs together, and input bytes for each part of the pairs.
-BATCH_TOKENS = 2_000_000
+BATCH_TOKENS = 1_000_000
 PART_BYTES = 16 << 20
 # log10 probabilities are kept in steps of 1/STEPS, down to -65535/STEPS.
 STEPS = 2048
@@ -427,5 +427,5 @@ def _added(table: pa.Table) -> pa.Table:
     add = lambda values: np.add.reduceat(values[place], cuts)
     return pa.Table.from_pydict({
         "doc_id": docs, "n_tokens": lengths.astype(np.int64), "n_known": add((total > 0).astype(np.int64)),
-        "base": add(np.log10(total + 0.5)), "score": add(-score / STEPS),
+        "base": add(np.log10(total + 0.5)), "score": add(score / -STEPS),
     })
