@@ -43,7 +43,7 @@ GROWTH = 0.65
 FREQUENT_WORDS = 1 << 18
 # Tokens that a task packs together, and input bytes for each part of the pairs.
 BATCH_TOKENS = 1_000_000
-PART_BYTES = 16 << 20
+PART_BYTES = 6 << 20
 # log10 probabilities are kept in steps of 1/STEPS, down to -65535/STEPS.
 STEPS = 2048
 
