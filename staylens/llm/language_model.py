@@ -352,12 +352,13 @@ def _dealt(
     pack = digest.intdigest() - (1 << 63)
     kinds = _PAIRS | _TEXTS
     cuts = np.searchsorted(part, np.arange(parts + 1))
+    # second words rise after each first one, so their upper halves compress better than the lower
     for n in np.flatnonzero(np.diff(cuts)):
         a, b = cuts[n], cuts[n + 1]
         starts = a + np.flatnonzero(np.r_[True, head[a + 1 : b] != head[a : b - 1]])
         yield _row(kinds, {
             "heads": hashes[head[starts]], "head_totals": total[head[starts]], "sizes": np.diff(np.r_[starts, b]),
-            "seconds": hashes[second[a:b]] & np.uint64(0xFFFFFFFF), "priors": prior[second[a:b]], "learned": learned[a:b],
+            "seconds": hashes[second[a:b]] >> np.uint64(32), "priors": prior[second[a:b]], "learned": learned[a:b],
         }, part=(n, pa.int32()), pack=(pack, pa.int64()), first=(a, pa.int32()))
     yield _row(kinds, {"places": place, "docs": ids, "lengths": lengths},
                part=(pack % parts, pa.int32()), pack=(pack, pa.int64()), first=(-1, pa.int32()))
