@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.config import DEFAULT_PARAMS, ReportParams
 from staylens.plans import audits as _audits
 from staylens.plans import delivery as _delivery
+from staylens.plans import outcomes as _outcomes
 from staylens.plans import report as _report
 from staylens.plans import revenue as _revenue
 from staylens.plans.programme import Programme
@@ -358,6 +359,16 @@ def offer_baseline_window(spark: SparkSession, source_dir: str) -> DataFrame:
     return _delivery.offer_baseline_window(p.t.offers, p.t.offer_runs, p.params)
 
 
+def delivery_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each active subscription's delivery day by day."""
+    return programme(spark, source_dir).delivery_timeline
+
+
+def uplift_against_peers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolled hotels' revenue change beside that of hotels that never enrolled."""
+    return programme(spark, source_dir).uplift_against_peers
+
+
 # ---------------------------------------------------------------- jobs that write
 def _out(spark: SparkSession, kind: str, source_dir: str, out_dir: str | None) -> str:
     return out_dir or workspace_dir(spark, kind, source_tag(source_dir))
@@ -497,6 +508,14 @@ def hotel_daily_revenue_history(spark: SparkSession, source_dir: str, out_dir: s
     return spark.read.parquet(path)
 
 
+def renewals_by_delivery(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Job: store the delivery timeline, and count renewals by the status that subscriptions ended with."""
+    path = os.path.join(_out(spark, "history", source_dir, out_dir), "delivery_timeline")
+    p = programme(spark, source_dir)
+    p.delivery_timeline.write.mode("overwrite").parquet(path)
+    return _outcomes.renewals_by_delivery(spark.read.parquet(path), p.t.subscriptions, p.params)
+
+
 def bookings_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: split current bookings into a clean table and a quarantine table.
 

@@ -50,6 +50,26 @@ def offers_parsed(offers: DataFrame, params: ReportParams = DEFAULT_PARAMS) -> D
     )
 
 
+def attributed_stays(current: DataFrame, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Counted bookings of attributed channels, summed per hotel, stay dates and local booking date.
+
+    Bookings with the same dates attribute identically, so their shares are
+    summed first (map-side, before any shuffle).  A hotel's rows entering a join
+    are then bounded by the calendar, however many bookings it holds.  The sum
+    stays decimal, and is NULL only when every share of the group is, so results
+    are exactly those of joining every booking.
+    """
+    return (
+        counted_bookings(current, params)
+        .where(F.col("source").isin(list(params.attributed_sources)))
+        .groupBy(
+            "hotel_id", "checkin", F.date_sub(F.col("checkout"), 1).alias("last_night"),
+            local_date(F.col("created_at"), params.local_offset_minutes).alias("booked_on"),
+        )
+        .agg(F.sum("share").cast(_SHARE_SUM).alias("share"))
+    )
+
+
 def attributed_revenue(
     subscriptions: DataFrame,
     current: DataFrame,
@@ -78,21 +98,7 @@ def attributed_revenue(
         )
         .where(F.col("w_lo") <= F.col("w_hi"))
     )
-    # Bookings with the same stay and booking date attribute identically, so
-    # their shares are summed first (map-side, before any shuffle).  A hotel's
-    # rows entering the join are then bounded by the calendar (stay start x
-    # stay end x booking date), however many bookings it holds.  The sum stays
-    # decimal and NULL only when every share of the group is NULL, so the
-    # result is exactly that of joining every booking.
-    booked = (
-        counted_bookings(current, params)
-        .where(F.col("source").isin(list(params.attributed_sources)))
-        .groupBy(
-            "hotel_id", "checkin", F.date_sub(F.col("checkout"), 1).alias("last_night"),
-            local_date(F.col("created_at"), params.local_offset_minutes).alias("booked_on"),
-        )
-        .agg(F.sum("share").cast(_SHARE_SUM).alias("share"))
-    )
+    booked = attributed_stays(current, params)
     shared = overlap_days(F.col("checkin"), F.col("last_night"), F.col("w_lo"), F.col("w_hi"))
     pairs = (
         booked.join(subs, "hotel_id")

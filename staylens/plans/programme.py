@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.config import DEFAULT_PARAMS, ReportParams
-from staylens.plans import audits, delivery, forecast, model, portfolio, report, revenue, take
+from staylens.plans import audits, delivery, forecast, model, outcomes, portfolio, report, revenue, take
 from staylens.session import checkpoint_root
 
 
@@ -369,6 +369,21 @@ class Programme:
     def delivery_by_city(self) -> DataFrame:
         return delivery.delivery_by_city(self.delivery_analysis)
 
+    # ----------------------------------------------------------------- outcomes
+    @cached_property
+    def delivery_timeline(self) -> DataFrame:
+        return outcomes.delivery_timeline(
+            self.t.subscriptions, self.t.subscription_changes, self.live_hotels, self.offers_parsed,
+            self.bookings_current, self.geo_hotels, self.params,
+        )
+
+    @cached_property
+    def uplift_against_peers(self) -> DataFrame:
+        history = revenue.revenue_history(self.stay_bookings_current, self.geo_hotels, self.params)
+        return outcomes.uplift_against_peers(
+            self.enrolment_spans, self.live_hotels, self.t.subscriptions, history, self.params
+        )
+
     # ----------------------------------------------------------------- forecasts and models
     @cached_property
     def baseline_revenue_forecast(self) -> DataFrame:

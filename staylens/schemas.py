@@ -41,6 +41,7 @@ SOURCE_SCHEMAS: dict[str, str] = {
 # Tables that only some analyses read; they are not part of the snapshot.
 FURTHER_SCHEMAS: dict[str, str] = {
     "offer_runs": "hotel_id BIGINT, take_rate_increase DOUBLE, computed_at TIMESTAMP",
+    "subscription_changes": "subscription_id BIGINT, status STRING, changed_at TIMESTAMP",
 }
 
 BOOKING_COLUMNS = (
