@@ -364,6 +364,16 @@ def delivery_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return programme(spark, source_dir).delivery_timeline
 
 
+def take_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extra take after the report date: booked so far, and forecast."""
+    return programme(spark, source_dir).take_outlook
+
+
+def take_outlook_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far earlier take outlooks were from what came."""
+    return programme(spark, source_dir).take_outlook_accuracy
+
+
 def uplift_against_peers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrolled hotels' revenue change beside that of hotels that never enrolled."""
     return programme(spark, source_dir).uplift_against_peers

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.config import DEFAULT_PARAMS, ReportParams
-from staylens.plans import audits, delivery, forecast, model, outcomes, portfolio, report, revenue, take
+from staylens.plans import audits, delivery, forecast, model, outcomes, outlook, portfolio, report, revenue, take
 from staylens.session import checkpoint_root
 
 
@@ -193,6 +193,12 @@ class Programme:
             self.t.subscriptions, self.bookings_current, self.geo_hotels, self.params
         )
 
+    @cached_property
+    def stored_attribution(self) -> DataFrame:
+        """Attributed revenue, computed once for plans that read it several times."""
+        checkpoint_root(self.spark)
+        return self.attributed_revenue.checkpoint()
+
     @cached_property
     def matched_offers(self) -> DataFrame:
         return delivery.matched_offers(
@@ -234,7 +240,7 @@ class Programme:
 
     def late_revenue_restatement(self, cutoff) -> DataFrame:
         return revenue.late_revenue_restatement(
-            self.t.bookings, self.geo_hotels, self.nightly_revenue, cutoff, self.params
+            self.t.bookings, self.geo_hotels, cutoff, self.params
         )
 
     @cached_property
@@ -345,8 +351,8 @@ class Programme:
     @cached_property
     def delivery_join_counts(self) -> DataFrame:
         return audits.delivery_join_counts(
-            self.t.subscriptions, self.live_hotels, self.matched_offers,
-            self.attributed_revenue, self.delivery_analysis, self.params,
+            self.t.subscriptions, self.live_hotels, self.matched_offers, self.stored_attribution,
+            delivery.delivery_analysis(self.matched_offers, self.stored_attribution, self.params), self.params,
         )
 
     @cached_property
@@ -363,7 +369,7 @@ class Programme:
 
     @cached_property
     def attributed_revenue_summary(self) -> DataFrame:
-        return delivery.attributed_revenue_summary(self.attributed_revenue)
+        return delivery.attributed_revenue_summary(self.stored_attribution)
 
     @cached_property
     def delivery_by_city(self) -> DataFrame:
@@ -385,6 +391,18 @@ class Programme:
         )
 
     # ----------------------------------------------------------------- forecasts and models
+    @cached_property
+    def take_outlook(self) -> DataFrame:
+        return outlook.take_outlook(
+            self.t.subscriptions, self.t.bookings, self.live_hotels, self.geo_hotels, self.params
+        ).drop("naive_take")
+
+    @cached_property
+    def take_outlook_accuracy(self) -> DataFrame:
+        return outlook.outlook_accuracy(
+            self.t.subscriptions, self.t.bookings, self.live_hotels, self.geo_hotels, self.params
+        )
+
     @cached_property
     def baseline_revenue_forecast(self) -> DataFrame:
         return forecast.baseline_revenue_forecast(

@@ -269,28 +269,28 @@ def city_daily_revenue(nightly: DataFrame, city_of_hotel: DataFrame) -> DataFram
 
 
 def late_revenue_restatement(
-    bookings: DataFrame,
-    geo_hotels: DataFrame,
-    now: DataFrame,
-    cutoff,
-    params: ReportParams = DEFAULT_PARAMS,
+    bookings: DataFrame, geo_hotels: DataFrame, cutoff, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
     """Nightly revenue as known before ``cutoff`` against revenue known now.
 
-    'then' merges only the versions updated before the cutoff.  Rows are
-    kept where the two differ or exist on one side only.
+    One merge of the change log gives each booking's latest version and its
+    latest one before the cutoff.  Rows are kept where the two revenues differ
+    or exist on one side only.
     """
-    from staylens.operators.changelog import latest_versions_before
-
-    known_then = latest_versions_before(bookings, "id", "updated_at", F.lit(cutoff), BOOKING_COLUMNS)
-    then = nightly_revenue_from(known_then, geo_hotels, params).withColumnRenamed("rev", "rev_then")
-    cur = now.withColumnRenamed("rev", "rev_now").withColumn("_now", F.lit(True))
-    then = then.withColumn("_then", F.lit(True))
-    both = then.join(cur, ["hotel_id", "date"], "full_outer")
-    differs = (
-        F.col("_then").isNull() | F.col("_now").isNull() | ~F.col("rev_then").eqNullSafe(F.col("rev_now"))
+    version, older = F.struct(*STAY_COLUMNS), F.when(F.col("updated_at") < F.lit(cutoff), F.col("updated_at"))
+    merged = bookings.groupBy(F.col("id").alias("_id")).agg(
+        F.max_by(version, "updated_at").alias("now"), F.max_by(version, older).alias("then")
     )
-    return both.where(differs).select(
+    sides = F.array(*[F.struct(F.lit(side == "now").alias("is_now"), F.col(side).alias("v")) for side in ("now", "then")])
+    stays = merged.select(F.explode(sides).alias("s")).where("s.v IS NOT NULL").select("s.is_now", "s.v.*")
+    nights = window_nights(counted_bookings(stays, params), params)
+    now, then = F.col("is_now"), ~F.col("is_now")
+    both = nights.groupBy("hotel_id", "date").agg(
+        F.sum(F.when(then, F.col("share"))).cast("double").alias("rev_then"),
+        F.sum(F.when(now, F.col("share"))).cast("double").alias("rev_now"),
+        (F.count_if(now) == 0).alias("_gone"), (F.count_if(then) == 0).alias("_new"),
+    ).join(geo_hotels, "hotel_id", "left_semi")
+    return both.where(F.col("_gone") | F.col("_new") | ~F.col("rev_then").eqNullSafe(F.col("rev_now"))).select(
         "hotel_id", "date", "rev_then", "rev_now",
         (F.coalesce(F.col("rev_now"), F.lit(0.0)) - F.coalesce(F.col("rev_then"), F.lit(0.0))).alias("change"),
     )
