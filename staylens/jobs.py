@@ -13,10 +13,12 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.config import DEFAULT_PARAMS, ReportParams
 from staylens.plans import audits as _audits
 from staylens.plans import delivery as _delivery
+from staylens.plans import offers as _offers
 from staylens.plans import outcomes as _outcomes
 from staylens.plans import report as _report
 from staylens.plans import revenue as _revenue
@@ -526,6 +528,27 @@ def renewals_by_delivery(spark: SparkSession, source_dir: str, out_dir: str | No
     return _outcomes.renewals_by_delivery(spark.read.parquet(path), p.t.subscriptions, p.params)
 
 
+def _offer_inputs(p: Programme) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rates in use, past enrolments and revenue history; stays from the report date on are left out."""
+    past = p.bookings_current.where(F.col("checkin") < F.lit(p.params.as_of))
+    history = _revenue.revenue_history(past, p.geo_hotels, p.params)
+    rates = p.offers_parsed.where("rate_key IS NOT NULL").select("rate_key").distinct()
+    return rates, _offers.past_enrolments(p.t.subscriptions, p.live_hotels, past, p.geo_hotels, history, p.params), history
+
+
+def offers_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Job: write fresh offers for every live hotel and rate in use."""
+    path = os.path.join(_out(spark, "history", source_dir, out_dir), "offers")
+    p = programme(spark, source_dir)
+    _offers.refreshed_offers(p.live_hotels, *_offer_inputs(p), p.params).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def offers_refresh_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far promised revenue is from what held-out enrolments earned."""
+    return _offers.offer_errors(*_offer_inputs(programme(spark, source_dir))[:2])
+
+
 def bookings_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: split current bookings into a clean table and a quarantine table.
 
