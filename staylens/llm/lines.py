@@ -1,16 +1,17 @@
 """Removing runs of lines that stand in the corpus already.
 
-Winnowing picks the lines to compare.  From every line, the shortest run that
-holds enough words forms a window, and the window's smallest line hash marks
-its fingerprint.  Two places with the same long run have the same windows and
-so the same fingerprints.  Places that share a fingerprint are joined, and the
-match is extended both ways over all windows around it that are equal too.  The
-first place keeps its lines, later ones lose theirs.
+Winnowing picks the lines to compare.  At every line, the shortest run that
+begins there and holds enough words forms a window, and so does the shortest
+that ends there.  The window's smallest line hash marks its fingerprint.  Two
+places with the same long run have the same windows and so the same
+fingerprints, and each line of the run lies in one of these windows, the last
+ones too.  The first place keeps its lines, later ones lose theirs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,22 +33,25 @@ def windows(text: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int
     """
     lines = [(n, line.strip()) for n, line in enumerate(text.split(b"\n"))]
     lines = [(n, line) for n, line in lines if line]
-    words = [len(line.split()) for _, line in lines]
+    held = [0, *accumulate(len(line.split()) for _, line in lines)]
     digests = [xxhash.xxh64_digest(line) for _, line in lines]
-    found, end, held = [], 0, 0
-    for start in range(len(lines)):
-        while end < len(lines) and held < min_words:
-            held += words[end]
-            end += 1
-        if held < min_words:
-            break
+    spans, start = {}, 0  # a dict keeps them in order
+    for end in range(1, len(held)):
+        # up to here, runs from these lines are the shortest to hold enough
+        while held[end] - held[start] >= min_words:
+            spans[start, end] = None
+            start += 1
+        # and the last line from which one that ends here does
+        if start:
+            spans[start - 1, end] = None
+    found = []
+    for start, end in spans:
         run = digests[start:end]
         found.append((
             int.from_bytes(min(run), "big", signed=True),
             xxhash.xxh64_intdigest(b"".join(run)) - (1 << 63),
             lines[start][0], lines[end - 1][0] + 1,
         ))
-        held -= words[start]
     return found
 
 

@@ -113,21 +113,26 @@ def test_later_line_runs_go_and_the_first_stays(docs, rows):
         count = [len(x.split()) for x in split]
         gone = set()
         for a in range(len(split)):
-            if not count[a]:
-                continue
-            b = a
-            while b < len(split) and sum(count[a:b]) < 50:
-                b += 1
-            if sum(count[a:b]) >= 50:
-                run = tuple(x.strip() for x in split[a:b] if x.strip())
-                if run in seen:
-                    gone |= set(range(a, b))
-                seen.add(run)
+            for b in range(a + 1, len(split) + 1):
+                if count[a] and count[b - 1] and sum(count[a:b]) >= 50:
+                    run = tuple(x.strip() for x in split[a:b] if x.strip())
+                    if run in seen:
+                        gone |= set(range(a, b))
+                    seen.add(run)
         want = None if text is None else "\n".join(x for n, x in enumerate(split) if n not in gone)
         assert found[i]["text"] == want and found[i]["n_removed"] == len(gone) and found[i]["spans"] == "kept"
     assert found[40]["text"] == texts[40] and found[41]["text"] == "\n".join([texts[41].split("\n")[0], texts[41].split("\n")[-1]])
 
 
+def test_a_repeated_run_goes_to_its_last_line(spark):
+    rng = random.Random(11)
+    run = "\n".join(sentence(rng, n) for n in (60, 10, 10, 10, 10))
+    texts = [run, run, f"{sentence(rng, 8)}\n{run}\n\n{sentence(rng, 7)}"]
+    found = by_id(lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    first, *_, last = texts[2].split("\n")
+    assert [found[i]["text"] for i in range(3)] == [run, "", f"{first}\n\n{last}"]
+
+
 def test_mix_fills_every_source(docs, rows):
     out = mixing.mix_sources(docs).collect()
     assert len(out) == len(rows)
