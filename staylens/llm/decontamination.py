@@ -4,7 +4,8 @@ A passage of m characters that is changed by at most k edits still shares
 m + 1 - q - k*q of its character q-grams with the original, all on nearly one
 diagonal.  Shared q-grams are therefore counted in overlapping bands of
 diagonals; bands that reach this number are checked by an alignment that stays
-within the band.  Texts are compared in lower case (A-Z) with single blanks.
+within the band.  Texts are compared without regard to case, in any script, and
+with single blanks.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ _FILTER_BITS = 24
 
 
 def normal(text: bytes) -> bytes:
-    return b" ".join(text.lower().split())
+    """A text without differences of case and blanks; bytes that are not UTF-8 stay."""
+    folded = text.decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+    return b" ".join(folded.split())
 
 
 def gram_codes(flat: np.ndarray) -> np.ndarray:

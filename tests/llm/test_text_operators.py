@@ -177,6 +177,15 @@ def test_edited_passages_are_found(spark):
     assert {r["doc_id"] for r in left.collect()} == {i for i, _ in texts if i >= 100}
 
 
+def test_passages_in_accented_capitals_are_found(spark):
+    item = "été déjà là où señor núñez comió piñón más allá del río "
+    docs = spark.createDataFrame([(1, f"amber {item.upper()} birch"), (2, item[:30])], "doc_id long, text string")
+    for passage in (item, item.upper()):
+        bench = spark.createDataFrame([(5, passage)], "item_id long, text string")
+        assert [tuple(r) for r in decontamination.find_passages(docs, bench).collect()] == [(1, 5, 0, 1, 13)]
+        assert [r["doc_id"] for r in decontamination.remove_contaminated(docs, bench).collect()] == [2]
+
+
 @pytest.mark.parametrize("frequent_words", [0, 8, 10000])
 def test_language_model_matches_a_plain_one(spark, docs, rows, frequent_words):
     held = [i % 5 == 1 for i, _ in rows]
