@@ -1,15 +1,16 @@
 """Scoring documents with a bigram language model whose tables stay spread out.
 
 The model mixes how often a word follows another with how likely it is at all.
-The latter comes from a table of bounded size that every task gets, with the
-frequent words; the others share what is left evenly.  The pairs don't fit into
-such a table, so they are dealt out: by their first word as a rule, and by both
-words if the first is so frequent that one part could not hold all that follows it.
+The pairs don't fit into a table that every task could get, so they are dealt
+out: by their first word as a rule, and by both words if the first is so frequent
+that one part could not hold all that follows it.  Only the frequent words' counts
+are sent to every task, to tell which these are.
 
 Tasks number the distinct pairs of a pack of texts and ask for each pair once.
 Each part builds a trie of its training pairs and answers all packs; the packs
 then add up their texts.  So a pair costs a part one entry per pack, however
-often texts repeat it.
+often texts repeat it.  Every word of a text begins a pair, so the answers hold
+each word's count, and with it how likely the word is at all.
 
 A trie's levels are Elias-Fano sequences: keys and pointers rise, so the upper
 parts are kept in unary and the lower parts in whole bytes.  Probabilities are
@@ -39,13 +40,20 @@ from staylens.session import checkpoint_root
 # word: PRIOR_WORDS * (count + 1) ** GROWTH.  Common words are followed by more different ones.
 PRIOR_WORDS = 8.0
 GROWTH = 0.65
-# Words with a probability of their own, 24 bytes each in every task.
+# Words whose counts every task gets, 16 bytes each.
 FREQUENT_WORDS = 1 << 18
 # Tokens that a task packs together, and input bytes for each part of the pairs.
 BATCH_TOKENS = 1_000_000
 PART_BYTES = 6 << 20
 # log10 probabilities are kept in steps of 1/STEPS, down to -65535/STEPS.
 STEPS = 2048
+# Stands for a pair that has no probability of its own.
+UNSEEN = 65535
+
+
+def added_words(totals: np.ndarray, prior_words: float) -> np.ndarray:
+    """How many words drawn by their own probabilities are added to those seen after a word."""
+    return prior_words * (totals + 1.0) ** GROWTH
 
 
 def quantised(log_probability: np.ndarray) -> np.ndarray:
@@ -128,66 +136,70 @@ def mapped(file, array: np.ndarray) -> np.ndarray:
 
 
 class PairTrie:
-    """Training pairs by their first word, with smoothed probabilities."""
+    """Training pairs by their first word, each with its own share of what follows that word."""
 
     def __init__(
         self, heads: np.ndarray, totals: np.ndarray, node: np.ndarray, second: np.ndarray, counts: np.ndarray,
-        prior: np.ndarray, prior_words: float,
+        prior_words: float,
     ):
         """``heads`` are first words in rising order, with how often each occurs in training.
 
-        Distinct pairs, sorted, have a head's place as ``node``, the second word,
-        their count, and the second word's own probability as ``prior``.
+        Distinct pairs, sorted, have a head's place as ``node``, the second word
+        and their count.
         """
-        added = prior_words * (totals + 1.0) ** GROWTH
-        left = added / (totals + added)
-        share = (counts + added[node] * prior) / (totals + added)[node]
+        share = counts / (totals + added_words(totals, prior_words))[node]
         with tempfile.TemporaryFile() as file:  # the maps outlive its name
             self.words = EliasFano(heads, file)
             self.pairs = EliasFano(node.astype(np.uint64) << np.uint64(32) | second, file)
             self.totals = mapped(file, totals.astype(np.int64))
-            self.left = mapped(file, quantised(np.log10(left)))
             self.shares = mapped(file, quantised(np.log10(share)))
 
-    def look_up(self, first: np.ndarray, second: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first word's count, and log10 of how likely the second follows.
+    def look_up(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word's count, and the pair's own share, quantised; ``UNSEEN`` if it has none.
 
         A pair is searched among the first word's own successors, which follow
         each other in the second level.
         """
         node, known = self.words.successor(first)
-        total, score = np.zeros(len(first), np.int64), np.log10(prior)
+        total, share = np.zeros(len(first), np.int64), np.full(len(first), UNSEEN, np.uint16)
         total[known] = self.totals[node[known]]
-        score[known] -= self.left[node[known]] / STEPS
         place, seen = self.pairs.successor(node.astype(np.uint64) << np.uint64(32) | second)
         seen &= known
-        score[seen] = -(self.shares[place[seen]] / STEPS)
-        return total, score
+        share[seen] = self.shares[place[seen]]
+        return total, share
 
 
-@dataclass(frozen=True)
-class WordModel:
-    """How likely a word is at all.
+def log_probabilities(share: np.ndarray, total: np.ndarray, prior: np.ndarray, prior_words: float) -> np.ndarray:
+    """log10 of how likely a word follows another.
 
-    Frequent words have the probability that counts with half a count added
-    give.  What they leave is shared by the other words, all unknown words
-    counting as one.  ``total`` and ``distinct`` count the training tokens.
+    ``share`` is the pair's own, quantised, ``total`` the first word's count and
+    ``prior`` how likely the second word is at all.
     """
+    added = added_words(total, prior_words)
+    own = np.where(share == UNSEEN, 0.0, 10 ** (share / -STEPS))
+    return np.log10(own + added / (total + added) * prior)
+
+
+@dataclass(frozen=True)
+class WordModel:
+    """The frequent words' counts.  ``total`` and ``distinct`` count all training tokens."""
 
     hashes: np.ndarray
-    scores: np.ndarray
     counts: np.ndarray
-    rare: float
     total: int
     distinct: int
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's log10 probability, and its count if it is frequent, or -1."""
+    @property
+    def weight(self) -> float:
+        """All counts with half a count added to each; all unknown words count as one."""
+        return self.total + 0.5 * (self.distinct + 1)
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's count if it is frequent, or -1."""
         if not len(self.hashes):
-            return np.full(len(hashes), self.rare), np.full(len(hashes), -1)
+            return np.full(len(hashes), -1)
         place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        found = self.hashes[place] == hashes
-        return np.where(found, self.scores[place], self.rare), np.where(found, self.counts[place], -1)
+        return np.where(self.hashes[place] == hashes, self.counts[place], -1)
 
 
 class Tokens:
@@ -209,7 +221,7 @@ class Tokens:
 
 
 def fit_words(training: DataFrame, frequent_words: int = FREQUENT_WORDS) -> WordModel:
-    """Count the words of all training texts and keep the frequent ones' probabilities."""
+    """Count the words of all training texts and keep the frequent ones' counts."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, _ in _gathered(batches):
@@ -230,10 +242,7 @@ def fit_words(training: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Word
     words = counts.where(level >= least).toPandas()
     hashes = words["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    times = words["n"].to_numpy(np.int64)[order]
-    share = (times + 0.5) / (total + 0.5 * (distinct + 1))
-    rare = (1 - share.sum()) / (distinct - len(words) + 1)
-    return WordModel(hashes[order], np.log10(share), times, float(np.log10(rare)), total, distinct)
+    return WordModel(hashes[order], words["n"].to_numpy(np.int64)[order], total, distinct)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Tokens, list[pa.RecordBatch]]]:
@@ -251,9 +260,9 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Tokens, list[
 
 
 # What a part is told about a pack's pairs, and what stays for adding up its texts.
-_PAIRS = {"heads": np.uint64, "head_totals": np.int64, "sizes": np.uint32, "seconds": np.uint32, "priors": np.uint16, "learned": np.uint32}
+_PAIRS = {"heads": np.uint64, "head_totals": np.int64, "sizes": np.uint32, "seconds": np.uint32, "learned": np.uint32}
 _TEXTS = {"places": np.uint32, "docs": np.int64, "lengths": np.uint32}
-_ANSWERS = {"totals": np.int64, "scores": np.uint16}
+_ANSWERS = {"totals": np.int64, "shares": np.uint16}
 
 
 def packed(values: np.ndarray, kind: type) -> bytes:
@@ -295,15 +304,20 @@ def score_documents(docs: DataFrame, prior_words: float = PRIOR_WORDS, frequent_
     def answer(table: pa.Table) -> pa.Table:
         return _answers(table, prior_words)
 
+    weight = model.weight
+
+    def add(table: pa.Table) -> pa.Table:
+        return _added(table, prior_words, weight)
+
     sums = (
         docs.where(F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("training", F.lit(False)).alias("training"))
         .mapInArrow(deal, f"part int, pack long, first int, {_fields(_PAIRS | _TEXTS)}")
         .groupBy("part").applyInArrow(answer, f"pack long, first int, {_fields(_ANSWERS | _TEXTS)}")
-        .groupBy("pack").applyInArrow(_added, "doc_id long, n_tokens long, n_known long, base double, score double")
+        .groupBy("pack").applyInArrow(add, "doc_id long, n_tokens long, n_known long, base double, score double")
         .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
     )
-    each = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
+    each = float(np.log10(weight))
     return sums.select(
         "doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * each).alias("base_score"), "score",
@@ -323,11 +337,11 @@ def _dealt(
 ) -> Iterator[pa.RecordBatch]:
     """The distinct pairs of a pack of texts, dealt to the parts, and a row that says where they stand in the texts."""
     hashes = tokens.hashes()
-    prior, total = words.look_up(hashes)
+    total = words.look_up(hashes)
     order = np.argsort(hashes)
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
-    hashes, prior, total = hashes[order], quantised(prior[order]), total[order]
+    hashes, total = hashes[order], total[order]
     stop = rank[:1]
     lengths = np.array([len(r) + 1 for r in tokens.rows])
     first = np.concatenate([x for r in tokens.rows for x in (stop, rank[r])])
@@ -358,7 +372,7 @@ def _dealt(
         starts = a + np.flatnonzero(np.r_[True, head[a + 1 : b] != head[a : b - 1]])
         yield _row(kinds, {
             "heads": hashes[head[starts]], "head_totals": total[head[starts]], "sizes": np.diff(np.r_[starts, b]),
-            "seconds": hashes[second[a:b]] >> np.uint64(32), "priors": prior[second[a:b]], "learned": learned[a:b],
+            "seconds": hashes[second[a:b]] >> np.uint64(32), "learned": learned[a:b],
         }, part=(n, pa.int32()), pack=(pack, pa.int64()), first=(a, pa.int32()))
     yield _row(kinds, {"places": place, "docs": ids, "lengths": lengths},
                part=(pack % parts, pa.int32()), pack=(pack, pa.int64()), first=(-1, pa.int32()))
@@ -369,7 +383,7 @@ def _arrays(table: pa.Table, kinds: dict) -> dict[str, list[np.ndarray]]:
 
 
 def _answers(table: pa.Table, prior_words: float) -> pa.Table:
-    """For each pack's pairs in one part: the first word's count, and log10 of how likely the second follows.
+    """For each pack's pairs in one part: the first word's count, and the pair's own share of what follows it.
 
     Rows about texts pass unchanged.
     """
@@ -379,28 +393,24 @@ def _answers(table: pa.Table, prior_words: float) -> pa.Table:
     if not table.num_rows:
         return _with_nulls(passed)
     blocks = _arrays(table, _PAIRS)
-    heads, sizes, given, second, prior, learned = (
-        np.concatenate(blocks[name]) for name in ("heads", "sizes", "head_totals", "seconds", "priors", "learned")
+    heads, sizes, given, second, learned = (
+        np.concatenate(blocks[name]) for name in ("heads", "sizes", "head_totals", "seconds", "learned")
     )
-    prior = 10 ** (-(prior / STEPS))
     words, at, node = np.unique(heads, return_index=True, return_inverse=True)
     node = np.repeat(node, sizes)
     # a word without a given count has all its pairs here, so they tell it
     totals = np.where(given[at] >= 0, given[at], np.bincount(node, learned, len(words)).astype(np.int64))
     some = np.flatnonzero(learned)
-    keys, at, inverse = np.unique(
-        node[some].astype(np.uint64) << np.uint64(32) | second[some], return_index=True, return_inverse=True
-    )
+    keys, inverse = np.unique(node[some].astype(np.uint64) << np.uint64(32) | second[some], return_inverse=True)
     trie = PairTrie(
         words, totals, (keys >> np.uint64(32)).astype(np.int64), keys & np.uint64(0xFFFFFFFF),
-        np.bincount(inverse, learned[some], len(keys)), prior[some][at], prior_words,
+        np.bincount(inverse, learned[some], len(keys)), prior_words,
     )
     first, start, found = np.repeat(heads, sizes), 0, {name: [] for name in _ANSWERS}
     for seconds in blocks["seconds"]:
         end = start + len(seconds)
-        total, score = trie.look_up(first[start:end], seconds.astype(np.uint64), prior[start:end])
-        found["totals"].append(packed(total, _ANSWERS["totals"]))
-        found["scores"].append(packed(quantised(score), _ANSWERS["scores"]))
+        for name, values in zip(_ANSWERS, trie.look_up(first[start:end], seconds.astype(np.uint64))):
+            found[name].append(packed(values, _ANSWERS[name]))
         start = end
     answered = table.select(["pack", "first"])
     for name in _ANSWERS:
@@ -416,17 +426,25 @@ def _with_nulls(table: pa.Table) -> pa.Table:
     return table.select(["pack", "first", *_ANSWERS, *_TEXTS])
 
 
-def _added(table: pa.Table) -> pa.Table:
-    """The sums of each text in a pack over its pairs."""
+def _added(table: pa.Table, prior_words: float, weight: float) -> pa.Table:
+    """The sums of each text in a pack over its pairs.
+
+    ``weight`` is what all words' counts, with half a count added, sum up to.
+    """
     table = table.sort_by("first")
     pack = _arrays(table.slice(0, 1), _TEXTS) if table.column("first")[0].as_py() < 0 else None
-    total, score = (np.concatenate(a or [np.zeros(0)]) for a in _arrays(table.slice(1), _ANSWERS).values())
+    total, share = (np.concatenate(a or [np.zeros(0)]) for a in _arrays(table.slice(1), _ANSWERS).values())
     if pack is None or int(pack["places"][0].max()) + 1 != len(total):
         raise RuntimeError("The documents came in another order when a task was repeated; store them before scoring.")
     (place,), (docs,), (lengths,) = pack.values()
     cuts = np.cumsum(lengths, dtype=np.int64) - lengths
-    add = lambda values: np.add.reduceat(values[place], cuts)
+    add = lambda values: np.add.reduceat(values, cuts)
+    total, share = total[place], share[place]
+    # a pair's second word begins the next pair; the last pair of a text leads back to the first
+    after = np.roll(total, -1)
+    after[cuts + lengths - 1] = total[cuts]
+    score = log_probabilities(share, total, (after + 0.5) / weight, prior_words)
     return pa.Table.from_pydict({
         "doc_id": docs, "n_tokens": lengths.astype(np.int64), "n_known": add((total > 0).astype(np.int64)),
-        "base": add(np.log10(total + 0.5)), "score": add(score / -STEPS),
+        "base": add(np.log10(total + 0.5)), "score": add(score),
     })

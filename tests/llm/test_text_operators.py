@@ -201,25 +201,24 @@ def test_language_model_matches_a_plain_one(spark, docs, rows, frequent_words):
         base = sum(math.log10((count[w] + 0.5) / (total + 0.5 * (len(count) + 1))) for w in words)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(count[w] > 0 for w in words), total)
         assert r["base_score"] == pytest.approx(base)
-    if frequent_words > len(count):
-        follows = Counter()
-        for words, h in zip(tokenised, held):
-            follows.update([] if h else zip([b"", *words], words))
-        alone = lambda w: (count[w] + 0.5) / (total + 0.5 * (len(count) + 1))
-        added = lambda w: language_model.PRIOR_WORDS * (count[w] + 1) ** language_model.GROWTH
-        for i, words in enumerate(tokenised):
-            score = sum(math.log10((follows[v, w] + added(v) * alone(w)) / (count[v] + added(v)))
-                        for v, w in zip([b"", *words], words))
-            assert found[i]["score"] == pytest.approx(score, abs=len(words) / language_model.STEPS)
+    follows = Counter()
+    for words, h in zip(tokenised, held):
+        follows.update([] if h else zip([b"", *words], words))
+    alone = lambda w: (count[w] + 0.5) / (total + 0.5 * (len(count) + 1))
+    added = lambda w: language_model.PRIOR_WORDS * (count[w] + 1) ** language_model.GROWTH
+    for i, words in enumerate(tokenised):
+        score = sum(math.log10((follows[v, w] + added(v) * alone(w)) / (count[v] + added(v)))
+                    for v, w in zip([b"", *words], words))
+        assert found[i]["score"] == pytest.approx(score, abs=len(words) / language_model.STEPS)
 
 
 def test_probabilities_after_a_word_sum_to_one():
     prior = np.array([0.5, 0.25, 0.125, 0.125])
     heads, second = np.array([7, 9], np.uint64), np.array([0, 2, 1], np.uint64)
-    trie = language_model.PairTrie(
-        heads, np.array([4, 5]), np.array([0, 0, 1]), second, np.array([3.0, 1.0, 5.0]), prior[[0, 2, 1]], 0.5)
+    trie = language_model.PairTrie(heads, np.array([4, 5]), np.array([0, 0, 1]), second, np.array([3.0, 1.0, 5.0]), 0.5)
     for word, total in ((7, 4), (8, 0), (9, 5)):
-        counts, scores = trie.look_up(np.full(4, word, np.uint64), np.arange(4, dtype=np.uint64), prior)
+        counts, shares = trie.look_up(np.full(4, word, np.uint64), np.arange(4, dtype=np.uint64))
+        scores = language_model.log_probabilities(shares, counts, prior, 0.5)
         assert set(counts) == {total} and (10**scores).sum() == pytest.approx(1, abs=2e-3)
 
 
