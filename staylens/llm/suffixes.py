@@ -7,7 +7,9 @@ windows choose equal places, so each repeated window contains two suffixes that
 begin alike.  Most begin like no other and are dropped by their hash.  Those
 left whose surroundings differ are range-partitioned by their leading bytes with
 sampled splitters and sorted; neighbours that begin alike are then compared in
-both directions, which gives the exact bytes that repeat.
+both directions, which gives the exact bytes that repeat.  Where very many begin
+alike, as with a common line, hashes of their windows are counted instead, so no
+task has to hold them all.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from staylens.session import workspace_dir
 LENGTH = 200
 # Places of a text that are hashed at once.
 CHUNK = 1 << 20
+# Different surroundings of suffixes that begin alike which one task compares, at about 7 KB each.
+GROUP_ROWS = 10_000
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _POWERS: dict[str, np.ndarray] = {}
@@ -93,11 +97,11 @@ def anchors(flat: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tupl
     return row[keep], place[keep], gram[keep], around[keep]
 
 
-def repeated_starts(contexts: list[bytes], left: np.ndarray, group: np.ndarray, length: int = LENGTH):
-    """First and last window start, counted back from each suffix, that another of its group shares.
+def window_codes(contexts: list[bytes], left: np.ndarray, group: np.ndarray, length: int = LENGTH):
+    """Each window around some suffixes: the suffix's row, the window's start counted back from it, and a hash.
 
     ``contexts`` hold the bytes around suffixes that start at ``left``; suffixes
-    of a ``group`` begin alike.  Without a shared window the first is -1.
+    of a ``group`` begin alike.  Windows of a group with one hash are equal.
     """
     up, down = _powers()
     reach = length - length // 2
@@ -109,15 +113,23 @@ def repeated_starts(contexts: list[bytes], left: np.ndarray, group: np.ndarray,
     windows = (sums[:, length:] - sums[:, : reach + 1]) * down[: reach + 1]
     back = left[:, None] - np.arange(reach + 1)
     inside = (back >= 0) & (np.arange(reach + 1) + length <= size[:, None])
-    row = np.nonzero(inside)[0]
-    codes = mixed(windows[inside] + mixed(group[row] + mixed(back[inside].astype(np.uint64))))
+    row, back = np.nonzero(inside)[0], back[inside]
+    return row, back, mixed(windows[inside] + mixed(group[row] + mixed(back.astype(np.uint64))))
+
+
+def repeated_starts(contexts: list[bytes], left: np.ndarray, group: np.ndarray, length: int = LENGTH):
+    """First and last window start, counted back from each suffix, that another of its group shares.
+
+    Takes what ``window_codes`` does.  Without a shared window the first is -1.
+    """
+    row, back, codes = window_codes(contexts, left, group, length)
     order = np.argsort(codes, kind="stable")
     same = codes[order][1:] == codes[order][:-1]
     shared = np.zeros(len(codes), bool)
     shared[order[1:][same]] = shared[order[:-1][same]] = True
-    first, last = np.full(len(contexts), -1), np.full(len(contexts), reach + 1)
-    np.maximum.at(first, row[shared], back[inside][shared])
-    np.minimum.at(last, row[shared], back[inside][shared])
+    first, last = np.full(len(contexts), -1), np.full(len(contexts), length)
+    np.maximum.at(first, row[shared], back[shared])
+    np.minimum.at(last, row[shared], back[shared])
     return first, last
 
 
@@ -146,11 +158,13 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(kept)
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Byte spans covered by strings of ``length`` bytes that start anywhere else too.
 
     Returns ``doc_id``, ``text_key`` (a hash of the text) and ``spans``, a list
-    of ``first`` and ``end`` that may overlap.  Texts are UTF-8 bytes.
+    of ``first`` and ``end`` that may overlap.  Texts are UTF-8 bytes.  Up to
+    ``group_rows`` surroundings of suffixes that begin alike are compared in one
+    task; the windows of larger groups are counted over all tasks.
     """
     folder = workspace_dir(docs.sparkSession, "suffixes", uuid.uuid4().hex)
     id_kind = docs.schema["doc_id"].dataType.simpleString()
@@ -173,15 +187,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             new_around = new_gram | np.r_[True, around[1:] != around[:-1]]
             by_gram, by_around = np.cumsum(new_gram) - 1, np.cumsum(new_around) - 1
             whole = np.bincount(by_around)[by_around] > 1
-            several = np.bincount(by_gram[new_around])[by_gram] > 1
+            different = np.bincount(by_gram[new_around])[by_gram]
+            several = different > 1
             keep = whole | several
             out = table.append_column("whole", pa.array(whole)).append_column("sample", pa.array(several & new_around))
+            out = out.append_column("large", pa.array(different > group_rows))
             yield from out.filter(pa.array(keep)).combine_chunks().to_batches()
 
     schema = f"doc_id {id_kind}, text_key long, place int, gram long, around long"
     chosen = _stored(
         rows.mapInArrow(choose, schema).repartition("gram").sortWithinPartitions("gram", "around")
-        .mapInArrow(repeated, schema + ", whole boolean, sample boolean"),
+        .mapInArrow(repeated, schema + ", whole boolean, sample boolean, large boolean"),
         folder, "chosen",
     )
 
@@ -191,21 +207,21 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             found = batch.column("found")
             row = found.value_parent_indices().to_numpy() if hasattr(found, "value_parent_indices") else np.repeat(
                 np.arange(len(found)), found.value_lengths().to_numpy(zero_copy_only=False))
-            place, gram, around = (a.to_numpy() for a in found.flatten().flatten())
+            place, gram, around, large = (a.to_numpy(zero_copy_only=False) for a in found.flatten().flatten())
             begin, end = np.maximum(0, place - reach), np.minimum(np.diff(offsets)[row], place + length)
             data, at = flat.tobytes(), offsets[row]
             yield pa.RecordBatch.from_pydict({
-                "gram": gram, "around": around, "at": (place - begin).astype(np.int32),
+                "gram": gram, "around": around, "large": large, "at": (place - begin).astype(np.int32),
                 "bytes": pa.array([data[a:b] for a, b in zip((at + begin).tolist(), (at + end).tolist())], pa.binary()),
             })
 
     samples = chosen.where("sample").groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("place", "gram", "around")).alias("found")
+        F.collect_set(F.struct("place", "gram", "around", "large")).alias("found")
     )
     same_row = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
     contexts = _stored(
         rows.join(samples, same_row(rows, samples)).select("text", "found")
-        .mapInArrow(surround, "gram long, around long, at int, bytes binary"),
+        .mapInArrow(surround, "gram long, around long, large boolean, at int, bytes binary"),
         folder, "contexts",
     )
 
@@ -221,12 +237,32 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 "first": first[some].astype(np.int32), "last": last[some].astype(np.int32),
             })
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, back, codes = window_codes(
+                batch.column("bytes").to_pylist(), batch.column("at").to_numpy(),
+                batch.column("gram").to_numpy().view(np.uint64), length,
+            )
+            yield pa.RecordBatch.from_pydict({
+                "gram": batch.column("gram").take(pa.array(row)), "around": batch.column("around").take(pa.array(row)),
+                "back": back.astype(np.int32), "code": codes.view(np.int64),
+            })
+
     # Suffixes that begin alike fall in one range, since the splitters are their leading bytes.
     lead = F.expr(f"substring(bytes, at + 1, {length // 2})")
-    shared = (
-        contexts.withColumn("lead", lead).repartitionByRange("lead").sortWithinPartitions("lead", "gram")
+    compared = (
+        contexts.where("not large").withColumn("lead", lead).repartitionByRange("lead").sortWithinPartitions("lead", "gram")
         .select("gram", "around", "at", "bytes").mapInArrow(compare, "gram long, around long, first int, last int")
-        .groupBy("gram", "around").agg(F.max("first").alias("first"), F.min("last").alias("last"))
+    )
+    windows = contexts.where("large").select("gram", "around", "at", "bytes").mapInArrow(
+        hashed, "gram long, around long, back int, code long"
+    )
+    # the count adds up before its shuffle, and the join passes a common window's rows one by one
+    counted = windows.join(windows.groupBy("code").count().where("count > 1").select("code"), "code", "left_semi").select(
+        "gram", "around", F.col("back").alias("first"), F.col("back").alias("last")
+    )
+    shared = compared.unionByName(counted).groupBy("gram", "around").agg(
+        F.max("first").alias("first"), F.min("last").alias("last")
     )
     place = F.col("place")
     # around a suffix whose surroundings repeat as a whole, every window does
@@ -239,16 +275,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Every document without the bytes that repeated strings of ``length`` bytes cover.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept``, the bytes left in order; they may part a character.  All copies of
     a string go, the first included, and matches may lie in one document and
     overlap.  Null is an empty text.  Repeated rows are copies of each other.
+    ``group_rows`` bounds what one task compares, and doesn't change the result.
     """
     id_kind = docs.schema["doc_id"].dataType.simpleString()
-    spans = repeated_spans(docs, length).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "spans")
+    spans = repeated_spans(docs, length, group_rows).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

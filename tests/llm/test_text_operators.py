@@ -93,10 +93,17 @@ def test_chains_of_segments_lose_no_link(spark, distance):
     assert label == parent
 
 
-def test_repeated_bytes_match_brute_force(docs, rows):
-    data = [(t or "").encode() for _, t in rows]
+@pytest.mark.parametrize("group_rows", [suffixes.GROUP_ROWS, 2])
+def test_repeated_bytes_match_brute_force(spark, rows, group_rows):
+    rng = random.Random(13)
+    # one common line among different texts, some of which also share what stands beside it
+    line, beside = sentence(rng, 20), [sentence(rng, 15) for _ in range(3)]
+    common = [f"{sentence(rng, 30)} {rng.choice(beside)}\n{line}\n{rng.choice(beside)} {sentence(rng, 30)}" for _ in range(12)]
+    common += [f"{sentence(rng, 40)}\n{line}\n{sentence(rng, 40)}" for _ in range(12)]
+    data = [(t or "").encode() for t in [*(t for _, t in rows), *common]]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
-    found = by_id(suffixes.remove_repeated_bytes(docs))
+    docs = spark.createDataFrame([*rows, *enumerate(common, len(rows))], "doc_id long, text string")
+    found = by_id(suffixes.remove_repeated_bytes(docs, group_rows=group_rows))
     for i, d in enumerate(data):
         gone = {p for s in range(len(d) - 199) if seen[d[s : s + 200]] > 1 for p in range(s, s + 200)}
         assert found[i]["n_bytes"] == len(d) and found[i]["n_removed"] == len(gone)
