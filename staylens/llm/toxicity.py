@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.text import hashed_sample, slices, texts
+from staylens.session import checkpoint_root
 
 WINDOW, STRIDE = 24, 16
 HIDDEN, WIDTH, BUCKETS = 8, 6, 1 << 15
 # Labelled documents of either class that a model is fitted on, and the length
-# up to which they are used: short texts say more about which words matter.
+# up to which they are preferred: short texts say more about which words matter.
 FIT_ROWS, FIT_CHARS = 2_000, 4_000
+# Longer texts that a class with too few short ones gets at least, if need be in part.
+LONG_ROWS = 50
 PASSES = 6
 
 # Letters of any script and digits are kept, A-Z in lower case; the rest parts words.
@@ -336,26 +339,48 @@ def fit(rows: list[bytes], y: np.ndarray, share: float) -> ToxicityModel:
     return ToxicityModel(net, max(float(beta[0]), 0.05), float(beta[1]))
 
 
+def _drawn(sized: DataFrame, fit_rows: int, fit_chars: int) -> DataFrame:
+    """The documents of one class to fit on, and the characters that each has ``room`` for."""
+    short = sized.where(F.col("size") <= fit_chars)
+    missing = fit_rows - short.count()
+    drawn = hashed_sample(short, "doc_id", fit_rows).withColumn("room", F.lit(fit_chars))
+    if missing <= 0:
+        return drawn.drop("size")
+    longer = sized.where(F.col("size") > fit_chars).orderBy("size", "doc_id").limit(missing)
+    held = np.cumsum([r["size"] for r in longer.select("size").collect()], dtype=np.int64)
+    whole = int((held <= missing * fit_chars).sum())
+    taken = max(whole, min(len(held), missing, LONG_ROWS))
+    room = F.col("size") if taken == whole else F.lit(missing * fit_chars // taken)
+    return drawn.unionByName(longer.orderBy("size", "doc_id").limit(taken).withColumn("room", room)).drop("size")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, fit_chars: int = FIT_CHARS) -> ToxicityModel:
     """Fit a toxicity model on labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic`` (0 or 1; other values are left out).  Of either class about
-    ``fit_rows`` documents are drawn by their hashed ids, and those of up to
-    ``fit_chars`` characters used, so what reaches the driver is bounded.  With fewer
-    than five texts of a class every document scores the share of toxic labels.
+    ``fit_rows`` documents of up to ``fit_chars`` characters are drawn by their
+    hashed ids.  A class with fewer is filled up with longer ones, the shortest
+    first, so what reaches the driver is bounded.  With fewer than five texts of
+    a class every document scores the share of toxic labels.
     """
+    checkpoint_root(docs.sparkSession)
     clean = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     )
     counts = {r["toxic"]: r["n"] for r in clean.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    drawn = [hashed_sample(clean.where(F.col("toxic") == k), "doc_id", fit_rows) for k in (0, 1)]
+    sizes = docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("size")).where("size is not null")
+    sized = clean.join(sizes, "doc_id").checkpoint()
+    drawn = [_drawn(sized.where(F.col("toxic") == k), fit_rows, fit_chars) for k in (0, 1)]
     # the broadcast side has about 2 * fit_rows rows
-    found = docs.select("doc_id", "text").where(F.length("text") <= fit_chars).join(
+    found = docs.select("doc_id", "text").where("text is not null").join(
         F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id"
     )
-    sample = found.toPandas().sort_values(["doc_id", "text"], kind="stable")
+    # of a text that is too long, a piece from anywhere
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - F.col("room"), F.lit(0)) + 1) + 1
+    piece = F.col("text").substr(start.cast("int"), F.col("room").cast("int"))
+    sample = found.select("doc_id", piece.alias("text"), "toxic").toPandas().sort_values(["doc_id", "text"], kind="stable")
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return fit([t.encode() for t in sample["text"]], sample["toxic"].to_numpy(np.float32), share)
 

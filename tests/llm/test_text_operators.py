@@ -313,6 +313,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert scored.count() == 302 and accuracy(scored, labels, "toxic") > 0.95
 
 
+def test_toxicity_learns_from_long_texts_if_short_ones_are_few(spark):
+    # "grumbleworth" is a made-up insult
+    docs, labels = labelled(spark, lambda rng, t: f"{t} grumbleworth {t}", "toxic")
+    assert docs.where("length(text) <= 20").count() <= 2
+    model = toxicity.fit_toxicity(docs, labels.where("doc_id % 3 > 0"), fit_chars=20)
+    assert model.network is not None
+    scores = model.score([b"amber birch cedar grumbleworth delta ember", b"amber birch cedar delta ember"])
+    assert scores[0] > scores[1]
+
+
 def test_models_without_labels_give_a_constant(spark, docs):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r["score"] for r in quality.score_quality(docs, quality.fit_quality(docs, none)).collect()} == {0.5}
