@@ -1,11 +1,10 @@
 """Removing runs of lines that stand in the corpus already.
 
-Winnowing picks the lines to compare.  At every line, the shortest run that
-begins there and holds enough words forms a window, and so does the shortest
-that ends there.  The window's smallest line hash marks its fingerprint.  Two
-places with the same long run have the same windows and so the same
-fingerprints, and each line of the run lies in one of these windows, the last
-ones too.  The first place keeps its lines, later ones lose theirs.
+At every line, the shortest run that begins there and holds enough words forms
+a window, and so does the shortest that ends there.  Windows are compared by a
+hash of all their lines.  Two places with the same long run have the same
+windows, and each line of the run lies in one of them.  The first place keeps
+its lines, later ones lose theirs.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ from staylens.session import checkpoint_root
 MIN_WORDS = 50
 
 
-def windows(text: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, int]]:
-    """Fingerprint, hash of the whole run, first line and end line of each window.
+def windows(text: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
+    """Hash, first line and end line of each window.
 
     Blank lines are passed over, and blanks around a line don't count.
     """
@@ -46,12 +45,8 @@ def windows(text: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int
             spans[start - 1, end] = None
     found = []
     for start, end in spans:
-        run = digests[start:end]
-        found.append((
-            int.from_bytes(min(run), "big", signed=True),
-            xxhash.xxh64_intdigest(b"".join(run)) - (1 << 63),
-            lines[start][0], lines[end - 1][0] + 1,
-        ))
+        run = xxhash.xxh64_intdigest(b"".join(digests[start:end])) - (1 << 63)
+        found.append((run, lines[start][0], lines[end - 1][0] + 1))
     return found
 
 
@@ -71,22 +66,22 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         for batch in slices(batches):
             found = [windows(text, min_words) for text in texts(batch.column("text"))]
             row = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            parts = list(zip(*(w for f in found for w in f))) or [()] * 4
+            parts = list(zip(*(w for f in found for w in f))) or [()] * 3
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), batch.column("text_key").take(pa.array(row)),
-                 *(pa.array(p, kind) for p, kind in zip(parts, (pa.int64(), pa.int64(), pa.int32(), pa.int32())))],
-                names=["doc_id", "text_key", "mark", "run", "first_line", "end_line"],
+                 *(pa.array(p, kind) for p, kind in zip(parts, (pa.int64(), pa.int32(), pa.int32())))],
+                names=["doc_id", "text_key", "run", "first_line", "end_line"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     # kept: it is read twice, and takes a few bytes where the texts take hundreds
     marked = docs.select("doc_id", "text", _identity().alias("text_key")).mapInArrow(
-        mark, f"doc_id {kind}, text_key long, mark long, run long, first_line int, end_line int"
+        mark, f"doc_id {kind}, text_key long, run long, first_line int, end_line int"
     ).checkpoint()
     place = F.struct("doc_id", "first_line")
-    firsts = marked.groupBy("mark", "run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    firsts = marked.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     return (
-        marked.join(firsts.where(~F.col("first").eqNullSafe(F.col("last"))), ["mark", "run"])
+        marked.join(firsts.where(~F.col("first").eqNullSafe(F.col("last"))), "run")
         .where(~F.struct("doc_id", "first_line").eqNullSafe(F.col("first")))
         .select("doc_id", "text_key", "first_line", "end_line")
     )
