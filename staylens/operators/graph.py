@@ -1,4 +1,4 @@
-"""Connected components by iterative minimum-label propagation."""
+"""Connected components by contracting edges."""
 
 from __future__ import annotations
 
@@ -8,45 +8,33 @@ from pyspark.sql import functions as F
 from staylens.session import checkpoint_root
 
 
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, vertex: str = "id", max_iterations: int | None = None
-) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id") -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` has a column ``vertex``; ``edges`` has columns ``src`` and
-    ``dst`` (undirected).  Each round every vertex takes the smallest label
-    among itself and its neighbours; the rounds repeat until no label changes,
-    which takes at most the component diameter plus one rounds.  Rounds are
-    not capped unless ``max_iterations`` is given, and then a run that has
-    not converged raises instead of returning partial labels.  Each round's
-    labels are checkpointed to the shared checkpoint folder, so lineage stays
+    ``dst`` (undirected), which are such vertices or null.  Each round merges
+    every vertex that has a smaller neighbour into the smallest one, and the
+    edges move along.  Edges shrink to nothing in a number of rounds that grows
+    with the logarithm of the longest chain, not with its length.  Each round's
+    tables are checkpointed to the shared checkpoint folder, so lineage stays
     short and a lost executor recomputes one round only.
     Output: ``vertex``, ``component``.
     """
     checkpoint_root(vertices.sparkSession)
-    both_ways = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
-    labels = vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label")).checkpoint()
-    rounds = 0
-    while True:
-        if max_iterations is not None and rounds >= max_iterations:
-            raise RuntimeError(f"labels still changing after {max_iterations} rounds")
-        rounds += 1
-        offered = both_ways.join(labels.withColumnRenamed("v", "src"), "src").select(
-            F.col("dst").alias("v"), "label"
+    labels = vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label"))
+    left = edges.select("src", "dst").where("src != dst").distinct().checkpoint()
+    while not left.isEmpty():
+        both_ways = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        merged = (
+            both_ways.groupBy("src").agg(F.min("dst").alias("to")).where(F.col("to") < F.col("src")).checkpoint()
         )
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("v")
-            .agg(F.min("label").alias("label"))
-            .join(labels.select("v"), "v", "left_semi")
-            .checkpoint()
+        step = lambda name: merged.select(F.col("src").alias(name), F.col("to").alias(f"{name}_to"))
+        labels = labels.join(step("label"), "label", "left").select(
+            "v", F.coalesce("label_to", "label").alias("label")
+        ).checkpoint()
+        left = (
+            left.join(step("src"), "src", "left").join(step("dst"), "dst", "left")
+            .select(F.coalesce("src_to", "src").alias("src"), F.coalesce("dst_to", "dst").alias("dst"))
+            .where("src != dst").distinct().checkpoint()
         )
-        changed = updated.join(
-            labels.withColumnRenamed("label", "old"), "v"
-        ).where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
     return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
