@@ -2,7 +2,7 @@
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``source`` and others),
 ``labels`` (``doc_id``, ``quality``, ``toxic``) and ``benchmark`` (``item_id``,
-``text``) as Parquet.  Models learn from some labels and are scored on all
+``text``) as Parquet, and ``embeddings`` (``vec_id``, ``embedding``, ``label``).  Models learn from some labels and are scored on all
 documents, so results say which documents were held out.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.decontamination import find_passages
+from staylens.llm.embeddings import duplicate_embeddings
 from staylens.llm.language_model import score_documents
 from staylens.llm.lines import remove_repeated_lines
 from staylens.llm.mixing import mix_sources
@@ -109,3 +110,9 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document repeated 200-byte strings cover, and a digest of what is left."""
     found = remove_repeated_bytes(read(spark, source_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many near duplicates each vector has within its label, and which one of each group to keep."""
+    found = duplicate_embeddings(read(spark, source_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
