@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.text import WORD
+from staylens.llm.text import WORD, unused
 from staylens.session import checkpoint_root
 
 # Source weights, dealt in the order of the sources' names and then again.
@@ -56,9 +56,8 @@ def source_targets(
     after = filling.rowsBetween(0, Window.unboundedFollowing)
     level = (F.col("total") - F.coalesce(F.sum("most").over(before), F.lit(0))) / F.sum("weight").over(after)
     levels = limits.withColumn("level", level)
-    chosen = F.min_by(
-        "level", F.when(F.col("level") <= F.col("full_at"), F.col("full_at"))
-    ).over(everything)
+    # Sources further on would take no more than this level, so it is the greatest that keeps within its source.
+    chosen = F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything)
     return levels.select(
         "source", "source_size",
         F.least(F.col("most").cast("double"), F.coalesce(chosen, F.lit(0.0)) * F.col("weight")).alias("target"),
@@ -79,40 +78,34 @@ def mix_sources(
     same mix.  Rows that share an id are taken one after the other.
     """
     checkpoint_root(docs.sparkSession)
-    key = F.xxhash64(F.lit(seed), "doc_id")
-    sized = docs.drop("size", "source_size", "target", "taken").withColumns({
+    own = docs.drop("size", "source_size", "target", "taken")
+    name, key, part, begin = unused(own, "source_name", "key", "range", "range_start")
+    hashed = F.xxhash64(F.lit(seed), "doc_id")
+    sized = own.withColumns({
         "size": word_count("text"),
-        "_source": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
-        "_key": key,
-        "_range": F.shiftrightunsigned(key, 64 - RANGE_BITS),
+        name: F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
+        key: hashed,
+        part: F.shiftrightunsigned(hashed, 64 - RANGE_BITS),
     })
     # one short row per source and range, kept so that the texts are counted once for it
-    ranges = sized.groupBy("_source", "_range").agg(F.sum("size").alias("range_size")).checkpoint()
-    sizes = ranges.groupBy("_source").agg(F.sum("range_size").alias("source_size")).select(
-        F.when(F.col("_source") != "", F.substring("_source", 2, 1 << 30)).alias("source"), "source_size"
+    ranges = sized.groupBy(name, part).agg(F.sum("size").alias("range_size")).checkpoint()
+    sizes = ranges.groupBy(name).agg(F.sum("range_size").alias("source_size")).select(
+        F.when(F.col(name) != "", F.substring(name, 2, 1 << 30)).alias("source"), "source_size"
     )
     targets = source_targets(sizes, weights, most_epochs).select(
-        F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("_source"), "source_size", "target"
+        F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias(name), "source_size", "target"
     )
-    earlier = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(name).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.select(
-        "_source", "_range", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias("_start")
-    ).join(targets, "_source")
-    within = Window.partitionBy("_source", "_range").orderBy("_key", "doc_id", "size").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+        name, part, F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias(begin)
+    ).join(targets, name)
+    within = Window.partitionBy(name, part).orderBy(key, "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budget = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
-    start = F.col("_start") + F.coalesce(F.sum("size").over(within), F.lit(0))
-    return (
-        sized.join(starts, ["_source", "_range"])
-        .withColumn("_before", start)
-        .withColumn(
-            "taken",
-            (epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", budget - F.col("_before")))).cast("long"),
-        )
-        .select(*[c for c in docs.columns if c not in ("size", "source_size", "target", "taken")],
-                "size", "source_size", "target", "taken")
+    before = F.col(begin) + F.coalesce(F.sum("size").over(within), F.lit(0))
+    taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", budget - before))
+    return sized.join(starts, [name, part]).withColumn("taken", taken.cast("long")).select(
+        *own.columns, "size", "source_size", "target", "taken"
     )
 
 

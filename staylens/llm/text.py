@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,12 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores added until no column of ``df`` has them."""
+    taken = {c.lower() for c in df.columns}
+    return [next(n for n in (name + "_" * i for i in count()) if n.lower() not in taken) for name in names]
+
+
 def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """About ``size`` rows, chosen by their hashed keys; all rows if there are no more."""
     total = rows.count()

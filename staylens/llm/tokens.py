@@ -9,6 +9,7 @@ the sections they overlap.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,6 +23,9 @@ from staylens.llm.text import slices, utf8
 # How the byte-level vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern gives up on far longer runs of blanks, so runs from this length on are encoded apart from the rest.
+BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 @cache
 def encoder(ranks: bytes, pattern: str = PATTERN) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -32,6 +36,21 @@ def encoder(ranks: bytes, pattern: str = PATTERN) -> tuple[tiktoken.Encoding, np
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={}), size
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> Iterator[list[int]]:
+    """The tokens of a text, in parts.
+
+    The pattern parts a run of blanks from what stands before it, and from its own
+    last blank if more text follows.  Cutting there changes no token.
+    """
+    start = 0
+    for run in BLANKS.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        yield encoding.encode_ordinary(text[start : run.start()])
+        yield encoding._encode_single_piece(text[run.start() : end])
+        start = end
+    yield encoding.encode_ordinary(text[start:])
+
+
 def lines(flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where sections start in texts that lie end to end: each text, and each line after a line break."""
     after = np.flatnonzero(flat == 10) + 1
@@ -79,7 +98,7 @@ def count_tokens(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataF
         encoding, size = encoder(vocabulary.value, pattern)
         for batch in slices(batches):
             flat, offsets = utf8(batch.column("text"))
-            encoded = [encoding.encode_ordinary(text) for text in batch.column("text").to_pylist() if text]
+            encoded = [part for text in batch.column("text").to_pylist() if text for part in encode(encoding, text)]
             ends = np.cumsum(size[np.concatenate([np.zeros(0, np.int64), *map(np.asarray, encoded)]).astype(np.int64)])
             filled = np.flatnonzero(np.diff(offsets))
             starts = lines(flat, offsets) if len(filled) else np.zeros(0, np.int64)

@@ -164,6 +164,37 @@ def test_targets_stop_at_three_times_a_source(spark):
     assert found == {"a": 3.0, "c": 30.0, None: 267.0, "b": 800.0}
 
 
+def poured(sizes, weights=(1, 2, 3), most=3):
+    """Targets by sharing out what is left among the sources that aren't full, until none is above its limit."""
+    weight = {name: weights[i % len(weights)] for i, name in enumerate(sorted(sizes))}
+    full = {}
+    while True:
+        left, rest = sum(sizes.values()) - sum(full.values()), sum(w for n, w in weight.items() if n not in full)
+        shares = {n: left * w / rest for n, w in weight.items() if n not in full} if rest else {}
+        above = {n: most * sizes[n] for n, share in shares.items() if share > most * sizes[n]}
+        if not above:
+            return full | shares
+        full |= above
+
+
+def test_targets_match_plain_sharing_also_on_ties(spark):
+    rng = random.Random(8)
+    cases = [[100, 200, 300, 100], [10, 20], [0, 5, 0], [7], [0, 0]]
+    cases += [[rng.choice([0, 1, 10, 20, 30, rng.randrange(1000)]) for _ in range(rng.randrange(1, 8))] for _ in range(12)]
+    for case in cases:
+        sizes = dict(zip("abcdefgh", case))
+        found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"))
+        assert {r["source"]: r["target"] for r in found.collect()} == pytest.approx(poured(sizes))
+
+
+def test_mix_keeps_columns_that_sound_like_its_own(spark):
+    data = [(i, "a b c", "s", "k", "r") for i in range(4)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string, key string, Range string")
+    out = mixing.mix_sources(docs)
+    assert out.columns == [*docs.columns, "size", "source_size", "target", "taken"]
+    assert {(r["key"], r["Range"], r["taken"]) for r in out.collect()} == {("k", "r", 3)}
+
+
 def test_edited_passages_are_found(spark):
     rng = random.Random(3)
     items = [(i, sentence(rng, 30)) for i in range(20)] + [(20, ""), (21, None), (22, "short"), (23, None)]
@@ -274,6 +305,17 @@ def test_tokens_of_lines_add_up(docs, rows):
     assert tokens.owners(np.array([3, 9, 11]), np.array([0, 4, 8, 10])).tolist() == [0, 1, 2]
 
 
+def test_long_runs_of_blanks_change_no_token():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding, _ = tokens.encoder(file.read())
+    whole = lambda text: [t for part in tokens.encode(encoding, text) for t in part]
+    for blank in (" ", "\n", "\t ", "\u3000"):
+        run = blank * 12000
+        for text in (run, f"a{run}", f"{run}b", f"a b{run}'s c{run}\n{run}é"):
+            assert whole(text) == encoding.encode_ordinary(text)
+    assert encoding.decode(whole(f"a{' ' * 5_000_000}b")) == f"a{' ' * 5_000_000}b"
+
+
 def labelled(spark, spoil, column):
     rng = random.Random(5)
     texts, labels = [], []
@@ -352,3 +394,17 @@ def test_pipeline_on_the_sample(spark, data_root):
     assert out.columns == [*docs.columns, "epoch", "words"]
     assert out.select("doc_id", "epoch").distinct().count() == out.count() > 0
     assert len(corpus_pipeline.STAGES) == 5
+
+
+def test_pipeline_with_clashing_columns_and_empty_tables(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{source}/documents.parquet").limit(60)
+    odd = docs.withColumns({name: F.lit("own") for name in ("score", "epoch", "words", "size")})
+    for name, frame in (("odd", odd), ("none", odd.limit(0))):
+        frame.write.parquet(f"{scratch}/{name}/documents.parquet")
+        for table in ("labels", "benchmark"):
+            spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{scratch}/{name}/{table}.parquet")
+        out = corpus_pipeline.run(spark, f"{scratch}/{name}")
+        assert out.columns == [*docs.columns, "score", "size", "epoch", "words"]
+        rows = out.collect()
+        assert {(r["score"], r["size"]) for r in rows} == ({("own", "own")} if name == "odd" else set())
