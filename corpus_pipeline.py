@@ -8,6 +8,7 @@ the last adds which reading of a document a row is.  ``run`` applies them all.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,22 @@ from staylens.llm.mixing import mix_sources, mixed_texts
 from staylens.llm.quality import score_quality
 from staylens.llm.queries import THRESHOLD, quality_model, read
 from staylens.llm.simhash import near_duplicates
+from staylens.llm.text import unused
 from staylens.session import workspace_dir
 from staylens.sources.files import remove_tree
 
 
+def _beside_own(docs: DataFrame, added: tuple[str, ...], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A step's result in which columns that the step adds don't replace the documents' own ones of these names."""
+    own = {name: unused(docs, f"own_{name}")[0] for name in docs.columns if name in added}
+    return step(docs.withColumnsRenamed(own)).drop(*own).withColumnsRenamed({new: name for name, new in own.items()})
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality_model(docs, read(spark, sf_dir, "labels"))
-    return score_quality(docs, model).where(F.col("score") >= THRESHOLD).select(docs.columns)
+    scored = _beside_own(docs, ("score",), lambda rows: score_quality(rows, model).where(F.col("score") >= THRESHOLD))
+    return scored.select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +58,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take or repeat documents so that each source gives its share of words.
 
-    Adds ``epoch`` (which reading of the document) and ``words`` (its length).
+    Adds ``epoch`` (which reading of the document) and ``words`` (its length); columns of these names are replaced.
     """
-    mixed = mixed_texts(mix_sources(docs)).withColumn("n_chars", F.length("text").cast("long"))
-    return mixed.select(*docs.columns, "epoch", "words")
+    added = ("size", "source_size", "target", "taken")
+    mixed = _beside_own(docs, added, lambda rows: mixed_texts(mix_sources(rows)))
+    mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
+    return mixed.select(*[c for c in docs.columns if c not in ("epoch", "words")], "epoch", "words")
 
 
 STAGES = [
