@@ -29,6 +29,7 @@ from staylens.sources import publish as _pub
 from staylens.sources.handover import read_handover_csv, write_handover_csv
 from staylens.sources.snapshot import parquet_sources, snapshot_tables
 from staylens.sources.tables import SourceTables
+from staylens.streaming.bookings import maintain_bookings
 
 
 def programme(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT_PARAMS) -> Programme:
@@ -38,6 +39,17 @@ def programme(spark: SparkSession, source_dir: str, params: ReportParams = DEFAU
     return Programme(spark, SourceTables(spark, source_dir), params)
 
 
+def maintained_programme(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT_PARAMS) -> Programme:
+    """The same run over the maintained bookings table, for jobs that run again and again.
+
+    Only change rows that came since the last job are merged; see
+    :mod:`staylens.streaming.bookings`.
+    """
+    size_shuffles(spark, source_dir)
+    current = maintain_bookings(spark, source_dir, params=params).current_bookings()
+    return Programme(spark, SourceTables(spark, source_dir), params, current=current)
+
+
 # ---------------------------------------------------------------- portfolio
 def live_hotels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live hotels with property code and city name."""
@@ -81,8 +93,8 @@ def contracted_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- revenue
 def bookings_current(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest version of every booking."""
-    return programme(spark, source_dir).bookings_current
+    """Job: bring the table of current bookings up to date and return it: the latest version of every booking."""
+    return maintain_bookings(spark, source_dir).current_bookings()
 
 
 def nightly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,10 +173,10 @@ def delivery_status_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted chance that each active subscription delivers its promise.
 
     Trains a logistic regression when called; the returned frame scores every
-    matched active subscription.  The merged bookings feed attribution and
-    both forecasts, so they are stored once before the features are built.
+    matched active subscription.  Attribution and both forecasts read the
+    maintained bookings table.
     """
-    return programme(spark, source_dir).with_stored_bookings().delivery_status_model
+    return maintained_programme(spark, source_dir).delivery_status_model
 
 
 def forecast_accuracy_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,7 +186,7 @@ def forecast_accuracy_by_city(spark: SparkSession, source_dir: str) -> DataFrame
 
 def delivery_model_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accuracy of the delivery model on its training and held-out rows."""
-    return programme(spark, source_dir).with_stored_bookings().delivery_model_quality
+    return maintained_programme(spark, source_dir).delivery_model_quality
 
 
 # ---------------------------------------------------------------- breakdowns and audits
@@ -417,7 +429,7 @@ def daily_take_report(
     computed once (bookings are read once) and reused by all three tables.
     """
     root = _out(spark, "published", source_dir, out_dir)
-    p = programme(spark, source_dir, params)
+    p = maintained_programme(spark, source_dir, params)
     days = p.subscription_days_detail.persist()
     try:
         _pub.publish(p.daily_take, root, "daily_take", params.as_of)
@@ -439,7 +451,7 @@ def delivery_report(
     read once however many subscriptions are active.
     """
     root = _out(spark, "published", source_dir, out_dir)
-    p = programme(spark, source_dir, params)
+    p = maintained_programme(spark, source_dir, params)
     _pub.publish(p.attributed_revenue, root, "attributed_revenue", params.as_of)
     # later stages read the published copies, which also cuts their lineage
     attributed = _pub.read_published(spark, root, "attributed_revenue", params.as_of)
@@ -464,7 +476,7 @@ def boost_report_publish(
     replaces only that date's partitions.
     """
     root = _out(spark, "published", source_dir, out_dir)
-    p = programme(spark, source_dir, params)
+    p = maintained_programme(spark, source_dir, params)
     days = p.subscription_days_detail.persist()
     contracts = p.current_contracts.persist()
     try:
@@ -515,7 +527,7 @@ def report_history(
 def hotel_daily_revenue_history(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: write nightly revenue per hotel over all recorded nights, for forecasts and models to read."""
     path = os.path.join(_out(spark, "history", source_dir, out_dir), "hotel_daily_revenue")
-    p = programme(spark, source_dir)
+    p = maintained_programme(spark, source_dir)
     _revenue.revenue_history(p.stay_bookings_current, p.geo_hotels, p.params).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -523,7 +535,7 @@ def hotel_daily_revenue_history(spark: SparkSession, source_dir: str, out_dir: s
 def renewals_by_delivery(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: store the delivery timeline, and count renewals by the status that subscriptions ended with."""
     path = os.path.join(_out(spark, "history", source_dir, out_dir), "delivery_timeline")
-    p = programme(spark, source_dir)
+    p = maintained_programme(spark, source_dir)
     p.delivery_timeline.write.mode("overwrite").parquet(path)
     return _outcomes.renewals_by_delivery(spark.read.parquet(path), p.t.subscriptions, p.params)
 
@@ -539,14 +551,14 @@ def _offer_inputs(p: Programme) -> tuple[DataFrame, DataFrame, DataFrame]:
 def offers_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: write fresh offers for every live hotel and rate in use."""
     path = os.path.join(_out(spark, "history", source_dir, out_dir), "offers")
-    p = programme(spark, source_dir)
+    p = maintained_programme(spark, source_dir)
     _offers.refreshed_offers(p.live_hotels, *_offer_inputs(p), p.params).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def offers_refresh_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far promised revenue is from what held-out enrolments earned."""
-    return _offers.offer_errors(*_offer_inputs(programme(spark, source_dir))[:2])
+    return _offers.offer_errors(*_offer_inputs(maintained_programme(spark, source_dir))[:2])
 
 
 def bookings_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -556,17 +568,14 @@ def bookings_quarantine(spark: SparkSession, source_dir: str, out_dir: str | Non
     lands in exactly one of the two tables.
     """
     root = _out(spark, "quality", source_dir, out_dir)
-    p = programme(spark, source_dir)
-    reasons = p.bookings_quarantine_reasons.persist()
-    try:
-        reasons.where(reasons["reason"].isNull()).select(*BOOKING_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(f"{root}/bookings_clean")
-        reasons.where(reasons["reason"].isNotNull()).select("id", "hotel_id", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{root}/bookings_quarantine")
-    finally:
-        reasons.unpersist()
+    p = maintained_programme(spark, source_dir)
+    reasons = p.bookings_quarantine_reasons
+    reasons.where(reasons["reason"].isNull()).select(*BOOKING_COLUMNS).write.mode("overwrite").parquet(
+        f"{root}/bookings_clean"
+    )
+    reasons.where(reasons["reason"].isNotNull()).select("id", "hotel_id", "reason").write.mode("overwrite").parquet(
+        f"{root}/bookings_quarantine"
+    )
     return spark.read.parquet(f"{root}/bookings_quarantine")
 
 

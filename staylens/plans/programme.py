@@ -23,7 +23,8 @@ class Programme:
     ``tables`` is any object with the source tables as attributes
     (:class:`staylens.sources.tables.SourceTables` or ``FrameTables``).
     ``current`` optionally gives the merged bookings (latest version of every
-    booking, all columns) instead of merging the change log again.
+    booking, all columns), such as the maintained table, instead of merging the
+    change log again.
     """
 
     def __init__(
@@ -38,19 +39,6 @@ class Programme:
         self.params = params
         self._current = current
 
-    def with_stored_bookings(self) -> Programme:
-        """The same run over a stored copy of the merged bookings.
-
-        The latest-version merge is the largest shuffle of a run.  A job whose
-        plans read it several times (the delivery model reads it for
-        attribution and for two forecasts) writes it once to the shared
-        checkpoint folder and reads the stored rows from then on, which also
-        cuts the lineage a lost executor would have to recompute.
-        """
-        checkpoint_root(self.spark)
-        stored = self.bookings_current.checkpoint(eager=True)
-        return Programme(self.spark, self.t, self.params, current=stored)
-
     # ----------------------------------------------------------------- portfolio
     @cached_property
     def geography(self) -> DataFrame:

@@ -1,20 +1,24 @@
-"""Streaming jobs over the booking change log (and the subscriptions stream).
-
-Change rows may arrive in any order and any split into batches.  Per-booking
-state (the current version of every booking id) is kept in a state table;
-when a batch brings a newer version, the old version's contribution to every
-derived table is subtracted and the new one added, so derived tables always
-equal what a batch job over the current bookings would compute.  An older
-version arriving late leaves the current version, and therefore every derived
-table, unchanged.  Contributions are exact decimals with row counts, so
-subtracting restores earlier sums exactly, and a key whose count returns to
-zero disappears from the result.
+"""One maintained table of current bookings, and streaming jobs that follow it.
+
+Change rows may arrive in any order and any split into batches.  They are merged
+into one table per source folder, which all jobs share: the latest version of every
+booking id.  A batch that brings a newer version also leaves two rows in the change
+feed: the version replaced, to be taken back, and the new one, to be added.  Tables
+derived from bookings read the feed from where they stopped, so they always equal
+what a batch job over the current bookings would compute, and none keeps bookings
+of its own.  An older version arriving late changes nothing.  Contributions are
+exact decimals with row counts, so taking one back restores earlier sums exactly,
+and a key whose count returns to zero disappears from the result.
+
+A change log grows by new files; its files are never rewritten.  A log that is a
+single file may be replaced as a whole, which starts a new table.
 """
 
 from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +31,7 @@ from staylens.operators.intervals import expand_days
 from staylens.plans import portfolio, revenue
 from staylens.schemas import BOOKING_COLUMNS, schema_of
 from staylens.session import apply_job_settings, source_tag, workspace_dir
-from staylens.sources.files import is_dir, path_exists, total_bytes
+from staylens.sources.files import is_dir, total_bytes
 from staylens.sources.tables import SourceTables, table_path
 from staylens.streaming.state import BUCKET, BatchProtocol, StateTable, recorded_buckets
 
@@ -73,106 +77,108 @@ def read_change_stream(spark: SparkSession, path: str, table: str,
     return reader.parquet(stream_path(spark, path))
 
 
-class BookingState:
-    """Current bookings plus the derived tables a job maintains."""
+class BookingTables:
+    """The current bookings, their change feed, and tables that follow it."""
 
-    def __init__(self, spark: SparkSession, root: str, params: ReportParams,
-                 derived: tuple[str, ...] = (), buckets: int = MIN_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, params: ReportParams = DEFAULT_PARAMS, buckets: int = MIN_BUCKETS):
         self.spark = spark
         self.root = root
         self.params = params
-        state = os.path.join(root, "state")
-        self.bookings = StateTable(spark, os.path.join(state, "bookings"), ["id"], schema_of("bookings"), buckets)
-        self.derived: dict[str, StateTable] = {}
-        if "nightly" in derived:
-            self.derived["nightly"] = StateTable(
-                spark, os.path.join(state, "nightly"), ["hotel_id", "date"],
-                StructType.fromDDL(NIGHTLY_STATE), buckets,
-            )
-        if "arrivals" in derived:
-            self.derived["arrivals"] = StateTable(
-                spark, os.path.join(state, "arrivals"), ["booked_on", "source"],
-                StructType.fromDDL(ARRIVALS_STATE), buckets,
-            )
+        self.buckets = buckets
+        self.bookings = self._table("bookings", ["id"], schema_of("bookings"))
+        self.protocol = BatchProtocol(spark, os.path.join(root, "bookings"), {"bookings": self.bookings})
 
-    def tables(self) -> dict[str, StateTable]:
-        return {"bookings": self.bookings, **self.derived}
-
-    # ------------------------------------------------------------ contributions
-    def _nightly_contribution(self, rows: DataFrame, sign: int) -> DataFrame:
-        # every night is kept, so that a later report date finds the nights it adds
-        counted = revenue.counted_bookings(rows, self.params)
-        nights = expand_days(counted, F.col("checkin"), F.date_sub(F.col("checkout"), 1), "date")
-        return nights.select(
-            "hotel_id", "date",
-            (F.col("share") * F.lit(sign)).cast("decimal(38,13)").alias("rev_sum"),
-            F.lit(sign).cast("bigint").alias("rows"),
-            F.when(F.col("share").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("valued"),
-        )
+    def _table(self, name: str, keys: list[str], schema: StructType) -> StateTable:
+        return StateTable(self.spark, os.path.join(self.root, "state", name), keys, schema, self.buckets)
 
-    def _arrivals_contribution(self, rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(
-            local_date(F.col("created_at"), self.params.local_offset_minutes).alias("booked_on"),
-            "source",
-            F.lit(sign).cast("bigint").alias("bookings"),
-            F.when(F.col("status") == self.params.cancelled_status, F.lit(sign))
-            .otherwise(F.lit(0)).cast("bigint").alias("cancelled"),
-        )
+    def _feed(self, batch_id: int) -> str:
+        return os.path.join(self.root, "changes", str(batch_id))
 
-    def _contribution(self, name: str, rows: DataFrame, sign: int) -> DataFrame:
-        if name == "nightly":
-            return self._nightly_contribution(rows, sign)
-        return self._arrivals_contribution(rows, sign)
+    # ------------------------------------------------------------ current bookings
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge change rows into the table; a batch that was merged before is skipped."""
+        self.protocol.run(batch_id, lambda paths: self.stage(batch, batch_id, paths["bookings"]))
 
-    # ------------------------------------------------------------ one batch
-    def stage(self, batch: DataFrame, paths: dict[str, str]) -> None:
-        """Stage the new content of every touched bucket (see ``state``)."""
+    def stage(self, batch: DataFrame, batch_id: int, path: str) -> None:
+        """Write the new content of every touched bucket (see ``state``) and the batch's part of the feed."""
         incoming = self.bookings.with_bucket(latest_versions(batch, "id", "updated_at", BOOKING_COLUMNS))
-        touched = incoming.select(BUCKET).distinct()
-        existing = self.bookings.rows_in_buckets(touched)
+        existing = self.bookings.rows_in_buckets(incoming.select(BUCKET).distinct())
         merged = latest_versions(
             existing.drop(BUCKET).unionByName(incoming.drop(BUCKET)), "id", "updated_at", BOOKING_COLUMNS
         )
-        self.bookings.stage(self.bookings.with_bucket(merged), paths["bookings"])
-        if not self.derived:
-            return
-        staged = self.spark.read.schema(self.bookings._stored_schema()).parquet(paths["bookings"])
-        ids = incoming.select("id")
-        before = existing.join(ids, "id", "left_semi").drop(BUCKET)
-        after = staged.join(ids, "id", "left_semi").drop(BUCKET)
-        changed_after = after.join(before.select("id", "updated_at"), ["id", "updated_at"], "left_anti")
-        changed_before = before.join(changed_after.select("id"), "id", "left_semi")
-        for name, table in self.derived.items():
-            delta = self._contribution(name, changed_after, 1).unionByName(
-                self._contribution(name, changed_before, -1)
-            )
-            measures = [c for c in table.schema.fieldNames() if c not in table.keys]
-            summed = delta.groupBy(*table.keys).agg(*[F.sum(m).alias(m) for m in measures])
-            delta_b = table.with_bucket(summed)
-            current = table.rows_in_buckets(delta_b.select(BUCKET).distinct())
-            combined = current.unionByName(delta_b).groupBy(*table.keys, BUCKET).agg(
-                *[F.sum(m).cast(table.schema[m].dataType).alias(m) for m in measures]
-            )
-            table.stage(combined, paths[name])
+        self.bookings.stage(self.bookings.with_bucket(merged), path)
+        before = existing.drop(BUCKET).withColumnsRenamed({c: f"old_{c}" for c in BOOKING_COLUMNS})
+        newer = incoming.drop(BUCKET).join(before, F.col("id") == F.col("old_id"), "left").where(
+            "old_id IS NULL OR updated_at > old_updated_at"
+        )
+        version = lambda sign, prefix: F.struct(
+            *[F.col(prefix + c).alias(c) for c in BOOKING_COLUMNS], F.lit(sign).alias("sign")
+        )
+        both = F.array(version(1, ""), F.when(F.col("old_id").isNotNull(), version(-1, "old_")))
+        newer.select(F.explode(F.array_compact(both)).alias("row")).select("row.*").write.mode("overwrite").parquet(
+            self._feed(batch_id)
+        )
 
-    # ------------------------------------------------------------ views
     def current_bookings(self) -> DataFrame:
+        """The latest version of every booking."""
         return self.bookings.read().select(*BOOKING_COLUMNS)
 
+    # ------------------------------------------------------------ tables that follow
+    def follow(self, name: str, keys: list[str], schema: str, contribution: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A table of sums over current bookings, brought up to date from the change feed.
+
+        ``contribution`` turns feed rows into rows of ``keys`` and numbers that are
+        summed up, each times the feed row's ``sign``.  Only buckets that hold a
+        changed key are written.
+        """
+        table = self._table(name, keys, StructType.fromDDL(schema))
+        protocol = BatchProtocol(self.spark, os.path.join(self.root, name), {name: table})
+        sums = [c for c in table.schema.fieldNames() if c not in keys]
+
+        def stage(paths: dict[str, str]) -> None:
+            feed = self.spark.read.parquet(*[self._feed(n) for n in range(protocol.applied() + 1, last + 1)])
+            delta = table.with_bucket(contribution(feed).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]))
+            known = table.rows_in_buckets(delta.select(BUCKET).distinct())
+            table.stage(known.unionByName(delta).groupBy(*keys, BUCKET).agg(
+                *[F.sum(c).cast(table.schema[c].dataType).alias(c) for c in sums]
+            ), paths[name])
+
+        for last in [*protocol.staged(), self.protocol.applied()]:
+            if last >= 0:
+                protocol.run(last, stage)
+        return table.read()
+
     def nightly_revenue(self, geo_hotels: DataFrame) -> DataFrame:
-        """Revenue of the nights inside the report window."""
-        s = self.derived["nightly"].read().where(
-            (F.col("rows") > 0) & F.col("date").between(F.lit(self.params.start), F.lit(self.params.as_of))
-        )
-        return s.join(geo_hotels, "hotel_id", "left_semi").select(
-            "hotel_id", "date",
-            F.when(F.col("valued") > 0, F.col("rev_sum")).cast("double").alias("rev"),
+        """Revenue of the nights inside the report window.
+
+        The table behind it keeps every night, so a later report date finds the nights it adds.
+        """
+        def nights(feed: DataFrame) -> DataFrame:
+            counted = revenue.counted_bookings(feed, self.params)
+            return expand_days(counted, F.col("checkin"), F.date_sub(F.col("checkout"), 1), "date").select(
+                "hotel_id", "date",
+                (F.col("share") * F.col("sign")).cast("decimal(38,13)").alias("rev_sum"),
+                F.col("sign").cast("bigint").alias("rows"),
+                F.when(F.col("share").isNotNull(), F.col("sign")).otherwise(0).cast("bigint").alias("valued"),
+            )
+
+        kept = self.follow("nightly", ["hotel_id", "date"], NIGHTLY_STATE, nights)
+        inside = kept.where((F.col("rows") > 0) & F.col("date").between(F.lit(self.params.start), F.lit(self.params.as_of)))
+        return inside.join(geo_hotels, "hotel_id", "left_semi").select(
+            "hotel_id", "date", F.when(F.col("valued") > 0, F.col("rev_sum")).cast("double").alias("rev")
         )
 
     def arrivals(self) -> DataFrame:
-        return self.derived["arrivals"].read().where(F.col("bookings") > 0).select(
-            "booked_on", "source", "bookings", "cancelled"
-        )
+        """Bookings per local booking date and channel, and how many are now cancelled."""
+        def booked(feed: DataFrame) -> DataFrame:
+            cancelled = F.when(F.col("status") == self.params.cancelled_status, F.col("sign")).otherwise(0)
+            return feed.select(
+                local_date(F.col("created_at"), self.params.local_offset_minutes).alias("booked_on"), "source",
+                F.col("sign").cast("bigint").alias("bookings"), cancelled.cast("bigint").alias("cancelled"),
+            )
+
+        kept = self.follow("arrivals", ["booked_on", "source"], ARRIVALS_STATE, booked)
+        return kept.where(F.col("bookings") > 0).select("booked_on", "source", "bookings", "cancelled")
 
 
 def _run_stream(stream: DataFrame, process, checkpoint: str) -> None:
@@ -185,133 +191,98 @@ def _run_stream(stream: DataFrame, process, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _root(spark: SparkSession, name: str, source_dir: str, work_dir: str | None) -> str:
-    return work_dir or workspace_dir(spark, "streams", name, source_tag(source_dir))
-
+def tables_root(spark: SparkSession, source_dir: str, log: str) -> str:
+    """The folder of the tables that follow a source folder's change log."""
+    size = 0 if is_dir(spark, log) else total_bytes(spark, log)
+    return workspace_dir(spark, "tables", source_tag(source_dir), str(size))
 
-def _maintain_bookings(spark, source_dir, root, params, derived, bookings_path,
-                       max_files_per_trigger, buckets, after_apply=None) -> BookingState:
-    path = bookings_path or table_path(spark, source_dir, "bookings")
-    state = BookingState(spark, root, params, derived, state_buckets(spark, root, path, buckets))
-    protocol = BatchProtocol(spark, root, state.tables())
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        protocol.run(batch_id, lambda paths: state.stage(batch, paths), after_apply)
+def maintain_bookings(
+    spark: SparkSession, source_dir: str, work_dir: str | None = None,
+    bookings_path: str | None = None, max_files_per_trigger: int | None = None,
+    buckets: int | None = None, params: ReportParams = DEFAULT_PARAMS,
+) -> BookingTables:
+    """Merge the change rows that came since the last run into the shared bookings table.
 
+    Resumes from the checkpoint in ``work_dir``, by default one folder per source
+    folder under the shared checkpoint root.
+    """
+    apply_job_settings(spark)
+    path = bookings_path or table_path(spark, source_dir, "bookings")
+    root = work_dir or tables_root(spark, source_dir, path)
+    tables = BookingTables(spark, root, params, state_buckets(spark, root, path, buckets))
     _run_stream(
         read_change_stream(spark, path, "bookings", max_files_per_trigger),
-        process,
-        os.path.join(root, "checkpoints", "bookings"),
+        tables.upsert, os.path.join(root, "checkpoints", "bookings"),
     )
-    return state
+    return tables
 
 
-def bookings_change_stream(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None,
-    bookings_path: str | None = None, max_files_per_trigger: int | None = None,
-    buckets: int | None = None, params: ReportParams = DEFAULT_PARAMS,
-) -> DataFrame:
+def bookings_change_stream(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Keep the current bookings table up to date from the change stream.
 
-    Processes every change available now, resuming from the checkpoint in
-    ``work_dir`` (by default a folder under the shared checkpoint root), and
-    returns the current table.
+    Processes every change available now and returns the current table;
+    ``options`` are those of ``maintain_bookings``.
     """
-    apply_job_settings(spark)
-    root = _root(spark, "bookings_change_stream", source_dir, work_dir)
-    state = _maintain_bookings(spark, source_dir, root, params, (), bookings_path,
-                               max_files_per_trigger, buckets)
-    return state.current_bookings()
+    return maintain_bookings(spark, source_dir, **options).current_bookings()
 
 
-def nightly_revenue_stream(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None,
-    bookings_path: str | None = None, max_files_per_trigger: int | None = None,
-    buckets: int | None = None, params: ReportParams = DEFAULT_PARAMS,
-) -> DataFrame:
+def nightly_revenue_stream(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Maintain hotel-night revenue of the report window from the change stream."""
-    apply_job_settings(spark)
-    root = _root(spark, "nightly_revenue_stream", source_dir, work_dir)
-    state = _maintain_bookings(spark, source_dir, root, params, ("nightly",), bookings_path,
-                               max_files_per_trigger, buckets)
     t = SourceTables(spark, source_dir)
-    return state.nightly_revenue(portfolio.hotels_with_city(t.hotels, t.clusters, t.cities))
+    return maintain_bookings(spark, source_dir, **options).nightly_revenue(
+        portfolio.hotels_with_city(t.hotels, t.clusters, t.cities)
+    )
 
 
-def booking_arrivals_stream(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None,
-    bookings_path: str | None = None, max_files_per_trigger: int | None = None,
-    buckets: int | None = None, params: ReportParams = DEFAULT_PARAMS,
-) -> DataFrame:
+def booking_arrivals_stream(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """New bookings per local booking date and channel, each booking counted
     once under its current version, with how many are now cancelled."""
-    apply_job_settings(spark)
-    root = _root(spark, "booking_arrivals_stream", source_dir, work_dir)
-    state = _maintain_bookings(spark, source_dir, root, params, ("arrivals",), bookings_path,
-                               max_files_per_trigger, buckets)
-    return state.arrivals()
+    return maintain_bookings(spark, source_dir, **options).arrivals()
 
 
-def daily_take_stream(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None,
-    bookings_path: str | None = None, subscriptions_path: str | None = None,
-    max_files_per_trigger: int | None = None, buckets: int | None = None,
-    params: ReportParams = DEFAULT_PARAMS,
-) -> DataFrame:
-    """Keep the daily enrolment and take series current from both streams.
-
-    Booking changes update the hotel-night revenue state; subscription rows
-    update the subscriptions state.  After every batch of either stream the
-    daily series (one row per window day) is recomputed from the two states
-    and published, so late rows update the days they affect.
-    """
-    apply_job_settings(spark)
-    root = _root(spark, "daily_take_stream", source_dir, work_dir)
-    t = SourceTables(spark, source_dir)
-    geo = portfolio.hotels_with_city(t.hotels, t.clusters, t.cities)
-    live = portfolio.live_hotels(t.hotels, t.clusters, t.cities, params)
-    output = os.path.join(root, "output", "daily_take")
-    buckets = state_buckets(spark, root, bookings_path or table_path(spark, source_dir, "bookings"), buckets)
-    subs_state = StateTable(
-        spark, os.path.join(root, "state", "subscriptions"), ["subscription_id"],
-        schema_of("subscriptions"), buckets,
+def maintain_subscriptions(spark: SparkSession, root: str, path: str, buckets: int,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add the subscription rows that came since the last run to their table; returns all."""
+    table = StateTable(
+        spark, os.path.join(root, "state", "subscriptions"), ["subscription_id"], schema_of("subscriptions"), buckets
     )
-    booking_state = BookingState(spark, root, params, ("nightly",), buckets)
-
-    def publish_daily() -> None:
-        days = revenue.subscription_days(subs_state.read(), live, booking_state.nightly_revenue(geo), params)
-        revenue.daily_take(spark, days, params).write.mode("overwrite").parquet(output)
+    protocol = BatchProtocol(spark, os.path.join(root, "subscriptions"), {"subscriptions": table})
 
-    bookings_protocol = BatchProtocol(spark, root, booking_state.tables())
+    def process(batch: DataFrame, batch_id: int) -> None:
+        def stage(paths: dict[str, str]) -> None:
+            incoming = table.with_bucket(batch)
+            current = table.rows_in_buckets(incoming.select(BUCKET).distinct())
+            merged = latest_versions(
+                current.drop(BUCKET).unionByName(incoming.drop(BUCKET)), "subscription_id", "created_at"
+            )
+            table.stage(table.with_bucket(merged), paths["subscriptions"])
 
-    def process_bookings(batch: DataFrame, batch_id: int) -> None:
-        bookings_protocol.run(batch_id, lambda paths: booking_state.stage(batch, paths), publish_daily)
+        protocol.run(batch_id, stage)
 
-    subs_protocol = BatchProtocol(spark, os.path.join(root, "subscriptions"), {"subscriptions": subs_state})
+    _run_stream(
+        read_change_stream(spark, path, "subscriptions", max_files_per_trigger),
+        process, os.path.join(root, "checkpoints", "subscriptions"),
+    )
+    return table.read()
 
-    def stage_subscriptions(batch: DataFrame, paths: dict[str, str]) -> None:
-        incoming = subs_state.with_bucket(batch)
-        current = subs_state.rows_in_buckets(incoming.select(BUCKET).distinct())
-        merged = latest_versions(
-            current.drop(BUCKET).unionByName(incoming.drop(BUCKET)), "subscription_id", "created_at"
-        )
-        subs_state.stage(subs_state.with_bucket(merged), paths["subscriptions"])
 
-    def process_subscriptions(batch: DataFrame, batch_id: int) -> None:
-        subs_protocol.run(batch_id, lambda paths: stage_subscriptions(batch, paths), publish_daily)
+def daily_take_stream(spark: SparkSession, source_dir: str, subscriptions_path: str | None = None,
+                      **options) -> DataFrame:
+    """Keep the daily enrolment and take series current from both streams.
 
-    _run_stream(
-        read_change_stream(spark, subscriptions_path or table_path(spark, source_dir, "subscriptions"),
-                           "subscriptions", max_files_per_trigger),
-        process_subscriptions,
-        os.path.join(root, "checkpoints", "subscriptions"),
-    )
-    _run_stream(
-        read_change_stream(spark, bookings_path or table_path(spark, source_dir, "bookings"),
-                           "bookings", max_files_per_trigger),
-        process_bookings,
-        os.path.join(root, "checkpoints", "bookings"),
+    Every run merges what came on either stream, then publishes the series for
+    the report window (one row per day), also if only the report date moved.
+    """
+    tables = maintain_bookings(spark, source_dir, **options)
+    subscriptions = maintain_subscriptions(
+        spark, tables.root, subscriptions_path or table_path(spark, source_dir, "subscriptions"), tables.buckets,
+        options.get("max_files_per_trigger"),
     )
-    if not path_exists(spark, output):
-        publish_daily()
+    t = SourceTables(spark, source_dir)
+    nightly = tables.nightly_revenue(portfolio.hotels_with_city(t.hotels, t.clusters, t.cities))
+    live = portfolio.live_hotels(t.hotels, t.clusters, t.cities, tables.params)
+    output = os.path.join(tables.root, "output", "daily_take")
+    days = revenue.subscription_days(subscriptions, live, nightly, tables.params)
+    revenue.daily_take(spark, days, tables.params).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)

@@ -11,9 +11,10 @@ Each micro-batch rewrites only the buckets its rows touch:
 
 Staging reads only the live tables and writes only the staging folder, so a
 batch replayed after a failure either restages from unchanged tables or, if
-the marker exists, re-applies the same staged copies.  Both are idempotent,
-so a stop at any point followed by a restart from the stream checkpoint gives
-the same tables as an uninterrupted run.  Rows are never deleted from a
+the marker exists, re-applies the same staged copies.  Both are idempotent, and
+an applied batch is recorded and never runs again, so a stop at any point followed
+by a restart from the stream checkpoint gives the same tables as an uninterrupted
+run.  Rows are never deleted from a
 bucket; derived tables keep zero-count rows as tombstones that readers skip.
 """
 
@@ -120,7 +121,11 @@ class StateTable:
 
 
 class BatchProtocol:
-    """Stage-then-apply of a fixed set of named state tables per micro-batch."""
+    """Stage-then-apply of a fixed set of named state tables, each batch once.
+
+    Batches have rising numbers.  An empty marker file names each applied batch,
+    so one that is delivered again is skipped.
+    """
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, StateTable]):
         self.spark = spark
@@ -130,17 +135,26 @@ class BatchProtocol:
     def staging_dir(self, batch_id: int) -> str:
         return os.path.join(self.root, "staging", str(batch_id))
 
-    def run(
-        self,
-        batch_id: int,
-        stage_all: Callable[[dict[str, str]], None],
-        after_apply: Callable[[], None] | None = None,
-    ) -> None:
-        """Stage (unless already staged), apply, then run ``after_apply``.
+    def applied(self) -> int:
+        """The last applied batch, -1 before the first."""
+        return max(map(int, child_names(self.spark, os.path.join(self.root, "applied"))), default=-1)
+
+    def staged(self) -> list[int]:
+        """Batches that a stopped run left staged in full but didn't record as applied."""
+        names = [int(name) for name in child_names(self.spark, os.path.join(self.root, "staging"))]
+        done = self.applied()
+        return sorted(
+            n for n in names if n > done and path_exists(self.spark, os.path.join(self.staging_dir(n), STAGED_MARKER))
+        )
+
+    def run(self, batch_id: int, stage_all: Callable[[dict[str, str]], None]) -> None:
+        """Stage (unless already staged), apply, and record the batch.
 
         ``stage_all`` receives the staging path of every table and writes the
         ones the batch touches.
         """
+        if batch_id <= self.applied():
+            return
         folder = self.staging_dir(batch_id)
         paths = {name: os.path.join(folder, name) for name in self.tables}
         marker = os.path.join(folder, STAGED_MARKER)
@@ -151,11 +165,8 @@ class BatchProtocol:
         for name, table in self.tables.items():
             if path_exists(self.spark, os.path.join(paths[name], STAGED_MARKER)):
                 table.apply(paths[name])
-        if after_apply is not None:
-            after_apply()
+        touch(self.spark, os.path.join(self.root, "applied", str(batch_id)))
         if staged_now:
             # created by this call and now applied; a copy left by an earlier
-            # run is kept as it was found.  The marker goes first: a stop half-way
-            # must not leave it beside an incomplete copy.
-            remove_tree(self.spark, marker)
+            # run is kept as it was found
             remove_tree(self.spark, folder)

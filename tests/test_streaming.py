@@ -13,7 +13,7 @@ from staylens.config import DEFAULT_PARAMS
 from staylens.plans.programme import Programme
 from staylens.sources.tables import SourceTables
 from staylens.streaming import bookings as streams
-from staylens.streaming.state import STAGED_MARKER, BatchProtocol, touch
+from staylens.streaming.state import STAGED_MARKER, touch
 from tests.frames import assert_same_rows, spark_rows
 
 
@@ -52,7 +52,7 @@ def test_change_stream_survives_a_stop(spark, change_files, scratch):
     streams.bookings_change_stream(spark, src, work_dir=work, bookings_path=incoming, max_files_per_trigger=1)
     _stage_files(folder, incoming, names[3:])
     final = streams.bookings_change_stream(spark, src, work_dir=work, bookings_path=incoming, max_files_per_trigger=2)
-    assert_same_rows(spark_rows(final), spark_rows(jobs.bookings_current(spark, src)), "current")
+    assert_same_rows(spark_rows(final), spark_rows(Programme(spark, SourceTables(spark, src)).bookings_current), "current")
 
 
 def test_nightly_revenue_stream_equals_batch(spark, change_files, scratch):
@@ -85,35 +85,67 @@ def test_daily_take_stream_equals_batch(spark, change_files, scratch):
     assert_same_rows(spark_rows(final), spark_rows(jobs.daily_take(spark, src)), "daily")
 
 
-def test_a_replayed_batch_changes_nothing(spark, change_files, scratch):
+def test_a_later_report_date_is_published_without_new_rows(spark, change_files, scratch):
+    src, folder = change_files
+    for day in (dt.date(2018, 8, 31), dt.date(2018, 9, 30)):
+        params = DEFAULT_PARAMS.with_as_of(day)
+        final = streams.daily_take_stream(spark, src, work_dir=scratch, bookings_path=folder, params=params)
+        batch = Programme(spark, SourceTables(spark, src), params).daily_take
+        assert_same_rows(spark_rows(final), spark_rows(batch), f"daily to {day}")
+
+
+def test_replayed_batches_and_late_old_versions_change_nothing(spark, change_files, scratch):
     src, folder = change_files
     names = sorted(os.listdir(folder))
-    state = streams.BookingState(spark, scratch, DEFAULT_PARAMS, ("nightly", "arrivals"), buckets=4)
-    protocol = BatchProtocol(spark, scratch, state.tables())
+    tables = streams.BookingTables(spark, scratch, buckets=4)
     batches = [spark.read.parquet(os.path.join(folder, n)) for n in names]
+    hotel_ids = Programme(spark, SourceTables(spark, src)).geo_hotels
     for i, b in enumerate(batches[:-1]):
-        protocol.run(i, lambda paths, b=b: state.stage(b, paths))
+        tables.upsert(b, i)
+        if i == 3:
+            tables.nightly_revenue(hotel_ids).count()  # follows half-way, then catches up with several batches
     last = len(batches) - 1
     # a crash after staging the last batch: staged but not applied
-    folder_last = protocol.staging_dir(last)
-    paths = {n: os.path.join(folder_last, n) for n in state.tables()}
-    state.stage(batches[last], paths)
-    touch(spark, os.path.join(folder_last, STAGED_MARKER))
-    protocol.run(last, lambda p: state.stage(batches[last], p))
-    hotel_ids = spark.read.parquet(f"{src}/hotels.parquet").select(F.col("id").alias("hotel_id"))
-    once = sorted(spark_rows(state.nightly_revenue(hotel_ids)), key=str)
-    # the same batch delivered again after it was applied
-    protocol.run(last, lambda p: state.stage(batches[last], p))
-    again = sorted(spark_rows(state.nightly_revenue(hotel_ids)), key=str)
-    assert once == again
-    assert_same_rows(spark_rows(state.current_bookings()), spark_rows(jobs.bookings_current(spark, src)), "state")
+    staging = tables.protocol.staging_dir(last)
+    tables.stage(batches[last], last, os.path.join(staging, "bookings"))
+    touch(spark, os.path.join(staging, STAGED_MARKER))
+    assert tables.protocol.staged() == [last]
+    tables.upsert(batches[last], last)
+    once = spark_rows(tables.nightly_revenue(hotel_ids))
+    assert_same_rows(once, spark_rows(jobs.nightly_revenue(spark, src)), "nightly")
+    # the same batch again, under its old number and as a new one, and then an old version
+    tables.upsert(batches[last], last)
+    tables.upsert(batches[last], last + 1)
+    tables.upsert(batches[0].withColumn("updated_at", F.expr("updated_at - interval 9 years")).withColumn("status", F.lit(3)), last + 2)
+    assert spark.read.parquet(tables._feed(last + 2)).join(batches[last], "id").isEmpty()
+    assert_same_rows(spark_rows(tables.nightly_revenue(hotel_ids)), once, "again")
+    merged = Programme(spark, SourceTables(spark, src)).bookings_current
+    assert_same_rows(spark_rows(tables.current_bookings()), spark_rows(merged), "current")
+
+
+def test_a_late_booking_touches_its_own_nights_only(spark, change_files, scratch):
+    src, _ = change_files
+    log = spark.read.parquet(f"{src}/bookings.parquet")
+    tables = streams.BookingTables(spark, scratch, buckets=64)
+    tables.upsert(log, 0)
+    hotel_ids = log.select("hotel_id").distinct()
+    before = set(spark_rows(tables.nightly_revenue(hotel_ids)))
+    # a made-up booking of two nights
+    late = log.where("hotel_id IS NOT NULL").limit(1).selectExpr(
+        "999999999L as id", "hotel_id", "date'2018-08-10' as checkin", "date'2018-08-12' as checkout", "selling_amount",
+        "cast(100 as decimal(12,2)) as amount", "discount", "1 as status", "17 as source", "created_at", "updated_at",
+    )
+    tables.upsert(late, 1)
+    changed = set(spark_rows(tables.nightly_revenue(hotel_ids))) ^ before
+    assert {row[1] for row in changed} == {dt.date(2018, 8, 10), dt.date(2018, 8, 11)}
+    assert len({row[0] for row in changed}) == 1
 
 
 def test_state_reopened_with_another_bucket_count_is_refused(spark, scratch):
-    streams.BookingState(spark, scratch, DEFAULT_PARAMS, ("nightly",), buckets=4)
-    streams.BookingState(spark, scratch, DEFAULT_PARAMS, ("nightly",), buckets=4)  # same count: fine
+    streams.BookingTables(spark, scratch, buckets=4)
+    streams.BookingTables(spark, scratch, buckets=4)  # same count: fine
     with pytest.raises(ValueError, match="created with 4 buckets"):
-        streams.BookingState(spark, scratch, DEFAULT_PARAMS, ("nightly",), buckets=8)
+        streams.BookingTables(spark, scratch, buckets=8)
 
 
 def test_state_bucket_count_is_sized_once_and_then_kept(spark, scratch):
@@ -126,5 +158,5 @@ def test_state_bucket_count_is_sized_once_and_then_kept(spark, scratch):
         f.truncate(17 * streams.STATE_BUCKET_BYTES)
     assert streams.state_buckets(spark, root, change_log, None) == 17
     assert streams.state_buckets(spark, root, change_log, 5) == 5
-    streams.BookingState(spark, root, DEFAULT_PARAMS, (), buckets=7)
+    streams.BookingTables(spark, root, buckets=7)
     assert streams.state_buckets(spark, root, change_log, None) == 7
