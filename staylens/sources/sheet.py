@@ -1,16 +1,15 @@
 """Spreadsheet exports: all-text CSV files whose rows are numbered in file order.
 
-A sheet is addressed by position, so every row gets ``row_no``, its 1-based
-position within its file.  ``multiLine`` keeps each file whole in one read
-task (a record may span lines), so a file's rows are consecutive in that
-task and get consecutive generated ids.  A row's position is then its id
-less the smallest id of its file, which needs only a one-row-per-file
-aggregate, not a sort of every file's rows.
+A record may span lines, as notes hold line breaks, so a file can't simply be cut
+at any line.  Here it is read as lines, in blocks and in parallel.  A line starts a
+record if the quotes before it are even in number.  Quotes and record starts are
+summed per block first, so each block knows both for the blocks before it, and no
+task reads a whole file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.schemas import all_text_schema
@@ -18,6 +17,33 @@ from staylens.schemas import all_text_schema
 SHEET_COLUMNS = ("property_code", "note", "flag")
 
 
+def records(lines: DataFrame) -> DataFrame:
+    """The records of CSV files, numbered from 0 per file.
+
+    ``lines`` has ``file``, ``block`` (rising within the file), ``at`` (rising
+    within the block) and ``line``.  Output: file, record_no, record.
+    """
+    quotes = F.regexp_count("line", F.lit('"'))
+    within = Window.partitionBy("file", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    counted = lines.withColumn("before", F.coalesce(F.sum(quotes).over(within), F.lit(0)))
+    # a record starts where quotes are even, so where those within the block are as even as those before it
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum(quotes).alias("quotes")).select(
+        "file", "block", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).alias("odd")
+    )
+    starts = counted.join(blocks, ["file", "block"]).withColumn("start", ((F.col("before") + F.col("odd")) % 2 == 0).cast("long"))
+    numbers = starts.groupBy("file", "block").agg(F.sum("start").alias("starts")).select(
+        "file", "block", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("first")
+    )
+    so_far = Window.partitionBy("file", "block").orderBy("at")
+    numbered = starts.withColumn("nth", F.sum("start").over(so_far)).join(numbers, ["file", "block"])
+    parts = F.array_sort(F.collect_list(F.struct("block", "at", "line")))
+    return (
+        numbered.groupBy("file", (F.col("first") + F.col("nth") - 1).alias("record_no"))
+        .agg(F.array_join(F.transform(parts, lambda part: part["line"]), "\n").alias("record"))
+    )
+
+
 def read_sheet_export(
     spark: SparkSession, path: str, columns: tuple[str, ...] = SHEET_COLUMNS
 ) -> DataFrame:
@@ -26,19 +52,13 @@ def read_sheet_export(
     The header line of each file gives no row; the first data row has
     ``row_no`` 1.  Output: row_no and the named columns, all text.
     """
-    raw = (
-        spark.read.schema(all_text_schema(columns))
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-        .withColumn("_order", F.monotonically_increasing_id())
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    first = raw.groupBy("_file").agg(F.min("_order").alias("_first"))
-    return raw.join(first, "_file").select(
-        (F.col("_order") - F.col("_first") + 1).cast("bigint").alias("row_no"), *columns
+    options = {"quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    row = F.from_csv("record", all_text_schema(columns).simpleString()[len("struct<"):-1].replace(":", " "), options)
+    return records(lines).where("record_no > 0").select(F.col("record_no").alias("row_no"), row.alias("row")).select(
+        "row_no", "row.*"
     )

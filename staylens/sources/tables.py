@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.schemas import FURTHER_SCHEMAS, SOURCE_SCHEMAS, schema_of
 from staylens.sources.files import path_exists
+from staylens.sources.sheet import read_sheet_export
 from staylens.sources.validate import conform
 
 
@@ -33,8 +34,12 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one source table, which must have its declared columns and types.
 
     The files' own schema is compared with the declared one: reading with a
-    declared schema alone would fill a missing column with NULLs.
+    declared schema alone would fill a missing column with NULLs.  The property
+    sheet may also be the spreadsheet's own export, ``property_sheet.csv``.
     """
+    export = os.path.join(source_dir, f"{table}.csv")
+    if table == "property_sheet" and path_exists(spark, export):
+        return read_sheet_export(spark, export)
     return conform(spark.read.parquet(table_path(spark, source_dir, table)), schema_of(table), table)
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import csv
 import os
 
 import pytest
@@ -55,6 +56,26 @@ def test_sheet_export_rows_are_numbered_per_file(spark, scratch):
         assert got == expected
 
 
+def test_sheet_records_span_lines_and_blocks(spark, scratch):
+    # made-up notes with line breaks, quotes and commas, cut into blocks inside of records
+    rows = [(f"P{i}", "\n".join(f'say "{i}",' for _ in range(i % 7)) or None, str(i % 2)) for i in range(300)]
+    rows[5] = ("P5", '"', None)
+    with open(os.path.join(scratch, "property_sheet.csv"), "w", newline="") as f:
+        writer = csv.writer(f, lineterminator="\r\n")
+        writer.writerows([("property_code", "note", "flag"), *rows])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        sheet = read_sheet_export(spark, scratch)
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, sheet.collect())) == [(i, *row) for i, row in enumerate(rows, 1)]
+        cleared = jobs.property_sheet_import(spark, scratch)
+        assert sorted(map(tuple, cleared.collect())) == [(i, r[0]) for i, r in enumerate(rows, 1) if r[2] == "0" and i > 1]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_jdbc_partitioned_read_with_declared_schema(spark):
     url = "jdbc:derby:memory:staylens_io;create=true"
     hotels = spark.createDataFrame(HOTELS, schema_of("hotels"))
