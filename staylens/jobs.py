@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,11 @@ from staylens.plans import outcomes as _outcomes
 from staylens.plans import report as _report
 from staylens.plans import revenue as _revenue
 from staylens.plans.programme import Programme
-from staylens.schemas import BOOKING_COLUMNS
+from staylens.schemas import BOOKING_COLUMNS, SOURCE_SCHEMAS
 from staylens.session import apply_job_settings, size_shuffles, source_tag, workspace_dir
 from staylens.sources import publish as _pub
 from staylens.sources.handover import read_handover_csv, write_handover_csv
+from staylens.sources.jdbc import database_sources
 from staylens.sources.snapshot import parquet_sources, snapshot_tables
 from staylens.sources.tables import SourceTables
 from staylens.streaming.bookings import maintain_bookings
@@ -398,13 +400,22 @@ def _out(spark: SparkSession, kind: str, source_dir: str, out_dir: str | None) -
     return out_dir or workspace_dir(spark, kind, source_tag(source_dir))
 
 
-def source_snapshot(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def source_snapshot(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None,
+    databases: Mapping[str, tuple[str, ...]] | None = None, properties: dict[str, str] | None = None,
+) -> DataFrame:
     """Job: copy the twelve source tables to Parquet folders; rows per table.
 
-    Each table is checked against its declared schema before copying.
+    ``databases`` maps JDBC addresses to the tables they hold; tables in none of
+    them are read from ``source_dir``, among them the sheet export.  Each table is
+    checked against its declared schema before copying.
     """
     apply_job_settings(spark)
-    return snapshot_tables(spark, parquet_sources(spark, source_dir), _out(spark, "snapshot", source_dir, out_dir))
+    frames = {}
+    for url, tables in (databases or {}).items():
+        frames |= database_sources(spark, url, properties, tables=tables)
+    frames |= parquet_sources(spark, source_dir, tuple(name for name in SOURCE_SCHEMAS if name not in frames))
+    return snapshot_tables(spark, frames, _out(spark, "snapshot", source_dir, out_dir))
 
 
 ELIGIBILITY_SCHEMA = "city_name STRING, total_eligible BIGINT, total_c3_smart BIGINT"

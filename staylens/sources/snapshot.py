@@ -33,6 +33,8 @@ def snapshot_tables(spark: SparkSession, frames: Mapping[str, DataFrame], out_di
     return out
 
 
-def parquet_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Every source table of a Parquet folder, checked against its schema."""
-    return {name: read_table(spark, source_dir, name) for name in SOURCE_SCHEMAS}
+def parquet_sources(
+    spark: SparkSession, source_dir: str, tables: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
+) -> dict[str, DataFrame]:
+    """Source tables of a folder, checked against their schemas."""
+    return {name: read_table(spark, source_dir, name) for name in tables}

@@ -1,18 +1,19 @@
 """Round trips through CSV, spreadsheet exports, JDBC and published partitions."""
 
+import csv
 import datetime as dt
 import glob
-import csv
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylens import jobs
 from staylens.config import ReportParams
 from staylens.schemas import schema_of
 from staylens.sources import publish
 from staylens.sources.handover import read_handover_csv, write_handover_csv
-from staylens.sources.jdbc import read_jdbc_table
+from staylens.sources.jdbc import read_jdbc_query, read_jdbc_table
 from staylens.sources.sheet import read_sheet_export
 from staylens.sources.tables import parameterized_query, read_table
 from staylens.sources.validate import SchemaMismatch, conform
@@ -76,21 +77,56 @@ def test_sheet_records_span_lines_and_blocks(spark, scratch):
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
-def test_jdbc_partitioned_read_with_declared_schema(spark):
+DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+@pytest.fixture()
+def database(spark, data_root):
+    """An embedded database with some of the source tables."""
     url = "jdbc:derby:memory:staylens_io;create=true"
     hotels = spark.createDataFrame(HOTELS, schema_of("hotels"))
-    (
-        hotels.write.mode("overwrite")
-        .option("createTableColumnTypes", "property_code VARCHAR(64), name VARCHAR(256)")
-        .jdbc(url, "HOTELS", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    )
-    df = read_jdbc_table(
-        spark, url, "HOTELS", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
-        partition_column="ID", lower_bound=1, upper_bound=8, num_partitions=3, declared="hotels",
-    )
-    assert df.rdd.getNumPartitions() == 3
+    hotels.write.mode("overwrite").option("createTableColumnTypes", "property_code VARCHAR(64), name VARCHAR(256)").jdbc(
+        url, "HOTELS", properties=DERBY)
+    # most ids lie close together, a few far off
+    ids = [(i,) for i in [*range(1000, 1900), *range(10**9, 10**9 + 100)]]
+    spark.createDataFrame([*ids, (None,)], "id long").selectExpr("id", "id % 7 as status").write.mode("overwrite").jdbc(
+        url, "NUMBERS", properties=DERBY)
+    for table in ("bookings", "subscriptions"):
+        # this database takes no nulls in columns of text
+        read_table(spark, os.path.join(data_root, "odd"), table).where("status IS NOT NULL").limit(500).write.mode("overwrite").option(
+            "createTableColumnTypes", "status VARCHAR(64)" if table == "subscriptions" else "status INT"
+        ).jdbc(url, table, properties=DERBY)
+    return url
+
+
+def test_database_tables_are_read_in_even_slices(spark, database):
+    df = read_jdbc_table(spark, database, "HOTELS", DERBY, "id", 3, declared="hotels")
     assert df.schema == schema_of("hotels")
     assert sorted(tuple(r) for r in df.collect()) == sorted(HOTELS)
+    numbers = read_jdbc_table(spark, database, "NUMBERS", DERBY, "id", 5)
+    sizes = numbers.groupBy(F.spark_partition_id()).count().collect()
+    assert numbers.count() == 1001 and len({r[0] for r in numbers.collect()}) == 1001
+    # the close ids share one range of the histogram
+    assert sorted(r[1] for r in sizes) == [100, 901]
+    near = read_jdbc_table(spark, database, '(SELECT "id" FROM NUMBERS WHERE "id" < 5000)', DERBY, "id", 5)
+    assert sorted(r[1] for r in near.groupBy(F.spark_partition_id()).count().collect()) == pytest.approx([180] * 5, abs=2)
+    none = read_jdbc_table(spark, database, '(SELECT "id" FROM NUMBERS WHERE "id" < 5)', DERBY, "id", 5)
+    assert none.count() == 0
+
+
+def test_a_query_runs_at_the_database(spark, database):
+    df = read_jdbc_query(spark, database, 'SELECT "status", COUNT(*) AS n FROM NUMBERS WHERE "id" < 1014 GROUP BY "status"', DERBY)
+    assert sorted(tuple(r) for r in df.collect()) == [(i, 2) for i in range(7)]
+
+
+def test_snapshot_takes_tables_from_databases_and_the_rest_from_the_folder(spark, database, data_root, scratch):
+    source = os.path.join(data_root, "odd")
+    counts = jobs.source_snapshot(spark, source, scratch, {database: ("bookings", "subscriptions")}, DERBY)
+    counts = {r[0]: r[1] for r in counts.collect()}
+    assert len(counts) == 12 and counts["bookings"] == 500 and counts["subscriptions"] > 0 and counts["hotels"] == read_table(spark, source, "hotels").count()
+    copied = spark.read.parquet(f"{scratch}/bookings")
+    assert copied.schema.simpleString() == schema_of("bookings").simpleString()
+    assert copied.join(read_table(spark, source, "bookings"), ["id", "updated_at", "created_at", "amount"]).count() >= 400
 
 
 def test_missing_or_mistyped_column_fails(spark):
