@@ -21,12 +21,14 @@ from staylens.plans import audits as _audits
 from staylens.plans import delivery as _delivery
 from staylens.plans import offers as _offers
 from staylens.plans import outcomes as _outcomes
+from staylens.plans import pace as _pace
 from staylens.plans import report as _report
 from staylens.plans import revenue as _revenue
 from staylens.plans.programme import Programme
 from staylens.schemas import BOOKING_COLUMNS, SOURCE_SCHEMAS
-from staylens.session import apply_job_settings, size_shuffles, source_tag, workspace_dir
+from staylens.session import apply_job_settings, checkpoint_root, size_shuffles, source_tag, workspace_dir
 from staylens.sources import publish as _pub
+from staylens.sources.files import child_names, touch
 from staylens.sources.handover import read_handover_csv, write_handover_csv
 from staylens.sources.jdbc import database_sources
 from staylens.sources.snapshot import parquet_sources, snapshot_tables
@@ -369,6 +371,12 @@ def property_sheet_import(spark: SparkSession, source_dir: str) -> DataFrame:
     return programme(spark, source_dir).cleared_sheet
 
 
+def sheet_code_slips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleared sheet codes that no hotel has, with the hotels they probably mean."""
+    p = programme(spark, source_dir)
+    return _audits.sheet_code_slips(p.cleared_sheet, p.t.hotels)
+
+
 def offer_baseline_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """The days whose revenue each offer took as its baseline."""
     p = programme(spark, source_dir)
@@ -543,6 +551,46 @@ def hotel_daily_revenue_history(spark: SparkSession, source_dir: str, out_dir: s
     return spark.read.parquet(path)
 
 
+def booking_pace(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Job: write how each hotel night's revenue built up day by day, for forecasts to learn what was known when."""
+    path = os.path.join(_out(spark, "history", source_dir, out_dir), "booking_pace")
+    p = programme(spark, source_dir)
+    _pace.booking_pace(p.t.bookings, p.geo_hotels, p.params).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def take_statements(
+    spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
+    """Job: bill each subscription's extra take by month, and correct months billed before.
+
+    Every calendar month that has ended gets one statement, a partition of the
+    statements table.  Issued ones are never written again; a new one corrects what
+    they billed, also for changes that reached the log late.
+    """
+    root = _out(spark, "statements", source_dir, out_dir)
+    path, record = os.path.join(root, f"from-{params.start}"), os.path.join(root, f"issued-from-{params.start}")
+    issued = child_names(spark, record)
+    months = [first for first, _ in _pace.statement_months(params)]
+    missing = [month for month in months if str(month) not in issued]
+    if missing:
+        checkpoint_root(spark)
+        p = programme(spark, source_dir, params)
+        new = F.col("statement_month").isin(missing)
+        takes = _pace.statement_takes(p.t.subscriptions, p.t.bookings, p.live_hotels, p.geo_hotels, params).where(new)
+        if len(missing) < len(months):
+            takes = takes.unionByName(spark.read.parquet(path).where(~new).select(takes.columns))
+        # what a stopped run left of a month is replaced
+        _pace.with_corrections(takes).where(new).checkpoint().write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("statement_month").parquet(path)
+        for month in missing:
+            touch(spark, os.path.join(record, str(month)))
+    return spark.read.parquet(path).where(F.col("statement_month") <= F.lit(params.as_of)).select(
+        "statement_month", "subscription_id", "service_month", "hotel_id", "take", "billed", "due"
+    )
+
+
 def renewals_by_delivery(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: store the delivery timeline, and count renewals by the status that subscriptions ended with."""
     path = os.path.join(_out(spark, "history", source_dir, out_dir), "delivery_timeline")

@@ -163,3 +163,36 @@ def subscription_status_audit(subscriptions: DataFrame, params: ReportParams = D
         F.coalesce(F.col("status") == params.active_status, F.lit(False)).alias("counted_active"),
         F.lower(trimmed).alias("normalized"),
     )
+
+
+# days without a new booking after which an enrolment counts as silent
+SILENT_DAYS = 7
+
+
+def silent_enrolments(
+    subscriptions: DataFrame, hotels: DataFrame, booked: DataFrame, params: ReportParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Runs of days on which an active subscription's hotel got no new booking.
+
+    ``booked`` has a row per hotel_id and day (``booked_on``) with a booking, so a
+    hotel brings a calendar's worth of rows at most.  The days before the first and
+    after the last watched day stand in for bookings at either end.
+    """
+    live = hotels.where(F.col("status") == params.live_status).select(F.col("id").alias("hotel_id"))
+    watched = (
+        subscriptions.where((F.col("status") == params.active_status) & F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+        .join(live, "hotel_id", "left_semi")
+        .select("subscription_id", "hotel_id", "start_date", F.least("end_date", F.lit(params.as_of)).alias("last"))
+        .where(F.col("start_date") <= F.col("last"))
+    )
+    ends = watched.select(
+        "subscription_id", "hotel_id", F.explode(F.array(F.date_sub("start_date", 1), F.date_add("last", 1))).alias("day")
+    )
+    inside = watched.join(booked, "hotel_id").where(F.col("booked_on").between(F.col("start_date"), F.col("last")))
+    days = ends.unionByName(inside.select("subscription_id", "hotel_id", F.col("booked_on").alias("day")))
+    before = F.lag("day").over(Window.partitionBy("subscription_id").orderBy("day"))
+    return (
+        days.withColumn("before", before).withColumn("days", F.datediff("day", "before") - 1)
+        .where(F.col("days") >= SILENT_DAYS)
+        .select("subscription_id", "hotel_id", F.date_add("before", 1).alias("silent_from"), F.date_sub("day", 1).alias("silent_to"), "days")
+    )

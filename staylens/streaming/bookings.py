@@ -28,7 +28,7 @@ from staylens.config import DEFAULT_PARAMS, ReportParams
 from staylens.functions.dates import local_date
 from staylens.operators.changelog import latest_versions
 from staylens.operators.intervals import expand_days
-from staylens.plans import portfolio, revenue
+from staylens.plans import portfolio, revenue, take
 from staylens.schemas import BOOKING_COLUMNS, schema_of
 from staylens.session import apply_job_settings, source_tag, workspace_dir
 from staylens.sources.files import is_dir, total_bytes
@@ -37,6 +37,7 @@ from staylens.streaming.state import BUCKET, BatchProtocol, StateTable, recorded
 
 NIGHTLY_STATE = "hotel_id BIGINT, date DATE, rev_sum DECIMAL(38,13), rows BIGINT, valued BIGINT"
 ARRIVALS_STATE = "booked_on DATE, source INT, bookings BIGINT, cancelled BIGINT"
+BOOKED_DAYS_STATE = "hotel_id BIGINT, booked_on DATE, bookings BIGINT"
 # State bucket count: one bucket per this many bytes of change log when a
 # state folder is created, and so many at least; later runs keep the count.
 STATE_BUCKET_BYTES = 128 * 1024 * 1024
@@ -181,6 +182,19 @@ class BookingTables:
         return kept.where(F.col("bookings") > 0).select("booked_on", "source", "bookings", "cancelled")
 
 
+    def booked_days(self) -> DataFrame:
+        """Hotels and local days on which a counted booking was made through the programme's channels."""
+        def made(feed: DataFrame) -> DataFrame:
+            counted = F.col("status").isin(list(self.params.counted_booking_statuses))
+            return feed.where(counted & F.col("source").isin(list(self.params.attributed_sources))).select(
+                "hotel_id", local_date(F.col("created_at"), self.params.local_offset_minutes).alias("booked_on"),
+                F.col("sign").cast("bigint").alias("bookings"),
+            )
+
+        kept = self.follow("booked_days", ["hotel_id", "booked_on"], BOOKED_DAYS_STATE, made)
+        return kept.where("bookings > 0").select("hotel_id", "booked_on")
+
+
 def _run_stream(stream: DataFrame, process, checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(process)
@@ -241,6 +255,17 @@ def booking_arrivals_stream(spark: SparkSession, source_dir: str, **options) ->
     return maintain_bookings(spark, source_dir, **options).arrivals()
 
 
+def silent_enrolments_stream(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Enrolled hotels that went a week or longer without a new booking through the programme's channels.
+
+    A run is reported from its seventh day on, and later rows and versions correct
+    runs reported before.
+    """
+    tables = maintain_bookings(spark, source_dir, **options)
+    t = SourceTables(spark, source_dir)
+    return take.silent_enrolments(t.subscriptions, t.hotels, tables.booked_days(), tables.params)
+
+
 def maintain_subscriptions(spark: SparkSession, root: str, path: str, buckets: int,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Add the subscription rows that came since the last run to their table; returns all."""

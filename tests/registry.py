@@ -7,6 +7,7 @@ from staylens.streaming import bookings as streams
 
 STREAMS = {
     "bookings_change_stream", "nightly_revenue_stream", "booking_arrivals_stream", "daily_take_stream",
+    "silent_enrolments_stream",
 }
 
 
