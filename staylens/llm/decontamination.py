@@ -66,6 +66,10 @@ def best_end(pattern: np.ndarray, text: np.ndarray, first: int, width: int, budg
     return int(row[place]), min(len(text), first + place + len(pattern))
 
 
+# Shared q-grams looked at together.
+HITS = 1 << 21
+
+
 class PassageIndex:
     """The q-grams of a set of passages, ready to be looked up."""
 
@@ -106,21 +110,36 @@ class PassageIndex:
         same = self.code[entry] == codes[spots]
         spots, entry = spots[same], entry[same]
         times = self.start[entry + 1] - self.start[entry]
-        ends = np.cumsum(times)
-        hit = np.repeat(self.start[entry] - (ends - times), times) + np.arange(ends[-1] if len(ends) else 0)
-        spots, item = np.repeat(spots, times), self.item[hit]
-        row = np.searchsorted(starts, spots, side="right") - 1
-        diagonal = spots - starts[row] - self.place[hit]
-        # bands of 2 * step diagonals, each beginning in the middle of the one before
-        step = self.budget[item] + 1
-        band = np.floor_divide(diagonal, step)
-        keys = np.column_stack([np.tile(row, 2), np.tile(item, 2), np.concatenate([band, band - 1])])
-        bands, counts = np.unique(keys, axis=0, return_counts=True)
+        # a repetitive text meets a repetitive passage at very many places, so these are counted in parts
+        total = np.cumsum(times)
+        cuts = np.searchsorted(total, np.arange(HITS, total[-1] if len(total) else 0, HITS))
+        reach, found = 2 * len(flat) + 2, []
+        for spot, code, n in zip(*(np.split(a, cuts) for a in (spots, entry, times))):
+            ends = np.cumsum(n)
+            hit = np.repeat(self.start[code] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)
+            spot, item = np.repeat(spot, n), self.item[hit].astype(np.int64)
+            row = np.searchsorted(starts, spot, side="right") - 1
+            # bands of 2 * step diagonals, each beginning in the middle of the one before
+            band = np.floor_divide(spot - starts[row] - self.place[hit], self.budget[item] + 1) + len(flat) + 1
+            pair = (row * len(self.ids) + item) * reach + band
+            found.append(np.unique(np.concatenate([pair, pair - 1]), return_counts=True))
+        keys, which = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+        counts = np.bincount(which, np.concatenate([c for _, c in found]), len(keys))
+        pair, band = np.divmod(keys, reach)
+        bands = np.column_stack([*np.divmod(pair, len(self.ids)), band - len(flat) - 1])
+        tried: set[tuple[int, int, bytes]] = set()
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for r, i, b in bands[counts >= self.needed[bands[:, 1]]].tolist():
             if best.get((r, i), (1,))[0] == 0:
                 continue
-            found = self._align(rows[r], i, b * (int(self.budget[i]) + 1))
+            budget, first = int(self.budget[i]), b * (int(self.budget[i]) + 1)
+            # a place that reads like an earlier one is no better
+            reads = rows[r][max(0, first - budget) : first + 4 * (budget + 1) + len(self.passages[i])]
+            if (r, i, reads) in tried:
+                continue
+            if first >= budget:
+                tried.add((r, i, reads))
+            found = self._align(rows[r], i, first)
             if found and found < best.get((r, i), (len(rows[r]) + 1,)):
                 best[r, i] = found
         return [

@@ -15,10 +15,10 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.text import slices, texts
+from staylens.llm.text import slices, texts, unused
 from staylens.session import checkpoint_root
 
 # Words that a repeated run must hold to be removed.
@@ -98,21 +98,25 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     are.  Rows that share an id are one document and don't repeat each other.
     """
     checkpoint_root(docs.sparkSession)
+    rows = docs.drop("n_lines", "n_removed")
+    name, key, gaps, end, left = unused(rows, "same_id", "same_text", "gaps", "last_end", "kept_lines")
+    # the stretches that no span covers lie between a span and the furthest end before it
+    before = Window.partitionBy("doc_id", "text_key").orderBy("first_line").rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.when(F.col("first_line") > F.col("covered"), F.struct(F.col("covered").alias("from"), F.col("first_line").alias("to")))
     spans = (
-        repeated_runs(docs, min_words).groupBy("doc_id", "text_key")
-        .agg(F.collect_set(F.struct("first_line", "end_line")).alias("_spans"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_spans")
+        repeated_runs(docs, min_words)
+        .withColumn("covered", F.coalesce(F.max("end_line").over(before), F.lit(0)))
+        .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(gap)).alias(gaps), F.max("end_line").alias(end))
+        .withColumnsRenamed({"doc_id": name, "text_key": key})
     )
     lines = F.split("text", "\n")
-    kept = F.filter(
-        lines, lambda line, n: ~F.exists("_spans", lambda s: (n >= s["first_line"]) & (n < s["end_line"]))
-    )
-    rows = docs.drop("n_lines", "n_removed")
+    rest = F.array(F.struct(F.col(end).alias("from"), F.size(lines).alias("to")))
+    kept = F.flatten(F.transform(F.concat(gaps, rest), lambda g: F.slice(lines, g["from"] + 1, g["to"] - g["from"])))
     return (
-        rows.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (_identity() == F.col("_key")), "left")
+        rows.join(spans, F.col("doc_id").eqNullSafe(F.col(name)) & (_identity() == F.col(key)), "left")
         .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
-        .withColumn("_kept", F.when(F.col("_spans").isNotNull(), kept))
-        .withColumn("n_removed", F.when(F.col("_kept").isNotNull(), F.col("n_lines") - F.size("_kept")).otherwise(0))
-        .withColumn("text", F.coalesce(F.array_join("_kept", "\n"), "text"))
+        .withColumn(left, F.when(F.col(end).isNotNull(), kept))
+        .withColumn("n_removed", F.when(F.col(left).isNotNull(), F.col("n_lines") - F.size(left)).otherwise(0))
+        .withColumn("text", F.coalesce(F.array_join(left, "\n"), "text"))
         .select(*rows.columns, "n_lines", "n_removed")
     )

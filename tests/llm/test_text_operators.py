@@ -408,3 +408,13 @@ def test_pipeline_with_clashing_columns_and_empty_tables(spark, data_root, scrat
         assert out.columns == [*docs.columns, "score", "size", "epoch", "words"]
         rows = out.collect()
         assert {(r["score"], r["size"]) for r in rows} == ({("own", "own")} if name == "odd" else set())
+
+
+def test_repetitive_texts_take_time_in_proportion(spark):
+    # made-up documents of one short line over and over, and a passage of dashes in a text of dashes
+    loop = "\n".join(["amber birch cedar delta ember fjord"] * 60_000)
+    docs = spark.createDataFrame([(1, loop), (2, loop)], "doc_id long, text string")
+    found = by_id(lines.remove_repeated_lines(docs))
+    assert found[2]["text"] == "" and found[2]["n_removed"] == 60_000 and found[1]["n_removed"] == 59_999
+    dashes = decontamination.PassageIndex([(5, "-" * 80), (6, "-" * 90 + "+")])
+    assert [hit[:3] for hit in dashes.find([b"-" * 300_000, b"-" * 70])] == [(0, 5, 0), (0, 6, 1)]
