@@ -108,6 +108,10 @@ class BookingTables:
             existing.drop(BUCKET).unionByName(incoming.drop(BUCKET)), "id", "updated_at", BOOKING_COLUMNS
         )
         self.bookings.stage(self.bookings.with_bucket(merged), path)
+        if self.protocol.applied() < 0:  # every booking is new
+            staged = self.spark.read.parquet(path).select(*BOOKING_COLUMNS, F.lit(1).alias("sign"))
+            staged.write.mode("overwrite").parquet(self._feed(batch_id))
+            return
         before = existing.drop(BUCKET).withColumnsRenamed({c: f"old_{c}" for c in BOOKING_COLUMNS})
         newer = incoming.drop(BUCKET).join(before, F.col("id") == F.col("old_id"), "left").where(
             "old_id IS NULL OR updated_at > old_updated_at"

@@ -115,7 +115,8 @@ class StateTable:
     def apply(self, staging: str) -> None:
         """Replace the staged buckets in the live table."""
         staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
-        staged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        # staged files hold one bucket each, so they are copied without a shuffle
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             BUCKET
         ).parquet(self.path)
 
