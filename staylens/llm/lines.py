@@ -1,14 +1,17 @@
 """Removing runs of lines that stand in the corpus already.
 
 At every line, the shortest run that begins there and holds enough words forms
-a window, and so does the shortest that ends there.  Windows are compared by a
-hash of all their lines.  Two places with the same long run have the same
-windows, and each line of the run lies in one of them.  The first place keeps
-its lines, later ones lose theirs.
+a window, and so does the shortest that ends there.  Of each window the line
+with the smallest hash is selected (winnowing).  Equal windows select the same
+line, so two places with the same long run are sure to share a selected line.
+Only where a selected line stands at several places is it extended both ways, to
+the windows that selected it.  Equal windows are matches, and each line of a
+repeated run lies in one.  The first place keeps its lines, later ones lose theirs.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -25,10 +28,11 @@ from staylens.session import checkpoint_root
 MIN_WORDS = 50
 
 
-def windows(text: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
-    """Hash, first line and end line of each window.
+def windows(text: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, int, int]]:
+    """Hash and number of the selected line, then hash, first line and end line of each window.
 
-    Blank lines are passed over, and blanks around a line don't count.
+    Of equal lines in a window the last is selected.  Blank lines are passed over, and blanks
+    around a line don't count.
     """
     lines = [(n, line.strip()) for n, line in enumerate(text.split(b"\n"))]
     lines = [(n, line) for n, line in lines if line]
@@ -43,10 +47,21 @@ def windows(text: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int
         # and the last line from which one that ends here does
         if start:
             spans[start - 1, end] = None
-    found = []
+    # neither starts nor ends ever fall, so the smallest hash is found in one sweep
+    found, smallest, seen = [], deque(), 0
     for start, end in spans:
+        while seen < end:
+            while smallest and digests[smallest[-1]] >= digests[seen]:
+                smallest.pop()
+            smallest.append(seen)
+            seen += 1
+        while smallest[0] < start:
+            smallest.popleft()
+        mark = smallest[0]
         run = xxhash.xxh64_intdigest(b"".join(digests[start:end])) - (1 << 63)
-        found.append((run, lines[start][0], lines[end - 1][0] + 1))
+        found.append((
+            int.from_bytes(digests[mark], "big", signed=True), lines[mark][0], run, lines[start][0], lines[end - 1][0] + 1,
+        ))
     return found
 
 
@@ -55,33 +70,40 @@ def _identity() -> Column:
     return F.xxhash64("text")
 
 
+def _repeated(rows: DataFrame, key: str, line: str) -> DataFrame:
+    """The values of ``key`` that stand at several places, with the first of them."""
+    place = F.struct("doc_id", line)
+    places = rows.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    return places.where(~F.col("first").eqNullSafe(F.col("last"))).drop("last")
+
+
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Line spans that repeat an earlier place: ``doc_id``, ``text_key``, ``first_line``, ``end_line``.
 
     Earlier means a smaller ``doc_id``, or a line further up in the same
     document.  Spans of one document may overlap.
     """
+    kinds = pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [windows(text, min_words) for text in texts(batch.column("text"))]
             row = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            parts = list(zip(*(w for f in found for w in f))) or [()] * 3
+            parts = list(zip(*(w for f in found for w in f))) or [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), batch.column("text_key").take(pa.array(row)),
-                 *(pa.array(p, kind) for p, kind in zip(parts, (pa.int64(), pa.int32(), pa.int32())))],
-                names=["doc_id", "text_key", "run", "first_line", "end_line"],
+                 *(pa.array(p, kind) for p, kind in zip(parts, kinds))],
+                names=["doc_id", "text_key", "mark", "line", "run", "first_line", "end_line"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    # kept: it is read twice, and takes a few bytes where the texts take hundreds
+    # kept: it is read several times, and takes a few bytes where the texts take hundreds
     marked = docs.select("doc_id", "text", _identity().alias("text_key")).mapInArrow(
-        mark, f"doc_id {kind}, text_key long, run long, first_line int, end_line int"
+        select, f"doc_id {kind}, text_key long, mark long, line int, run long, first_line int, end_line int"
     ).checkpoint()
-    place = F.struct("doc_id", "first_line")
-    firsts = marked.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    extended = marked.join(_repeated(marked, "mark", "line"), "mark").drop("mark", "line", "first")
     return (
-        marked.join(firsts.where(~F.col("first").eqNullSafe(F.col("last"))), "run")
+        extended.join(_repeated(extended, "run", "first_line"), "run")
         .where(~F.struct("doc_id", "first_line").eqNullSafe(F.col("first")))
         .select("doc_id", "text_key", "first_line", "end_line")
     )

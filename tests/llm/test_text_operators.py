@@ -140,6 +140,18 @@ def test_a_repeated_run_goes_to_its_last_line(spark):
     assert [found[i]["text"] for i in range(3)] == [run, "", f"{first}\n\n{last}"]
 
 
+def test_windows_select_their_line_of_smallest_hash():
+    rng = random.Random(12)
+    split = [rng.choice(["", "  ", sentence(rng, 3), sentence(rng, 20), "one line again and again"]) for _ in range(400)]
+    hashed = lambda line: xxhash.xxh64_digest(line.strip().encode())
+    found = lines.windows("\n".join(split).encode())
+    for mark, line, _, first, end in found:
+        least = min(hashed(x) for x in split[first:end] if x.strip())
+        assert mark == int.from_bytes(least, "big", signed=True)
+        assert line == max(n for n in range(first, end) if split[n].strip() and hashed(split[n]) == least)
+    assert len({line for _, line, *_ in found}) < len(found) / 2
+
+
 def test_mix_fills_every_source(docs, rows):
     out = mixing.mix_sources(docs).collect()
     assert len(out) == len(rows)
