@@ -35,13 +35,17 @@ def normal(text: bytes) -> bytes:
     return b" ".join(folded.split())
 
 
-def gram_codes(flat: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the q-gram at each place of a byte array."""
-    n = len(flat) - GRAM + 1
+def gram_codes(flat: np.ndarray, gram: int = GRAM) -> np.ndarray:
+    """A 64-bit hash of the q-gram of ``gram`` bytes at each place of a byte array."""
+    n = len(flat) - gram + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
+    if gram < 8:
+        flat = np.append(flat, np.zeros(8 - gram, np.uint8))
     at = lambda start: np.ndarray((n,), "<u8", buffer=flat, offset=start, strides=(1,))
-    return at(0) * np.uint64(0x9E3779B97F4A7C15) + at(GRAM - 8) * np.uint64(0xC2B2AE3D27D4EB4F)
+    if gram < 8:
+        return (at(0) << np.uint64(64 - 8 * gram)) * np.uint64(0x9E3779B97F4A7C15)
+    return at(0) * np.uint64(0x9E3779B97F4A7C15) + at(gram - 8) * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def best_end(pattern: np.ndarray, text: np.ndarray, first: int, width: int, budget: int) -> tuple[int, int]:
@@ -71,7 +75,11 @@ HITS = 1 << 21
 
 
 class PassageIndex:
-    """The q-grams of a set of passages, ready to be looked up."""
+    """A set of passages, ready to be looked up.
+
+    With all its edits, a passage must still share a q-gram with its original.
+    Those too short for that with ``GRAM`` bytes are looked for by shorter q-grams.
+    """
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float = EDIT_SHARE):
         # equal passages are looked for once, under their smallest id
@@ -80,13 +88,27 @@ class PassageIndex:
             passage = normal((text or "").encode())
             if len(passage) >= GRAM:
                 unique.setdefault(passage, item)
-        self.ids = list(unique.values())
-        self.passages = [np.frombuffer(p, np.uint8) for p in unique]
+        longest = {p: min(GRAM, len(p) // (int(edit_share * len(p)) + 1)) for p in unique}
+        usual = {p: item for p, item in unique.items() if longest[p] == GRAM}
+        short = {p: item for p, item in unique.items() if longest[p] < GRAM}
+        self.parts = [GramIndex(part, edit_share, min(map(longest.get, part))) for part in (usual, short) if part]
+
+    def find(self, rows: list[bytes]) -> list[tuple[int, int, int, int, int]]:
+        """Row, item, edits, first word and end word of each passage found, its best place only."""
+        rows = [normal(row) for row in rows]
+        return [hit for part in self.parts for hit in part.find(rows)]
+
+
+class GramIndex:
+    """The q-grams of passages by their hashes."""
+
+    def __init__(self, items: dict[bytes, int], edit_share: float, gram: int):
+        self.gram, self.ids = gram, list(items.values())
+        self.passages = [np.frombuffer(p, np.uint8) for p in items]
         size = np.array([len(p) for p in self.passages], np.int64)
-        # short passages get fewer edits, so that at least one shared q-gram is asked for
-        self.budget = np.minimum((edit_share * size).astype(np.int64), (size - GRAM) // GRAM)
-        self.needed = size + 1 - GRAM - self.budget * GRAM
-        codes = [gram_codes(p) for p in self.passages]
+        self.budget = (edit_share * size).astype(np.int64)
+        self.needed = size + 1 - gram - self.budget * gram
+        codes = [gram_codes(p, gram) for p in self.passages]
         code = np.concatenate([*codes, np.zeros(0, np.uint64)])
         order = np.argsort(code, kind="stable")
         self.item = np.repeat(np.arange(len(codes), dtype=np.int32), [len(c) for c in codes])[order]
@@ -97,12 +119,11 @@ class PassageIndex:
         self.known[self.code >> np.uint64(64 - _FILTER_BITS)] = True
 
     def find(self, rows: list[bytes]) -> list[tuple[int, int, int, int, int]]:
-        """Row, item, edits, first word and end word of each passage found, its best place only."""
-        rows = [normal(row) for row in rows]
+        """What ``PassageIndex.find`` returns, for texts in normal form."""
         # parted by more zero bytes than a q-gram has, so that none crosses rows
         flat = np.frombuffer(bytes(GRAM).join(rows) + bytes(GRAM), np.uint8)
         starts = np.cumsum([0] + [len(row) + GRAM for row in rows])
-        codes = gram_codes(flat)
+        codes = gram_codes(flat, self.gram)
         spots = np.flatnonzero(self.known[codes >> np.uint64(64 - _FILTER_BITS)])
         if not len(spots) or not len(self.code):
             return []

@@ -422,6 +422,20 @@ def test_pipeline_with_clashing_columns_and_empty_tables(spark, data_root, scrat
         assert {(r["score"], r["size"]) for r in rows} == ({("own", "own")} if name == "odd" else set())
 
 
+def test_passages_of_any_length_are_found_with_all_their_edits():
+    rng = random.Random(21)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    word = lambda n: "".join(rng.choices(letters, k=n))
+    for size in range(12, 120):
+        passage = word(size)
+        edited = list(passage)
+        for at in sorted(rng.sample(range(1, size - 1), int(0.07 * size)), reverse=True):
+            edited[at : at + 1] = rng.choice(["", "0", edited[at] + "0"])
+        text = f"{word(rng.randrange(300))} {''.join(edited)} {word(40)}"
+        (hit,) = decontamination.PassageIndex([(7, passage)]).find([word(500).encode(), text.encode()])
+        assert hit[:2] == (1, 7) and hit[2] <= int(0.07 * size)
+
+
 def test_repetitive_texts_take_time_in_proportion(spark):
     # made-up documents of one short line over and over, and a passage of dashes in a text of dashes
     loop = "\n".join(["amber birch cedar delta ember fjord"] * 60_000)
