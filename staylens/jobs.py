@@ -403,6 +403,11 @@ def uplift_against_peers(spark: SparkSession, source_dir: str) -> DataFrame:
     return programme(spark, source_dir).uplift_against_peers
 
 
+def enrolment_spillover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What never-enrolled hotels' revenue gains or loses, per hub, as their neighbours enrol."""
+    return programme(spark, source_dir).enrolment_spillover
+
+
 # ---------------------------------------------------------------- jobs that write
 def _out(spark: SparkSession, kind: str, source_dir: str, out_dir: str | None) -> str:
     return out_dir or workspace_dir(spark, kind, source_tag(source_dir))

@@ -1,4 +1,4 @@
-"""What became of enrolments: delivery over time, renewals, and uplift against peers."""
+"""What became of enrolments: delivery over time, renewals, uplift against peers, and spillover to them."""
 
 from __future__ import annotations
 
@@ -136,3 +136,62 @@ def uplift_against_peers(
             "peer_during_perday", "expected_perday", "uplift_perday", "uplift_percent",
         )
     )
+
+
+def enrolment_spillover(
+    live: DataFrame, directory: DataFrame, subscriptions: DataFrame, nightly: DataFrame, params: ReportParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Per hub, what never-enrolled hotels' nightly revenue gains or loses as their neighbours enrol.
+
+    Least squares with an effect for each hotel and each date: revenue against
+    the share of the cluster's live hotels that are enrolled that night.  A
+    negative ``spillover`` means that neighbours lose.  ``std_error`` lets the
+    nights and hotels of one cluster depend on each other; it needs three
+    clusters.  Both are null where shares move alike in all clusters.
+
+    Hotels of a cluster share its enrolment, and each has every date, so sums
+    per cluster and date give the same fit as the hotels' own nights.
+    """
+    homes = live.select("hotel_id").join(
+        directory.where("hub_id IS NOT NULL").select("hotel_id", "cluster_id", "hub_id"), "hotel_id"
+    )
+    observed = homes.join(subscriptions, "hotel_id", "left_anti")
+    lo, hi = clip(F.col("start_date"), F.col("end_date"), params.start, params.as_of)
+    periods = subscriptions.where("start_date IS NOT NULL AND end_date IS NOT NULL").join(homes, "hotel_id")
+    enrolled = expand_days(periods, lo, hi, "date").groupBy("cluster_id", "date").agg(
+        F.count_distinct("hotel_id").alias("enrolled")
+    )
+    earned = nightly.join(observed, "hotel_id").groupBy("cluster_id", "date").agg(F.sum("rev").alias("rev"))
+    sizes = homes.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"))
+    cells = (
+        observed.groupBy("hub_id", "cluster_id").agg(F.count(F.lit(1)).alias("hotels"))
+        .join(sizes, "cluster_id")
+        .withColumn("date", F.explode(F.sequence(F.lit(params.start), F.lit(params.as_of))))
+        .join(enrolled, ["cluster_id", "date"], "left").join(earned, ["cluster_id", "date"], "left")
+        .fillna(0, ["enrolled", "rev"])
+    )
+    cluster, night, hub = Window.partitionBy("cluster_id"), Window.partitionBy("hub_id", "date"), Window.partitionBy("hub_id")
+    # from the first date's share on: a cluster's level is part of its hotels' effects, and equal moves give equal numbers
+    moved = (F.col("enrolled") - F.min_by("enrolled", "date").over(cluster)) / F.col("members")
+    mean = lambda total, over: F.sum(total).over(over) / F.sum("hotels").over(over)
+    fitted = (
+        cells.withColumn("share", moved).withColumn("shares", F.col("share") * F.col("hotels"))
+        .withColumn("apart", F.max("share").over(night) > F.min("share").over(night))
+        .withColumn("r", F.col("share") - F.avg("share").over(cluster) - mean("shares", night) + mean("shares", hub))
+        .withColumn("y", F.col("rev") - F.avg("rev").over(cluster) - F.col("hotels") * (mean("rev", night) - mean("rev", hub)))
+    )
+    spillover = F.sum("ry").over(hub) / F.sum("rr").over(hub)
+    return (
+        fitted.groupBy("hub_id", "cluster_id", "hotels").agg(
+            F.sum(F.col("r") * F.col("y")).alias("ry"), F.sum(F.col("r") * F.col("r") * F.col("hotels")).alias("rr"),
+            F.max("apart").alias("apart"),
+        )
+        .withColumn("apart", F.max("apart").over(hub))
+        .withColumn("spillover", F.when(F.col("apart"), spillover))
+        .withColumn("s", F.col("ry") - F.col("spillover") * F.col("rr"))
+        .groupBy("hub_id", "spillover").agg(
+            F.sum("hotels").alias("hotels"),
+            F.when(F.count(F.lit(1)) >= 3, F.sqrt(F.sum(F.col("s") * F.col("s"))) / F.sum("rr")).alias("std_error"),
+        )
+        .select("hub_id", "hotels", "spillover", "std_error")
+    )

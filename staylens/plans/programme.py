@@ -378,6 +378,12 @@ class Programme:
             self.enrolment_spans, self.live_hotels, self.t.subscriptions, history, self.params
         )
 
+    @cached_property
+    def enrolment_spillover(self) -> DataFrame:
+        return outcomes.enrolment_spillover(
+            self.live_hotels, self.hotel_directory, self.t.subscriptions, self.nightly_revenue, self.params
+        )
+
     # ----------------------------------------------------------------- forecasts and models
     @cached_property
     def take_outlook(self) -> DataFrame:
