@@ -403,6 +403,16 @@ def uplift_against_peers(spark: SparkSession, source_dir: str) -> DataFrame:
     return programme(spark, source_dir).uplift_against_peers
 
 
+def enrolment_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hotels with an offer and no running subscription, with their chance to enrol in the next 30 days."""
+    return programme(spark, source_dir).enrolment_leads
+
+
+def enrolment_leads_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well leads of earlier report dates foretold who enrolled, beside one constant probability."""
+    return programme(spark, source_dir).enrolment_leads_quality
+
+
 def enrolment_spillover(spark: SparkSession, source_dir: str) -> DataFrame:
     """What never-enrolled hotels' revenue gains or loses, per hub, as their neighbours enrol."""
     return programme(spark, source_dir).enrolment_spillover

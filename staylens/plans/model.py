@@ -133,10 +133,12 @@ def delivery_features(
     )
 
 
-def fit_and_score(features: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> DataFrame:
+def fit_and_score(
+    features: DataFrame, reg_param: float = 0.01, max_iter: int = 100, columns: tuple[str, ...] = FEATURES
+) -> DataFrame:
     """Train on the ``train`` rows and score every row.
 
-    ``features`` needs the :data:`FEATURES` columns (non-NULL doubles),
+    ``features`` needs the feature ``columns`` (non-NULL doubles),
     ``delivered`` and ``sample``.  Adds ``probability`` (of delivering) and
     ``predicted`` (0/1); both are NULL when there is nothing to train on.
     """
@@ -151,7 +153,7 @@ def fit_and_score(features: DataFrame, reg_param: float = 0.01, max_iter: int =
             "predicted", F.lit(None).cast("int")
         )
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="_features"),
+        VectorAssembler(inputCols=list(columns), outputCol="_features"),
         LogisticRegression(
             featuresCol="_features", labelCol="_label", regParam=reg_param, maxIter=max_iter,
             probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction",

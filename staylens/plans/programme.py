@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.config import DEFAULT_PARAMS, ReportParams
-from staylens.plans import audits, delivery, forecast, model, outcomes, outlook, portfolio, report, revenue, take
+from staylens.plans import audits, delivery, forecast, leads, model, outcomes, outlook, portfolio, report, revenue, take
 from staylens.session import checkpoint_root
 
 
@@ -397,6 +397,20 @@ class Programme:
             self.t.subscriptions, self.t.bookings, self.live_hotels, self.geo_hotels, self.params
         )
 
+    @cached_property
+    def enrolment_leads(self) -> DataFrame:
+        t = self.t
+        arrived = leads.arrivals(t.bookings, self.params)
+        return leads.enrolment_leads(
+            self.live_hotels, t.offer_runs, t.subscriptions, arrived, self.params
+        ).drop("constant")
+
+    @cached_property
+    def enrolment_leads_quality(self) -> DataFrame:
+        t = self.t
+        arrived = leads.arrivals(t.bookings, self.params)
+        return leads.lead_errors(self.live_hotels, t.offer_runs, t.subscriptions, arrived, params=self.params)
+
     @cached_property
     def baseline_revenue_forecast(self) -> DataFrame:
         return forecast.baseline_revenue_forecast(
