@@ -48,15 +48,18 @@ def category_daily_take(days: DataFrame, categories: DataFrame) -> DataFrame:
 def take_rollup(days: DataFrame, directory: DataFrame, categories: DataFrame) -> DataFrame:
     """Hotels, take and revenue by hub and category, hub subtotals and a total.
 
-    One ``rollup`` computes the three levels; ``grouping`` tells a rolled-up
-    NULL from a real NULL hub.  NULL takes are skipped (0 if all are NULL).
+    Days are summed per hotel first, so the joins and the rollup see a row per
+    hotel.  One ``rollup`` computes the three levels; ``grouping`` tells a
+    rolled-up NULL from a real NULL hub.  NULL takes are skipped (0 if all are
+    NULL).
     """
-    enriched = days.join(directory.select("hotel_id", "hub_name"), "hotel_id", "left").join(
+    per_hotel = days.groupBy("hotel_id").agg(F.sum("take_incr").alias("take_incr"), F.sum("rev").alias("rev"))
+    enriched = per_hotel.join(directory.select("hotel_id", "hub_name"), "hotel_id", "left").join(
         categories.select("hotel_id", "hotel_cat"), "hotel_id", "left"
     )
     rolled = enriched.rollup("hub_name", "hotel_cat").agg(
         F.grouping_id("hub_name", "hotel_cat").alias("_gid"),
-        F.count_distinct("hotel_id").alias("n"),
+        F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum("take_incr"), F.lit(0.0)).alias("take_incr"),
         F.sum("rev").alias("rev"),
     )
@@ -74,10 +77,10 @@ def top_take_hotels(days: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` hotels with the most extra take; ties go to the smaller id.
 
     A top-k report: ``orderBy().limit()`` keeps k rows per partition and
-    merges them, so no partition is sorted in full.
+    merges them, so no partition is sorted in full.  A hotel has one city; as a
+    key it lets the sums be hashed, where a greatest text would need a sort.
     """
-    per_hotel = days.groupBy("hotel_id").agg(
-        F.max("city_name").alias("city_name"),
+    per_hotel = days.groupBy("hotel_id", "city_name").agg(
         F.coalesce(F.sum("take_incr"), F.lit(0.0)).alias("take"),
         F.sum("rev").alias("rev"),
     )
