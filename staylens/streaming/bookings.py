@@ -4,9 +4,9 @@ Change rows may arrive in any order and any split into batches.  They are merged
 into one table per source folder, which all jobs share: the latest version of every
 booking id.  A batch that brings a newer version also leaves two rows in the change
 feed: the version replaced, to be taken back, and the new one, to be added.  Tables
-derived from bookings read the feed from where they stopped, so they always equal
-what a batch job over the current bookings would compute, and none keeps bookings
-of its own.  An older version arriving late changes nothing.  Contributions are
+derived from bookings start from the current bookings and then read the feed from
+where they stopped, so they always equal what a batch job over the current bookings
+would compute, and none keeps bookings of its own.  An older version arriving late changes nothing.  Contributions are
 exact decimals with row counts, so taking one back restores earlier sums exactly,
 and a key whose count returns to zero disappears from the result.
 
@@ -33,7 +33,7 @@ from staylens.schemas import BOOKING_COLUMNS, schema_of
 from staylens.session import apply_job_settings, source_tag, workspace_dir
 from staylens.sources.files import is_dir, total_bytes
 from staylens.sources.tables import SourceTables, table_path
-from staylens.streaming.state import BUCKET, BatchProtocol, StateTable, recorded_buckets
+from staylens.streaming.state import BUCKET, PART, BatchProtocol, StateTable, recorded_buckets
 
 NIGHTLY_STATE = "hotel_id BIGINT, date DATE, rev_sum DECIMAL(38,13), rows BIGINT, valued BIGINT"
 ARRIVALS_STATE = "booked_on DATE, source INT, bookings BIGINT, cancelled BIGINT"
@@ -98,22 +98,23 @@ class BookingTables:
     # ------------------------------------------------------------ current bookings
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge change rows into the table; a batch that was merged before is skipped."""
-        self.protocol.run(batch_id, lambda paths: self.stage(batch, batch_id, paths["bookings"]))
+        self.protocol.run(
+            batch_id,
+            lambda paths: self.stage(batch, batch_id, paths["bookings"]),
+            lambda: self.bookings.fill(self._latest(batch)),
+        )
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The latest version of every booking in ``rows``; one shuffle serves the merge and the write."""
+        return latest_versions(self.bookings.dealt(rows), "id", "updated_at", BOOKING_COLUMNS, within=(BUCKET, PART))
 
     def stage(self, batch: DataFrame, batch_id: int, path: str) -> None:
         """Write the new content of every touched bucket (see ``state``) and the batch's part of the feed."""
-        incoming = self.bookings.with_bucket(latest_versions(batch, "id", "updated_at", BOOKING_COLUMNS))
-        existing = self.bookings.rows_in_buckets(incoming.select(BUCKET).distinct())
-        merged = latest_versions(
-            existing.drop(BUCKET).unionByName(incoming.drop(BUCKET)), "id", "updated_at", BOOKING_COLUMNS
-        )
-        self.bookings.stage(self.bookings.with_bucket(merged), path)
-        if self.protocol.applied() < 0:  # every booking is new
-            staged = self.spark.read.parquet(path).select(*BOOKING_COLUMNS, F.lit(1).alias("sign"))
-            staged.write.mode("overwrite").parquet(self._feed(batch_id))
-            return
-        before = existing.drop(BUCKET).withColumnsRenamed({c: f"old_{c}" for c in BOOKING_COLUMNS})
-        newer = incoming.drop(BUCKET).join(before, F.col("id") == F.col("old_id"), "left").where(
+        existing = self.bookings.rows_in_buckets(self.bookings.with_bucket(batch)).drop(BUCKET)
+        self.bookings.stage(self._latest(existing.unionByName(batch.select(*BOOKING_COLUMNS))), path)
+        before = existing.withColumnsRenamed({c: f"old_{c}" for c in BOOKING_COLUMNS})
+        incoming = latest_versions(batch, "id", "updated_at", BOOKING_COLUMNS)
+        newer = incoming.join(before, F.col("id") == F.col("old_id"), "left").where(
             "old_id IS NULL OR updated_at > old_updated_at"
         )
         version = lambda sign, prefix: F.struct(
@@ -133,24 +134,28 @@ class BookingTables:
         """A table of sums over current bookings, brought up to date from the change feed.
 
         ``contribution`` turns feed rows into rows of ``keys`` and numbers that are
-        summed up, each times the feed row's ``sign``.  Only buckets that hold a
-        changed key are written.
+        summed up, each times the feed row's ``sign``.  A new table starts from the
+        current bookings; later only buckets that hold a changed key are written.
         """
         table = self._table(name, keys, StructType.fromDDL(schema))
         protocol = BatchProtocol(self.spark, os.path.join(self.root, name), {name: table})
         sums = [c for c in table.schema.fieldNames() if c not in keys]
 
+        def summed(rows: DataFrame, *by: str) -> DataFrame:
+            return rows.groupBy(*by, *keys).agg(*[F.sum(c).cast(table.schema[c].dataType).alias(c) for c in sums])
+
         def stage(paths: dict[str, str]) -> None:
             feed = self.spark.read.parquet(*[self._feed(n) for n in range(protocol.applied() + 1, last + 1)])
-            delta = table.with_bucket(contribution(feed).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]))
-            known = table.rows_in_buckets(delta.select(BUCKET).distinct())
-            table.stage(known.unionByName(delta).groupBy(*keys, BUCKET).agg(
-                *[F.sum(c).cast(table.schema[c].dataType).alias(c) for c in sums]
-            ), paths[name])
+            delta = summed(contribution(feed))
+            known = table.rows_in_buckets(table.with_bucket(delta)).drop(BUCKET)
+            table.stage(summed(table.dealt(known.unionByName(delta)), BUCKET, PART), paths[name])
+
+        def fill() -> None:
+            table.fill(table.dealt(summed(contribution(self.current_bookings().withColumn("sign", F.lit(1))))))
 
         for last in [*protocol.staged(), self.protocol.applied()]:
             if last >= 0:
-                protocol.run(last, stage)
+                protocol.run(last, stage, fill)
         return table.read()
 
     def nightly_revenue(self, geo_hotels: DataFrame) -> DataFrame:
@@ -280,12 +285,11 @@ def maintain_subscriptions(spark: SparkSession, root: str, path: str, buckets: i
 
     def process(batch: DataFrame, batch_id: int) -> None:
         def stage(paths: dict[str, str]) -> None:
-            incoming = table.with_bucket(batch)
-            current = table.rows_in_buckets(incoming.select(BUCKET).distinct())
+            current = table.rows_in_buckets(table.with_bucket(batch)).drop(BUCKET)
             merged = latest_versions(
-                current.drop(BUCKET).unionByName(incoming.drop(BUCKET)), "subscription_id", "created_at"
+                table.dealt(current.unionByName(batch)), "subscription_id", "created_at", within=(BUCKET, PART)
             )
-            table.stage(table.with_bucket(merged), paths["subscriptions"])
+            table.stage(merged, paths["subscriptions"])
 
         protocol.run(batch_id, stage)
 

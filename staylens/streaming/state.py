@@ -11,11 +11,12 @@ Each micro-batch rewrites only the buckets its rows touch:
 
 Staging reads only the live tables and writes only the staging folder, so a
 batch replayed after a failure either restages from unchanged tables or, if
-the marker exists, re-applies the same staged copies.  Both are idempotent, and
-an applied batch is recorded and never runs again, so a stop at any point followed
-by a restart from the stream checkpoint gives the same tables as an uninterrupted
-run.  Rows are never deleted from a
-bucket; derived tables keep zero-count rows as tombstones that readers skip.
+the marker exists, re-applies the same staged copies.  Both are idempotent.  The
+first batch finds nothing to merge with, so it may be written straight into the table,
+again as a whole if it was stopped.  An applied batch is recorded and never runs again, so a stop at any point followed by a
+restart from the stream checkpoint gives the same tables as an uninterrupted run.
+Rows are never deleted from a bucket; derived tables keep zero-count rows as
+tombstones that readers skip.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from pyspark.sql.types import StructType
 from staylens.sources.files import child_names, path_exists, remove_tree, touch
 
 BUCKET = "_bucket"
+# A bucket's rows are written in so many parts at most, so that no task holds a whole bucket.
+PART = "_part"
+BUCKET_PARTS = 8
 # written after a table's staged copy is complete
 STAGED_MARKER = "_STAGED"
 # beside a state table, followed by its bucket count
@@ -82,6 +86,15 @@ class StateTable:
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Rows with their bucket and its part, shuffled so that each part is in one task.
+
+        Grouping them by bucket, part and key needs no further shuffle, and neither
+        does writing the groups.
+        """
+        part = F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(BUCKET_PARTS))
+        return self.with_bucket(rows).withColumn(PART, part).repartition(BUCKET, PART)
+
     def read(self) -> DataFrame:
         """All rows (without the bucket column)."""
         if not path_exists(self.spark, self.path):
@@ -106,12 +119,16 @@ class StateTable:
         return StructType(self.schema.fields + [StructType.fromDDL(f"{BUCKET} INT").fields[0]])
 
     def stage(self, rows: DataFrame, staging: str) -> None:
-        """Write the full new content of the touched buckets to ``staging``, a file for each."""
-        rows.select(*self.schema.fieldNames(), BUCKET).repartition(BUCKET).write.mode("overwrite").partitionBy(
-            BUCKET
-        ).parquet(staging)
+        """Write the full new content of the touched buckets, as ``dealt`` out, to ``staging``."""
+        rows.select(*self.schema.fieldNames(), BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
         touch(self.spark, os.path.join(staging, STAGED_MARKER))
 
+    def fill(self, rows: DataFrame) -> None:
+        """Write the first content of the table, as ``dealt`` out, in place of what a stopped run left."""
+        rows.select(*self.schema.fieldNames(), BUCKET).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy(BUCKET).parquet(self.path)
+
     def apply(self, staging: str) -> None:
         """Replace the staged buckets in the live table."""
         staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
@@ -148,11 +165,14 @@ class BatchProtocol:
             n for n in names if n > done and path_exists(self.spark, os.path.join(self.staging_dir(n), STAGED_MARKER))
         )
 
-    def run(self, batch_id: int, stage_all: Callable[[dict[str, str]], None]) -> None:
+    def run(
+        self, batch_id: int, stage_all: Callable[[dict[str, str]], None], fill_all: Callable[[], None] | None = None
+    ) -> None:
         """Stage (unless already staged), apply, and record the batch.
 
         ``stage_all`` receives the staging path of every table and writes the
-        ones the batch touches.
+        ones the batch touches.  ``fill_all``, if given, writes the first batch
+        straight into the tables instead.
         """
         if batch_id <= self.applied():
             return
@@ -160,6 +180,10 @@ class BatchProtocol:
         paths = {name: os.path.join(folder, name) for name in self.tables}
         marker = os.path.join(folder, STAGED_MARKER)
         staged_now = not path_exists(self.spark, marker)
+        if staged_now and fill_all and self.applied() < 0:
+            fill_all()
+            touch(self.spark, os.path.join(self.root, "applied", str(batch_id)))
+            return
         if staged_now:
             stage_all(paths)
             touch(self.spark, marker)

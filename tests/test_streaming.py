@@ -160,3 +160,14 @@ def test_state_bucket_count_is_sized_once_and_then_kept(spark, scratch):
     assert streams.state_buckets(spark, root, change_log, 5) == 5
     streams.BookingTables(spark, root, buckets=7)
     assert streams.state_buckets(spark, root, change_log, None) == 7
+
+
+def _parquet_files(folder):
+    return [os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+
+
+def test_first_bookings_are_written_once(spark, change_files, scratch):
+    src, _ = change_files
+    tables = streams.BookingTables(spark, scratch, buckets=4)
+    tables.upsert(spark.read.parquet(f"{src}/bookings.parquet"), 0)
+    assert _parquet_files(scratch) == _parquet_files(tables.bookings.path) != []
