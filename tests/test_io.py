@@ -243,6 +243,11 @@ def test_quarantine_splits_every_booking_once(spark, data_root, scratch):
     assert clean.select("id").union(q.select("id")).distinct().count() == current.count()
     assert set(r[0] for r in q.select("reason").distinct().collect()) <= {
         "missing_hotel", "unknown_hotel", "missing_dates", "reversed_stay", "missing_amount"}
+    # the split needs only the hotels that don't exist
+    hotels = spark.read.parquet(f"{src}/hotels.parquet").selectExpr("id AS hotel_id")
+    named = current.where("hotel_id IS NOT NULL").select("hotel_id")
+    unknown = spark.read.parquet(os.path.join(scratch, "unknown_hotels"))
+    assert sorted(unknown.collect()) == sorted(named.subtract(hotels).collect()) != []
 
 
 def test_parameterized_query_binds_dates_and_lists(spark, data_root):
