@@ -22,3 +22,9 @@ def test_stays_are_summed_before_joining_subscribed_hotels(spark, data_root):
         for x in lines[n + 1 : n + 4] if depth(x) > depth(line)
     ))
     assert semi >= 0
+
+
+def test_forms_of_all_hotels_codes_are_not_broadcast(spark, data_root):
+    slips = jobs.sheet_code_slips(spark, os.path.join(data_root, "odd"))
+    plan = slips._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [form#" in plan and "BroadcastHashJoin [form#" not in plan
