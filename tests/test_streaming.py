@@ -171,3 +171,18 @@ def test_first_bookings_are_written_once(spark, change_files, scratch):
     tables = streams.BookingTables(spark, scratch, buckets=4)
     tables.upsert(spark.read.parquet(f"{src}/bookings.parquet"), 0)
     assert _parquet_files(scratch) == _parquet_files(tables.bookings.path) != []
+
+
+def test_no_task_writes_a_whole_bucket(spark, change_files, scratch):
+    src, _ = change_files
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        tables = streams.BookingTables(spark, scratch, buckets=1)
+        tables.upsert(spark.read.parquet(f"{src}/bookings.parquet"), 0)
+        tables.nightly_revenue(spark.read.parquet(f"{src}/hotels.parquet").selectExpr("id AS hotel_id"))
+    finally:
+        spark.conf.set(merging, before)
+    for name in ("bookings", "nightly"):
+        assert len(_parquet_files(os.path.join(scratch, "state", name))) > 1
