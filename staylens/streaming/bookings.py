@@ -30,7 +30,7 @@ from staylens.operators.changelog import latest_versions
 from staylens.operators.intervals import expand_days
 from staylens.plans import portfolio, revenue, take
 from staylens.schemas import BOOKING_COLUMNS, schema_of
-from staylens.session import apply_job_settings, source_tag, workspace_dir
+from staylens.session import apply_job_settings, limited_tasks, source_tag, workspace_dir
 from staylens.sources.files import is_dir, total_bytes
 from staylens.sources.tables import SourceTables, table_path
 from staylens.streaming.state import BUCKET, PART, BatchProtocol, StateTable, recorded_buckets
@@ -153,9 +153,10 @@ class BookingTables:
         def fill() -> None:
             table.fill(table.dealt(summed(contribution(self.current_bookings().withColumn("sign", F.lit(1))))))
 
-        for last in [*protocol.staged(), self.protocol.applied()]:
-            if last >= 0:
-                protocol.run(last, stage, fill)
+        with limited_tasks(self.spark, total_bytes(self.spark, self.bookings.path)):
+            for last in [*protocol.staged(), self.protocol.applied()]:
+                if last >= 0:
+                    protocol.run(last, stage, fill)
         return table.read()
 
     def nightly_revenue(self, geo_hotels: DataFrame) -> DataFrame:
@@ -204,14 +205,16 @@ class BookingTables:
         return kept.where("bookings > 0").select("hotel_id", "booked_on")
 
 
-def _run_stream(stream: DataFrame, process, checkpoint: str) -> None:
-    query = (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def _run_stream(stream: DataFrame, process, checkpoint: str, size: int) -> None:
+    """Process what came since the last run; ``size`` is that of the whole change log in bytes."""
+    with limited_tasks(stream.sparkSession, size):
+        query = (
+            stream.writeStream.foreachBatch(process)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
 
 def tables_root(spark: SparkSession, source_dir: str, log: str) -> str:
@@ -236,7 +239,7 @@ def maintain_bookings(
     tables = BookingTables(spark, root, params, state_buckets(spark, root, path, buckets))
     _run_stream(
         read_change_stream(spark, path, "bookings", max_files_per_trigger),
-        tables.upsert, os.path.join(root, "checkpoints", "bookings"),
+        tables.upsert, os.path.join(root, "checkpoints", "bookings"), total_bytes(spark, path),
     )
     return tables
 
@@ -295,7 +298,7 @@ def maintain_subscriptions(spark: SparkSession, root: str, path: str, buckets: i
 
     _run_stream(
         read_change_stream(spark, path, "subscriptions", max_files_per_trigger),
-        process, os.path.join(root, "checkpoints", "subscriptions"),
+        process, os.path.join(root, "checkpoints", "subscriptions"), total_bytes(spark, path),
     )
     return table.read()
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from staylens import jobs
+from staylens import jobs, session
 from staylens.config import DEFAULT_PARAMS
 from staylens.plans.programme import Programme
 from staylens.sources.tables import SourceTables
@@ -186,3 +186,41 @@ def test_no_task_writes_a_whole_bucket(spark, change_files, scratch):
         spark.conf.set(merging, before)
     for name in ("bookings", "nightly"):
         assert len(_parquet_files(os.path.join(scratch, "state", name))) > 1
+
+
+def _most_tasks(spark, group):
+    """Tasks of the widest stage that the job group ran."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+def test_tasks_that_sum_nights_read_a_limited_share(spark, change_files, scratch, monkeypatch):
+    src, _ = change_files
+    tables = streams.BookingTables(spark, scratch, buckets=4)
+    tables.upsert(spark.read.parquet(f"{src}/bookings.parquet").repartition(4), 0)
+    stored = sum(map(os.path.getsize, _parquet_files(tables.bookings.path)))
+    monkeypatch.setattr(session, "TASK_BYTES", stored // 40)
+    settings = dict(spark.conf.getAll)
+    spark.sparkContext.setJobGroup("nights", "sum nights")
+    try:
+        nightly = tables.nightly_revenue(spark.read.parquet(f"{src}/hotels.parquet").selectExpr("id AS hotel_id"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert _most_tasks(spark, "nights") >= 40
+    assert dict(spark.conf.getAll) == settings
+    assert not nightly.isEmpty()
+
+
+def test_smaller_settings_of_the_session_are_kept(spark):
+    split, partitions = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
+    before = spark.conf.get(split)
+    spark.conf.set(split, "64k")
+    try:
+        with session.limited_tasks(spark, 10 * session.TASK_BYTES):
+            assert session.parse_bytes(spark.conf.get(split)) == 64 * 1024
+            assert int(spark.conf.get(partitions)) == 20
+        assert spark.conf.get(split) == "64k"
+    finally:
+        spark.conf.set(split, before)
+    assert [session.parse_bytes(x) for x in ("7", "7b", "2k", "3MB", "1g")] == [7, 7, 2048, 3 * 1024**2, 1024**3]
